@@ -9,7 +9,7 @@ WITH lines AS (
 ),
 customers AS (
     SELECT *
-    FROM (SELECT DISTINCT * REPLACE (nullif(age, 'NaN'::DOUBLE) AS age) FROM raw_customers)
+    FROM (SELECT DISTINCT * REPLACE (if(isnan(age), NULL, age) AS age) FROM raw_customers)
     WHERE customer_id IS NOT NULL
     QUALIFY count(*) OVER (PARTITION BY customer_id) = 1
 ),

@@ -1,7 +1,7 @@
 -- The missing values of each mandatory column.
 WITH counts AS (
     SELECT 'raw_transactions' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
-    FROM (SELECT t_dat, customer_id, article_id, nullif(price, 'NaN'::DOUBLE) AS price,
+    FROM (SELECT t_dat, customer_id, article_id, if(isnan(price), NULL, price) AS price,
                  sales_channel_id FROM raw_transactions)
     UNION ALL BY NAME
     SELECT 'raw_customers' AS table_name, count(*) AS n_rows, count(COLUMNS(*))

@@ -1,6 +1,6 @@
 -- The customers after the whole change log, without the new keys, whose values are free.
 WITH winners AS (
-    SELECT *, coalesce(nullif(age, 'NaN'::DOUBLE), (SELECT median(age) FROM dim_customer)) AS filled
+    SELECT *, coalesce(if(isnan(age), NULL, age), (SELECT median(age) FROM dim_customer)) AS filled
     FROM customer_updates
     WHERE customer_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY update_id DESC) = 1
