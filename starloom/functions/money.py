@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,13 @@ def stored_price(price: str | Column) -> Column:
 
     The result is null where the price is null, NaN or, once rounded, 10000 or more in magnitude.
     """
-    return as_column(price).try_cast(PRICE)
+    price = as_column(price)
+    millionths = F.rint(price * 1e6)
+    rounded = millionths.try_cast("bigint").try_cast("decimal(10,0)") * Decimal("0.000001")
+    # Spark's own cast goes through the number's text and takes four times as long. It is needed
+    # only next to a half, where binary arithmetic could round the other way.
+    is_clear = F.abs(price * 1e6 - millionths) < 0.499
+    return F.when(is_clear, rounded.cast(PRICE)).otherwise(price.try_cast(PRICE))
 
 
 def total(amount: str | Column) -> Column:

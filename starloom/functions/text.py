@@ -35,9 +35,9 @@ def title_case(label: str | Column) -> Column:
     """
 
     def capitalise(run: Column) -> Column:
-        return F.concat(F.upper(F.left(run, F.lit(1))), F.substr(run, F.lit(2)))
+        return F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
 
-    runs = F.regexp_extract_all(F.lower(label), F.lit(_WORD_OR_GAP), 0)
+    runs = F.regexp_extract_all(label, F.lit(_WORD_OR_GAP), 0)
     return F.array_join(F.transform(runs, capitalise), "")
 
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.errors import StarloomError
 from starloom.operators.keys import member_key
 from starloom.schema import Table
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
-class DuplicateKeyError(ValueError):
+class DuplicateKeyError(StarloomError):
     """A batch holds a natural key twice, so it is unclear which row should win."""
 
 
@@ -41,11 +42,14 @@ def upsert(stored: DataFrame, batch: DataFrame, table: Table, reserved: int = 0)
 def insert_missing(
     stored: DataFrame, batch: DataFrame, table: Table, reserved: int = 0
 ) -> DataFrame:
-    """Add the unknown members, each once, and leave the stored ones untouched.
+    """Add the unknown members and leave the stored ones untouched.
 
-    The result and the new surrogate keys are as in `upsert`.
+    Of several rows for one key, the one that sorts first is added. The result and the new
+    surrogate keys are as in `upsert`.
     """
-    added = _new_members(stored, batch.dropDuplicates([table.natural_key]), table, reserved)
+    turn = F.row_number().over(Window.partitionBy(table.natural_key).orderBy(*batch.columns))
+    firsts = batch.withColumn("_turn", turn).where(F.col("_turn") == 1)
+    added = _new_members(stored, firsts, table, reserved)
     return stored.select(*table.columns, F.lit(KEPT).alias("action")).unionByName(added)
 
 

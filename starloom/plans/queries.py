@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from contextlib import nullcontext
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,14 @@ from starloom.functions.dates import month_start
 from starloom.functions.money import total
 from starloom.operators.frames import side_by_side, union_all
 from starloom.plans import exports
-from starloom.plans.load import LoadRefused, backfill, load, load_folder, stage_dimensions
+from starloom.plans.load import (
+    LoadRefused,
+    backfill,
+    load,
+    load_arrivals,
+    load_folder,
+    stage_dimensions,
+)
 from starloom.plans.publish import PublishRefused, adopt_star, load_database
 from starloom.quality.constraints import column_profile
 from starloom.reports.views import fact_totals, flat_sales
@@ -28,7 +36,7 @@ from starloom.sources.extract import LOAD_YEAR, SAMPLE_FRACTION, SAMPLE_SEED, Ex
 from starloom.sources.store import output_store
 from starloom.sources.tables import read_star
 from starloom.star import Star
-from starloom.warehouse.storage import Warehouse, output_warehouse
+from starloom.warehouse.storage import Warehouse, output_warehouse, working_copy
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +76,7 @@ def star_reload_year(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = LOAD_YEAR
 ) -> DataFrame:
     """Reload a whole year into a copy of the stored star and total the published facts by date."""
-    warehouse = _copy_of_stored_star(spark, data_dir, output)
+    warehouse = working_copy(spark, read_star(spark, data_dir), output)
     try:
         load(warehouse, Extract.from_tables(spark, data_dir).narrowed(year))
     except LoadRefused as refusal:
@@ -80,7 +88,7 @@ def star_load_all_or_nothing(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = 2020
 ) -> DataFrame:
     """Attempt a load on a copy of the stored star; count rows before, staged and published."""
-    warehouse = _copy_of_stored_star(spark, data_dir, output)
+    warehouse = working_copy(spark, read_star(spark, data_dir), output)
     before = warehouse.star()
     try:
         report = load(warehouse, Extract.from_tables(spark, data_dir).narrowed(year))
@@ -119,10 +127,23 @@ def star_backfill_restart(
 
     restarted = Warehouse(spark, warehouse.store.location)
     backfill(restarted, extract, years)
-    star = restarted.star()
-    months = star.calendar(month_start("full_date").alias("month"))
-    facts = star.facts.join(months, "date_sk").join(star.channel_ids(), "channel_sk")
-    return fact_totals(facts, ["month", "sales_channel_id"])
+    return _totals_by_month_and_channel(restarted.star())
+
+
+def star_load_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    previous_run: date = date(2020, 3, 25),
+) -> DataFrame:
+    """Load what had landed before `previous_run`, then catch up on the dates with later arrivals.
+
+    Returns the published facts by month and channel, which equal those of one load of all lines.
+    """
+    warehouse, extract = output_warehouse(spark, output), Extract.from_tables(spark, data_dir)
+    load_arrivals(warehouse, extract, landed_before=previous_run)
+    load_arrivals(warehouse, extract)
+    return _totals_by_month_and_channel(warehouse.star())
 
 
 def publish_star_to_database(
@@ -162,18 +183,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     return exports.refresh_dashboard(read_star(spark, data_dir), output_store(spark, output))
 
 
-def _copy_of_stored_star(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
-    warehouse = output_warehouse(spark, output)
-    if not warehouse.store.latest_version():
-        warehouse.adopt(read_star(spark, data_dir))
-    return warehouse
-
-
 def _totals_by_date(facts: DataFrame) -> DataFrame:
     totals = fact_totals(facts, ["date_sk"])
     return totals.select("date_sk", "n_facts", "revenue", "n_customers", "n_articles")
 
 
+def _totals_by_month_and_channel(star: Star) -> DataFrame:
+    months = star.calendar(month_start("full_date").alias("month"))
+    facts = star.facts.join(months, "date_sk").join(star.channel_ids(), "channel_sk")
+    return fact_totals(facts, ["month", "sales_channel_id"])
+
+
 def _row_counts(star: Star, name: str) -> DataFrame:
     return union_all(
         star.table(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias(name))

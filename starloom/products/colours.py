@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_label
+from starloom.functions.money import sales_measures, summed_measures
 from starloom.operators.frames import literal_frame
 from starloom.operators.joins import lookup
 from starloom.scratch import materialize
+from starloom.star import Star
 
 MULTICOLOUR, UNKNOWN = "Multicolour", "Unknown"
 
@@ -82,6 +84,17 @@ def colour_families(
     )
 
 
+def revenue_by_family(star: Star) -> DataFrame:
+    """The articles sold, sales and revenue of each colour family and shade."""
+    return (
+        star.facts.groupBy("article_sk")
+        .agg(*sales_measures())
+        .join(colour_families(star.articles), "article_sk")
+        .groupBy("colour_family", "shade")
+        .agg(F.count("*").alias("n_articles"), *summed_measures())
+    )
+
+
 def _recognised_words(names: DataFrame, terms: DataFrame) -> DataFrame:
     """The words of each name with their closest term, if it has the same initial and one slip."""
     plain = F.regexp_replace(F.translate(F.lower("colour"), _ACCENTED, _UNACCENTED), r"\p{M}", "")

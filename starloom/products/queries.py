@@ -61,3 +61,8 @@ def frequent_type_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def unify_colour_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's base colour family and shade, read from its free-text colour name."""
     return colours.colour_families(read_star(spark, data_dir).articles)
+
+
+def revenue_by_colour_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The colour treemap by base family and shade, instead of by a colour's first word."""
+    return colours.revenue_by_family(read_star(spark, data_dir))

@@ -3,31 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import StarloomError
 from starloom.functions.money import stored_price
-from starloom.operators.frames import union_all
-from starloom.schema import DIMENSIONS, DOUBLE, STAR_TABLES, Field, Table
+from starloom.operators.frames import literal_frame, union_all
+from starloom.schema import DIMENSIONS, DOUBLE, FACT_SALES, STAR_TABLES, Field, Table
+from starloom.session import run_together
 from starloom.star import Star
 
+_UNIQUENESS = (
+    "table_name string, column_name string, n_values bigint, repeated_values bigint, "
+    "surplus_rows bigint, passed boolean"
+)
 
-class ConstraintViolation(ValueError):
+
+class ConstraintViolation(StarloomError):
     """Rows break a declared primary key, unique or not-null rule."""
 
 
 def enforce_declared_rules(star: Star) -> None:
     """Raise `ConstraintViolation`, naming every broken rule, unless the star keeps them all."""
-    findings = union_all(
-        check(star.table(table), table).select(
-            F.format_string(f"%s.%s {complaint}", "table_name", "column_name").alias("rule"),
-            "passed",
-        )
-        for check, complaint in ((unique_keys, "repeats values"), (missing_values, "has nulls"))
-        for table in STAR_TABLES
-    )
-    if broken := sorted(row["rule"] for row in findings.where(~F.col("passed")).collect()):
+
+    def broken_rules(table: Table) -> list[str]:
+        rows = star.table(table)
+        repeats = unique_keys(rows, table).select("column_name", F.lit("repeats values"), "passed")
+        nulls = missing_values(rows, table).select("column_name", F.lit("has nulls"), "passed")
+        findings = repeats.union(nulls).collect()
+        return [f"{table.name}.{name} {fault}" for name, fault, passed in findings if not passed]
+
+    found = run_together(star.spark, *(partial(broken_rules, table) for table in STAR_TABLES))
+    if broken := sorted(rule for rules in found for rule in rules):
         raise ConstraintViolation("; ".join(broken))
 
 
@@ -59,6 +68,12 @@ def foreign_key(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 
 def unique_keys(rows: DataFrame, table: Table) -> DataFrame:
     """For each key column of a table: how many non-null values occur more than once."""
+    if table == FACT_SALES:
+        n_rows, n_values = _count_integers(rows, table.primary_key)
+        if n_rows == n_values:
+            finding = (table.name, table.primary_key, n_values, 0, 0, True)
+            return literal_frame(rows.sparkSession, [finding], _UNIQUENESS)
+
     values = rows.select(*(F.col(key).cast("string") for key in table.keys))
     counts = values.unpivot([], table.keys, "key", "value").dropna().groupBy("key", "value").count()
 
@@ -129,5 +144,19 @@ def per_column(
     return summary.select(F.lit(table_name).alias("table_name"), F.inline("findings"))
 
 
+def _count_integers(rows: DataFrame, key: str) -> tuple[int, int]:
+    """The exact numbers of non-null and of distinct values in an integer column.
+
+    Neighbouring ids travel as the bits of one word, so up to 64 times fewer rows are shuffled.
+    """
+    return (
+        rows.select(F.col(key).alias("id"))
+        .groupBy(F.shiftright("id", 6))
+        .agg(F.count("id").alias("n"), F.expr("bit_or(shiftleft(1L, int(id & 63)))").alias("bits"))
+        .agg(_sum(F.col("n")), _sum(F.bit_count("bits")))
+        .first()
+    )
+
+
 def _sum(counts: Column) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))

@@ -90,6 +90,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_arrivals(read_table(spark, data_dir, RAW_TRANSACTIONS))
 
 
+def incomplete_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose raw lines are far fewer than usual, which a load should not replace."""
+    return deliveries.incomplete_days(read_table(spark, data_dir, RAW_TRANSACTIONS))
+
+
 def sample_bias_report(
     spark: SparkSession,
     data_dir: str,

@@ -20,6 +20,7 @@ def headline_kpis(star: Star) -> DataFrame:
         star.facts.groupBy("customer_sk")
         .agg(*sales_measures())
         .agg(*_kpis())
+        .fillna({"n_sales": 0})
         .select(
             F.col("revenue").alias("total_revenue"), "active_customers", "avg_ticket", "n_sales"
         )

@@ -186,3 +186,4 @@ FACT_SALES = Table(
 )
 DIMENSIONS = (DIM_DATE, DIM_CUSTOMER, DIM_ARTICLE, DIM_CHANNEL)
 STAR_TABLES = (*DIMENSIONS, FACT_SALES)
+SURROGATE_KEYS = tuple(table.surrogate_key for table in STAR_TABLES if table.surrogate_key)

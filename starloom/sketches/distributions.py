@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
@@ -13,6 +14,8 @@ from starloom.star import Star
 PERCENTILES = (25, 50, 75, 95)
 # A quantile's rank is off by at most one row in this many.
 QUANTILE_ACCURACY = 1000
+# A key's count is never too low, and too high by under 0.06% of all rows.
+TRACKED_KEYS = 6000
 
 
 def price_quantiles(star: Star) -> DataFrame:
@@ -32,20 +35,26 @@ def price_quantiles(star: Star) -> DataFrame:
     )
 
 
-def heavy_keys(rows: DataFrame, column: str, min_share: Decimal = Decimal("0.005")) -> DataFrame:
-    """The values that fill at least `min_share` of a column's non-null rows.
+def heavy_keys(keys: DataFrame, min_share: Decimal = Decimal("0.005")) -> DataFrame:
+    """For each text column of `keys`: the values on at least `min_share` of its non-null rows.
 
-    A Misra-Gries summary of fixed size names the suspects and misses none. A second scan counts
-    just those, so the mass of rare values is never shuffled and the counts come out exact.
+    One scan fills a frequent-items sketch of fixed size per column, so the mass of rare values is
+    never shuffled. No value above the share is missed.
     """
-    values = rows.select(column).dropna()
-    (suspects,) = values.freqItems([column], support=float(min_share) / 2).first()
-    suspect = F.when(F.col(column).isin(suspects), F.col(column))
+    # Room for as many values as can reach the share, and for null.
+    limits = F.lit(math.ceil(1 / min_share) * 2), F.lit(TRACKED_KEYS)
+    sketches = [
+        F.struct(
+            F.lit(column).alias("key_column"),
+            F.call_function("approx_top_k", column, *limits).alias("leaders"),
+            F.count(column).alias("total_lines"),
+        )
+        for column in keys.columns
+    ]
     return (
-        values.groupBy(F.lit(column).alias("key_column"), suspect.alias("key_value"))
-        .agg(F.count("*").alias("lines_est"))
-        # The window sees one row per suspect and one for all other values.
-        .withColumn("total_lines", F.sum("lines_est").over(Window.partitionBy()))
+        keys.agg(F.array(*sketches).alias("sketches"))
+        .select(F.inline("sketches"))
+        .select("key_column", F.inline("leaders").alias("key_value", "lines_est"), "total_lines")
         .where(F.col("key_value").isNotNull())
         .where(F.col("lines_est") >= F.col("total_lines") * min_share)
     )

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.text import padded_article_id
-from starloom.operators.frames import union_all
 from starloom.schema import RAW_TRANSACTIONS
-from starloom.session import run_together
 from starloom.sketches import customers, distributions
 from starloom.sources.store import output_store
 from starloom.sources.tables import read_star, read_table
@@ -37,5 +33,4 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer accounts and articles that dominate the raw transactions."""
     lines = read_table(spark, data_dir, RAW_TRANSACTIONS)
     keys = lines.select("customer_id", padded_article_id().alias("article_id"))
-    searches = [partial(distributions.heavy_keys, keys, column) for column in keys.columns]
-    return union_all(run_together(spark, *searches))
+    return distributions.heavy_keys(keys)

@@ -12,18 +12,23 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom.errors import StarloomError
 from starloom.operators.frames import literal_frame, union_all
 from starloom.scratch import scratch_folder
 from starloom.sources.files import FileSystem, escape_glob
 
 
-class ConcurrentWriteError(RuntimeError):
+class MissingTableError(StarloomError, LookupError):
+    """A store has no table of the name asked for."""
+
+
+class ConcurrentWriteError(StarloomError):
     """Another job published first. This job's changes rest on an old state and are dropped."""
 
 
@@ -102,10 +107,15 @@ class Snapshot:
         wanted = {(column, str(value)) for value in values}
         return [folder for folder in self.folders[name] if _partition_of(folder) in wanted]
 
+    def scattered(self, name: str) -> list[str]:
+        """The folders of a table that share their partition value with another folder."""
+        counts = Counter(map(_partition_of, self.folders[name]))
+        return [folder for folder in self.folders[name] if counts[_partition_of(folder)] > 1]
+
     def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
         """A whole table, or only some of its folders."""
         if name not in self:
-            raise LookupError(f"There is no table {name!r} in {self.store.location}.")
+            raise MissingTableError(f"There is no table {name!r} in {self.store.location}.")
         schema = StructType.fromJson(self.schemas[name])
         by_layout = defaultdict(list)
         for folder in self.folders[name] if folders is None else folders:

@@ -6,8 +6,6 @@ Without one, the stream starts afresh in scratch space.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +18,17 @@ from starloom.schema import (
     RAW_TRANSACTIONS,
     Table,
 )
-from starloom.session import run_together
 from starloom.sources.store import output_store
-from starloom.sources.tables import read_table, table_path
+from starloom.sources.tables import read_star, read_table, table_path
 from starloom.streaming import live, loads
 from starloom.streaming.runner import read_stream
-from starloom.warehouse.storage import Warehouse, output_warehouse
+from starloom.warehouse.storage import working_copy
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the raw lines into an empty fact table and total it by date and channel."""
-    warehouse = _warehouse_with(spark, data_dir, output, DIM_CUSTOMER, DIM_ARTICLE, DIM_CHANNEL)
+    dimensions = (DIM_CUSTOMER, DIM_ARTICLE, DIM_CHANNEL)
+    warehouse = working_copy(spark, read_star(spark, data_dir), output, dimensions)
     loads.start_fact_load(_stream(spark, data_dir, RAW_TRANSACTIONS), warehouse).awaitTermination()
     return fact_totals(warehouse.star().facts, ["date_sk", "channel_sk"])
 
@@ -39,12 +37,13 @@ def stream_customer_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the change log into a copy of the customer dimension and return the dimension."""
-    warehouse = _warehouse_with(spark, data_dir, output, DIM_CUSTOMER)
+    stored = read_star(spark, data_dir)
+    warehouse = working_copy(spark, stored, output, [DIM_CUSTOMER])
     updates = _stream(spark, data_dir, CUSTOMER_UPDATES)
     loads.start_customer_upsert(updates, warehouse).awaitTermination()
 
     # New keys lie above all stored ones, which tells the two kinds apart without a join.
-    last_stored = read_table(spark, data_dir, DIM_CUSTOMER).select(F.max("customer_sk")).scalar()
+    last_stored = stored.customers.select(F.max("customer_sk")).scalar()
     stored_key = F.when(F.col("customer_sk") <= last_stored, F.col("customer_sk"))
     published = warehouse.store.snapshot()
     return (
@@ -89,19 +88,3 @@ def stream_top_product_types(
 
 def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_stream(spark, table_path(data_dir, table), table)
-
-
-def _warehouse_with(
-    spark: SparkSession, data_dir: str, output: str | None, *dimensions: Table
-) -> Warehouse:
-    """The warehouse at `output`. If it is new, it starts with some of the stored dimensions."""
-    warehouse = output_warehouse(spark, output)
-    if not warehouse.store.latest_version():
-        draft = warehouse.draft()
-        copies = [
-            partial(draft.copy_in, table, read_table(spark, data_dir, table))
-            for table in dimensions
-        ]
-        run_together(spark, *copies)
-        draft.publish()
-    return warehouse

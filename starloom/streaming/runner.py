@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.errors import StarloomError
 from starloom.schema import Table
 from starloom.scratch import scratch_scope
 from starloom.sources.files import escape_glob
@@ -59,7 +60,7 @@ def exactly_once(store: TableStore, name: str, step: BatchStep) -> Callable[[Dat
     """Wrap `step` for `foreachBatch`.
 
     Spark delivers a batch again if it stopped before noting the batch as done. The batch's number
-    is therefore published in the same version as its effects, and a repeat is skipped.
+    is therefore published in the same version as its effects, and a repeat has none.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -68,11 +69,14 @@ def exactly_once(store: TableStore, name: str, step: BatchStep) -> Callable[[Dat
         progress = draft.notes.setdefault("streams", {})
         known_id, last_batch = progress.get(name, (stream_id, -1))
         if known_id != stream_id:
-            raise RuntimeError(f"The checkpoint of stream {name!r} is not the one that wrote here.")
+            raise StarloomError(f"Stream {name!r} wrote here under another checkpoint.")
         if batch_id > last_batch:
             step(batch, draft)
             progress[name] = (stream_id, batch_id)
             draft.publish()
+        else:
+            # A stateful stream saves its state only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
     def apply_on_newest_version(batch: DataFrame, batch_id: int) -> None:
         for attempt in range(1, _PUBLISH_ATTEMPTS + 1):

@@ -36,7 +36,7 @@ from starloom.sources.store import output_store
 from starloom.sources.tables import read_star, read_table
 from starloom.warehouse import dimensions, facts
 from starloom.warehouse.dimensions import DimensionBatch
-from starloom.warehouse.storage import output_warehouse
+from starloom.warehouse.storage import working_copy
 
 log = logging.getLogger(__name__)
 
@@ -88,10 +88,14 @@ def build_article_dim(spark: SparkSession, data_dir: str, output: str | None = N
 def build_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that match the stored dimensions, as facts with new ids."""
     star = read_star(spark, data_dir)
-    batch = facts.build_facts(read_table(spark, data_dir, RAW_TRANSACTIONS), star)
+    batch, last_id = run_together(
+        spark,
+        partial(facts.build_facts, read_table(spark, data_dir, RAW_TRANSACTIONS), star),
+        partial(highest_key, star.facts, "ventas_id"),
+    )
     if dropped := batch.drop_counts():
         log.warning("Dropped %d lines: %s", sum(dropped.values()), dropped)
-    return facts.with_sale_ids(batch.facts, above=highest_key(star.facts, "ventas_id"))
+    return facts.with_sale_ids(batch.facts, above=last_id)
 
 
 def upsert_customer_dim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -133,13 +137,12 @@ def replace_fact_dates(spark: SparkSession, data_dir: str, output: str | None =
     """Reload the raw lines into a copy of the fact table and show what became of each date."""
     star = read_star(spark, data_dir)
     lines = read_table(spark, data_dir, RAW_TRANSACTIONS)
-    warehouse = output_warehouse(spark, output)
-    draft = warehouse.draft()
-    batch, _ = run_together(
+    batch, warehouse = run_together(
         spark,
         partial(facts.build_facts, lines, star),
-        partial(draft.copy_in, FACT_SALES, star.facts),
+        partial(working_copy, spark, star, output, [FACT_SALES]),
     )
+    draft = warehouse.draft()
     draft.replace_dates(batch.facts)
     draft.publish()
 
