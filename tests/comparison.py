@@ -2,50 +2,50 @@
 
 from __future__ import annotations
 
-import importlib
 import math
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 import starloom
-from starloom.schema import CUSTOMER_UPDATES, LANDING_LINES, RAW_TABLES, STAR_TABLES
 from starloom.sources.tables import table_path
+from tests.builders import ALL_TABLES
 
-ALL_TABLES = (*RAW_TABLES, CUSTOMER_UPDATES, LANDING_LINES, *STAR_TABLES)
-SQL_FILES = sorted(Path(starloom.__file__).parent.glob("*/sql/*.sql"))
+# The SQL files that lie beside the queries, each named after the query that it states.
+SQL = {
+    file.stem: file.read_text(encoding="utf-8")
+    for file in sorted(Path(starloom.__file__).parent.glob("*/sql/*.sql"))
+}
+# A year reloads into a database just as it does into a Parquet warehouse.
+SQL["publish_star_to_database"] = SQL["star_reload_year"]
 
 
-def query_beside(sql_file: Path) -> Callable[..., DataFrame]:
-    """The query that a SQL file is named after, from the package that holds the file."""
-    package = sql_file.parent.parent.name
-    return getattr(importlib.import_module(f"starloom.{package}.queries"), sql_file.stem)
-
-
-def run_sql(sql: str, data_dir: str) -> list[dict]:
+def run_sql(sql: str, data_dir: str, **results: pa.Table) -> list[dict]:
+    """Run SQL over the tables of a data folder, and over any `results` under their names."""
     with duckdb.connect() as connection:
         for table in ALL_TABLES:
             connection.execute(f"CREATE VIEW {table.name} AS FROM '{table_path(data_dir, table)}'")
-        result = connection.sql(sql)
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+        for name, result in results.items():
+            connection.register(name, result)
+        relation = connection.sql(sql)
+        columns = relation.columns
+        return [dict(zip(columns, row, strict=True)) for row in relation.fetchall()]
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     """The rows must be the same in every column that the SQL gives; doubles may differ slightly."""
-    expected, actual = run_sql(sql, data_dir), result.toArrow().to_pylist()
+    expected, actual = run_sql(sql, data_dir), result.to_pylist()
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if not expected:
         return
-    types = dict(result.dtypes)
-    doubles = [name for name in expected[0] if types[name] == "double"]
+    doubles = [name for name in expected[0] if result[name].type == pa.float64()]
     exact = [name for name in expected[0] if name not in doubles]
 
     def order(row: dict) -> list:
         return [(row[name] is not None, row[name]) for name in exact + doubles]
 
-    for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
+    for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order), strict=True):
         differing = [name for name in exact if got[name] != wanted[name]]
         differing += [name for name in doubles if not _are_close(got[name], wanted[name])]
         assert not differing, f"{differing} differ: {got} instead of {wanted}"

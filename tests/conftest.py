@@ -6,6 +6,10 @@ from pathlib import Path
 import pytest
 
 from starloom.session import build_session
+from starloom.sources.store import TableStore
+from starloom.warehouse.storage import Warehouse
+from tests.awkward import awkward_tables
+from tests.builders import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -14,11 +18,23 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs spend their time compiling, so compile little and keep the code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def shuffling_spark(spark):
+    """A session in which every table counts as large, so joins run as they would at scale."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 
@@ -28,14 +44,30 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
+def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
-def without_broadcasts(spark):
-    """Make every table count as large, so that joins take the path meant for a cluster."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    spark.conf.set(setting, "-1")
-    yield
-    spark.conf.unset(setting)
+def store(spark, tmp_path) -> TableStore:
+    return TableStore(spark, str(tmp_path / "store"))
