@@ -24,7 +24,7 @@ _FLOWS = ("new", "retained", "reactivated", "lapsed")
 def shopping_days(star: Star) -> DataFrame:
     """One row per `customer_sk` and `full_date` with sales, and its `revenue`."""
     return (
-        star.facts.join(star.calendar("full_date"), "date_sk")
+        star.dated_facts("full_date")
         .groupBy("customer_sk", "full_date")
         .agg(total("price").alias("revenue"))
     )

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_start
 from starloom.functions.money import or_zero, ratio, sales_measures, total
 from starloom.star import Star
 
@@ -59,8 +58,8 @@ def price_elasticity(star: Star) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     slope = F.when(F.sum(x * x) >= _NEGLIGIBLE, ratio(F.sum(x * y), F.sum(x * x)))
     return (
-        star.facts.where(F.col("price") > 0)
-        .join(star.calendar(month_start("full_date").alias("month")), "date_sk")
+        star.monthly_facts()
+        .where(F.col("price") > 0)
         .groupBy("article_sk", "month")
         .agg(*sales_measures())
         .join(star.labels("product_group_name", "product_group"), "article_sk")
@@ -88,7 +87,7 @@ def _daily_revenue(star: Star, last_day: date) -> DataFrame:
         Window.partitionBy("sales_channel_id").orderBy("full_date")
     )
     return (
-        star.facts.join(star.calendar("full_date"), "date_sk")
+        star.dated_facts("full_date")
         .join(star.channel_ids(), "channel_sk")
         .where(F.col("full_date") <= last_day)
         .groupBy("sales_channel_id", "full_date")

@@ -27,7 +27,7 @@ from starloom.star import Star
 # Range names are in upper case, so these two cannot collide with one.
 _ALL_ARTICLES, _NO_RANGE = "all articles", "no range"
 _PLACES_PER_ROW = 1024
-_LEAST_WEIGHT = 1e-9
+_FULL_WEIGHT = 1_000_000
 
 
 def recommend(star: Star, as_of: date, count: int = 10, half_life_days: float = 60) -> DataFrame:
@@ -36,20 +36,25 @@ def recommend(star: Star, as_of: date, count: int = 10, half_life_days: float =
     `score` is the model's probability that the article is the customer's next one.
     """
     owned = _owned_articles(star, as_of)
-    charts, wanted = run_together(
+    charts, depths = run_together(
         star.spark,
         lambda: materialize(_charts(owned, as_of, half_life_days), "charts"),
-        lambda: materialize(_wanted_slots(owned, count), "wanted"),
+        lambda: materialize(_search_depths(owned, count), "depths"),
     )
+    # A chart's deepest place proves that `count` unowned articles score at least as high as it.
+    proven = F.max("score").over(Window.partitionBy("customer_sk"))
+    searches = _scored(depths, "depth", charts).withColumn("proven", F.coalesce(proven, F.lit(0)))
+    places = _places_within(searches.select(*depths.columns, "proven"))
+    offers = _scored(places, "place", charts).where(F.col("score") >= F.col("proven"))
     position = F.row_number().over(
         Window.partitionBy("customer_sk").orderBy(F.desc("score"), "article_sk")
     )
-    score = F.col("own_weight") * F.col("share") + F.col("common_weight") * F.col("common_share")
+    # One aggregation picks the better of an article's two offers and spots the owned articles.
     return (
-        lookup(wanted, {"slot": charts})
+        offers.unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_sk", "article_sk")
-        .agg(F.max(score).alias("score"))
-        .join(owned, ["customer_sk", "article_sk"], "left_anti")
+        .agg(F.max("score").alias("score"), F.max("last_day").alias("bought_on"))
+        .where(F.col("bought_on").isNull())
         .select("customer_sk", position.alias("position"), "article_sk", "score")
         .where(F.col("position") <= count)
     )
@@ -60,9 +65,7 @@ def _owned_articles(star: Star, as_of: date) -> DataFrame:
     ranges = star.articles.select(
         "article_sk", F.coalesce(tidy_label("index_name"), F.lit(_NO_RANGE)).alias("range")
     )
-    history = star.facts.join(star.calendar("full_date"), "date_sk").where(
-        F.col("full_date") < as_of
-    )
+    history = star.dated_facts("full_date").where(F.col("full_date") < as_of)
     return materialize(
         lookup(history, {"customer_sk": star.customers.select("customer_sk"), "article_sk": ranges})
         .groupBy("customer_sk", "article_sk", "range")
@@ -74,8 +77,8 @@ def _owned_articles(star: Star, as_of: date) -> DataFrame:
 def _charts(owned: DataFrame, as_of: date, half_life_days: float) -> DataFrame:
     """Each article's `slot` and `share` in its range's chart and in the chart of all articles."""
     freshness = F.pow(0.5, F.datediff(F.lit(as_of), "last_day") / half_life_days)
-    # Decimal weights add up alike in any order, so ties and places are the same in every run.
-    weight = F.greatest(freshness, F.lit(_LEAST_WEIGHT)).cast("decimal(10,9)")
+    # Whole weights add up alike in any order, so ties and places are the same in every run.
+    weight = F.floor(freshness * _FULL_WEIGHT) + 1
     popularity = materialize(
         owned.groupBy("article_sk", "range").agg(F.sum(weight).alias("popularity")), "popularity"
     )
@@ -83,36 +86,48 @@ def _charts(owned: DataFrame, as_of: date, half_life_days: float) -> DataFrame:
     totals = entries.groupBy("chart").agg(F.sum("popularity").alias("chart_total"))
     placed = with_places(entries, "popularity", tie_break="article_sk", by=["chart"])
     return placed.join(totals, "chart").select(
-        _slot(),
+        _slot("place").alias("slot"),
         "article_sk",
         ratio("popularity", "chart_total").alias("share"),
         ratio("popularity", popularity.select(F.sum("popularity")).scalar()).alias("common_share"),
     )
 
 
-def _wanted_slots(owned: DataFrame, count: int) -> DataFrame:
-    """The chart slots that can hold a customer's suggestions, with the mixture's weights."""
+def _search_depths(owned: DataFrame, count: int) -> DataFrame:
+    """The `depth` to which each chart can hold a customer's suggestions, with their weights."""
     all_owned = F.max("n_owned").over(Window.partitionBy("customer_sk"))
     own_picks = F.when(F.col("chart") != _ALL_ARTICLES, F.col("n_owned")).otherwise(0)
-    depth = F.col("n_owned") + count
-    last_place = F.least(F.col("first") + _PLACES_PER_ROW - 1, depth)
     return (
-        _in_both_charts(owned)
+        _in_both_charts(owned.groupBy("customer_sk", "range").count().repartition("customer_sk"))
         .groupBy("customer_sk", "chart")
-        .agg(F.count("*").alias("n_owned"))
+        .agg(F.sum("count").alias("n_owned"))
+        .withColumn("depth", F.col("n_owned") + count)
         .withColumn("common_weight", 1 / (all_owned + 1))
         .withColumn("own_weight", own_picks * F.col("common_weight"))
-        # A till account owns most of the catalogue, so its places are unrolled by many tasks.
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
+    )
+
+
+def _places_within(searches: DataFrame) -> DataFrame:
+    """Each `place` down to the depth. A till account's deep search is unrolled by many tasks."""
+    first_places = F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW))
+    last_place = F.least(F.col("first") + _PLACES_PER_ROW - 1, "depth")
+    return (
+        searches.withColumn("first", F.explode(first_places))
         .transform(spread, "customer_sk", "first")
         .withColumn("place", F.explode(F.sequence("first", last_place)))
-        .select("customer_sk", _slot(), "own_weight", "common_weight")
     )
 
 
+def _scored(searches: DataFrame, place: str, charts: DataFrame) -> DataFrame:
+    """Add the article at each row's place and its `score`; both are null past a chart's end."""
+    score = F.col("own_weight") * F.col("share") + F.col("common_weight") * F.col("common_share")
+    found = lookup(searches.withColumn("slot", _slot(place)), {"slot": charts}, how="left")
+    return found.withColumn("score", score)
+
+
 def _in_both_charts(articles: DataFrame) -> DataFrame:
     return articles.withColumn("chart", F.explode(F.array("range", F.lit(_ALL_ARTICLES))))
 
 
-def _slot() -> Column:
-    return F.concat_ws("#", "place", "chart").alias("slot")
+def _slot(place: str) -> Column:
+    return F.struct("chart", F.col(place).alias("place"))

@@ -23,20 +23,19 @@ def range_counts(star: Star) -> DataFrame:
     ranges = star.articles.select("article_sk", tidy_label("index_name").alias("range"))
     # The ranges are the coordinates of the models, which hold a weight for each of them anyway.
     vocabulary = sorted(name for (name,) in ranges.select("range").dropna().distinct().collect())
-    by_range = F.map_from_entries(
-        F.collect_list(F.when(F.col("range").isNotNull(), F.struct("range", "count")))
-    )
-    counts = F.transform(
-        F.lit(vocabulary).cast("array<string>"),
-        lambda name: F.coalesce(F.try_element_at("by_range", name), F.lit(0)),
-    )
+    position = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col("range"))
+    coordinates = ranges.select("article_sk", F.coalesce(position, F.lit(0)).alias("coordinate"))
+    numbers = range(1, len(vocabulary) + 1)
+    counts = F.array(*map(str, numbers)).cast("array<bigint>")
+    n_sales = F.aggregate("counts", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
     return (
-        lookup(star.facts, {"article_sk": ranges})
-        .groupBy("customer_sk", "range")
-        .agg(F.count("range").alias("count"))
+        lookup(star.facts, {"article_sk": coordinates})
         .groupBy("customer_sk")
-        .agg(F.sum("count").alias("n_sales"), by_range.alias("by_range"))
-        .select("customer_sk", "n_sales", counts.alias("counts"))
+        .pivot("coordinate", [0, *numbers])
+        .count()
+        .fillna(0, [str(number) for number in numbers])
+        .select("customer_sk", counts.alias("counts"))
+        .withColumn("n_sales", n_sales)
     )
 
 

@@ -7,7 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import shuffle_partitions
+
 TINY_TABLE_BYTES = 4 * 1024**2
+# The most of a shuffled table that one task may hold in memory, as its size on disk.
+HASHED_BYTES_PER_TASK = 8 * 1024**2
 
 # A key outside the most frequent 256 holds under 0.4% of the rows, and so does each of the 128
 # parts of a key that holds a third of them.
@@ -21,11 +25,23 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_tiny(table: DataFrame) -> DataFrame:
     """Mark a table that ought to be tiny for broadcast, after checking that it is."""
     return F.broadcast(table) if estimated_bytes(table) <= TINY_TABLE_BYTES else table
 
 
+def hash_if_moderate(table: DataFrame) -> DataFrame:
+    """Spare the other side of a shuffled join its sort, if each task's part of `table` is small."""
+    per_task = estimated_bytes(table) // shuffle_partitions(table)
+    return table.hint("shuffle_hash") if per_task <= HASHED_BYTES_PER_TASK else table
+
+
 def lookup(
     rows: DataFrame,
     tables: Mapping[str, DataFrame],
@@ -47,18 +63,13 @@ def lookup(
     origin = F.xxhash64(row_id) if row_id else F.spark_partition_id()
     joined = rows
     for key, table in tables.items():
-        if _fits_broadcast(table):
+        if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), key, how)
         else:
             joined = _salted_join(joined, table, key, _is_hot(rows, key), origin, how)
     return joined
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
-
-
 def _is_hot(rows: DataFrame, key: str) -> Column:
     """A test for null and the most frequent keys. The sample decides only where rows travel."""
     sampled = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)
@@ -72,8 +83,5 @@ def _salted_join(
 ) -> DataFrame:
     salt = F.when(is_hot, F.pmod(origin, F.lit(SALTS)).cast("int")).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(table.withColumn("_salt", F.explode(salts)), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    copies = hash_if_moderate(table.withColumn("_salt", F.explode(salts)))
+    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")

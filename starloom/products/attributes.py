@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_start
-from starloom.functions.money import growth_pct, ratio, sales_measures, summed_measures, total
+from starloom.functions.money import growth_pct, ratio, sales_measures, summed_measures
 from starloom.functions.text import main_tone, tidy_label
 from starloom.operators.joins import lookup
 from starloom.operators.series import fill_months
+from starloom.operators.totals import sales_by
 from starloom.schema import ARTICLE_TEXTS
 from starloom.star import Star
 
@@ -48,11 +48,10 @@ def seasonal_index(star: Star) -> DataFrame:
     all_days = star.dates.select(F.count("season")).scalar()
     all_revenue = F.sum("revenue").over(Window.partitionBy("cohort", "product_group"))
     groups = star.labels("product_group_name", "product_group")
+    attributes = {"customer_sk": star.cohorts(), "article_sk": groups}
+    sales = star.facts.join(seasons, "date_sk")
     return (
-        lookup(star.facts, {"customer_sk": star.cohorts(), "article_sk": groups})
-        .join(seasons, "date_sk")
-        .groupBy("cohort", "product_group", "season")
-        .agg(total("price").alias("revenue"))
+        sales_by(sales, attributes, ["cohort", "product_group", "season"])
         .join(season_lengths, "season")
         .select(
             "cohort",
@@ -70,14 +69,8 @@ def calendar_growth(star: Star) -> DataFrame:
 
     Months without sales count as zero.
     """
-    monthly = (
-        star.facts.join(star.calendar(month_start("full_date").alias("month")), "date_sk")
-        .groupBy("article_sk", "month")
-        .agg(total("price").alias("revenue"))
-        .join(star.labels("product_type_name", "product_type"), "article_sk")
-        .groupBy("product_type", "month")
-        .agg(total("revenue").alias("revenue"))
-    )
+    types = {"article_sk": star.labels("product_type_name", "product_type")}
+    monthly = sales_by(star.monthly_facts(), types, ["product_type", "month"]).drop("n_sales")
 
     def growth_over(months: int) -> Column:
         timeline = Window.partitionBy("product_type").orderBy("month")
@@ -92,15 +85,15 @@ def tone_affinity(star: Star) -> DataFrame:
     tones = star.articles.where(F.col("colour_group_name").isNotNull()).select(
         "article_sk", main_tone().alias("main_tone")
     )
+    attributes = {"customer_sk": star.cohorts(), "article_sk": tones}
 
     def sales_of(*group: str) -> Column:
         return F.sum("n_sales").over(Window.partitionBy(*group))
 
     # The windows see one row per cohort and tone.
     return (
-        lookup(star.facts, {"customer_sk": star.cohorts(), "article_sk": tones})
-        .groupBy("cohort", "main_tone")
-        .agg(F.count("*").alias("n_sales"))
+        sales_by(star.facts, attributes, ["cohort", "main_tone"])
+        .drop("revenue")
         .withColumn("share_in_cohort", ratio("n_sales", sales_of("cohort")))
         .withColumn("lift", ratio("share_in_cohort", ratio(sales_of("main_tone"), sales_of())))
     )

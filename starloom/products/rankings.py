@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_label
-from starloom.functions.dates import month_start
-from starloom.functions.money import or_zero, ratio, sales_measures, summed_measures, total
+from starloom.functions.money import or_zero, ratio, total
 from starloom.operators.joins import lookup
 from starloom.operators.ranking import dense_ranks, running_totals
 from starloom.operators.series import top_ranks
+from starloom.operators.totals import sales_by
 from starloom.schema import REVENUE
 from starloom.scratch import materialize
 from starloom.star import Star
@@ -21,29 +21,24 @@ from starloom.star import Star
 def monthly_best_sellers(star: Star, top: int = 10) -> DataFrame:
     """Each month's leading articles per channel, with their rank, however low, a month before."""
     chart = ["month", "sales_channel_id"]
-    monthly = materialize(
-        star.facts.join(star.calendar(month_start("full_date").alias("month")), "date_sk")
-        .join(star.channel_ids(), "channel_sk")
-        .groupBy(*chart, "article_sk")
-        .agg(*sales_measures())
-        .join(star.articles, "article_sk")
-        .groupBy(*chart, "article_id_nk")
-        .agg(*summed_measures()),
-        "monthly-sales",
-    )
+    sales = star.monthly_facts().join(star.channel_ids(), "channel_sk")
+    ids = {"article_sk": star.articles.select("article_sk", "article_id_nk")}
+    monthly = materialize(sales_by(sales, ids, [*chart, "article_id_nk"]), "monthly-sales")
+    # Stored, the leaders have a known size, so they are joined without shuffling all articles.
+    leaders = materialize(top_ranks(monthly, "revenue", by=chart, top=top), "leaders")
     month_before = monthly.select(
         F.add_months("month", 1).alias("month"),
         "sales_channel_id",
         "article_id_nk",
         F.col("revenue").alias("prev_revenue"),
     )
-    ranks_before = dense_ranks(month_before, "prev_revenue", by=chart)
-    return (
-        top_ranks(monthly, "revenue", by=chart, top=top)
-        .join(month_before, [*chart, "article_id_nk"], "left")
-        .join(ranks_before, [*chart, "prev_revenue"], "left")
-        .select(*monthly.columns, "revenue_rank", F.col("rank").alias("prev_rank"))
+    entry = [*chart, "article_id_nk"]
+    ranks_before = (
+        month_before.join(leaders, entry, "left_semi")
+        .join(dense_ranks(month_before, "prev_revenue", by=chart), [*chart, "prev_revenue"])
+        .select(*entry, F.col("rank").alias("prev_rank"))
     )
+    return leaders.join(ranks_before, entry, "left")
 
 
 def abc_classes(

@@ -11,6 +11,7 @@ from starloom.functions.money import ratio, sales_measures, summed_measures, tot
 from starloom.functions.text import main_tone
 from starloom.operators.joins import lookup
 from starloom.operators.series import with_year_to_date
+from starloom.operators.totals import sales_by
 from starloom.star import Star
 
 
@@ -30,13 +31,7 @@ def headline_kpis(star: Star) -> DataFrame:
 def revenue_by_tone(star: Star) -> DataFrame:
     """The treemap: revenue, sales and revenue share of each main colour tone."""
     coloured = star.articles.where(F.col("colour_group_name").isNotNull())
-    tones = (
-        star.facts.groupBy("article_sk")
-        .agg(*sales_measures())
-        .join(_tones(coloured), "article_sk")
-        .groupBy("main_tone")
-        .agg(*summed_measures())
-    )
+    tones = sales_by(star.facts, {"article_sk": _tones(coloured)}, ["main_tone"])
     # The window sees one row per tone.
     share = ratio("revenue", F.sum("revenue").over(Window.partitionBy()))
     return tones.select("main_tone", "revenue", "n_sales", share.alias("revenue_share"))
@@ -45,7 +40,7 @@ def revenue_by_tone(star: Star) -> DataFrame:
 def ytd_revenue_by_channel(star: Star) -> DataFrame:
     """The area chart: monthly and year-to-date revenue of each channel."""
     monthly = (
-        star.facts.join(star.calendar("year", "month"), "date_sk")
+        star.dated_facts("year", "month")
         .join(star.channel_ids(), "channel_sk")
         .groupBy("year", "month", "sales_channel_id")
         .agg(total("price").alias("revenue"))

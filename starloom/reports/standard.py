@@ -1,6 +1,6 @@
 """The five standard reports. Pass `star.sliced(...)` to restrict one to dates or cohorts.
 
-Facts meet the customer and article dimensions either already summed per key or through `lookup`,
+Facts meet the customer and article dimensions either already summed per key or through `sales_by`,
 so a very active customer or a best seller never overloads a task.
 """
 
@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_start
-from starloom.functions.money import growth_pct, ratio, sales_measures, summed_measures, total
+from starloom.functions.money import growth_pct, ratio, total
 from starloom.functions.text import main_tone, tidy_label, title_case, without_special_characters
-from starloom.operators.joins import lookup
 from starloom.operators.series import fill_months, top_ranks, with_year_to_date
+from starloom.operators.totals import sales_by
 from starloom.star import Star
 
 PREVIEW_ROWS = 100
@@ -22,7 +21,7 @@ PREVIEW_ROWS = 100
 def customer_months(star: Star) -> DataFrame:
     """One row per customer with a `cohort` and `month` in which they bought, with `revenue`."""
     return (
-        star.facts.join(star.calendar(month_start("full_date").alias("month")), "date_sk")
+        star.monthly_facts()
         .groupBy("customer_sk", "month")
         .agg(total("price").alias("revenue"))
         .join(star.cohorts(), "customer_sk")
@@ -58,11 +57,7 @@ def attribute_value(star: Star, min_sales: int = 50) -> DataFrame:
         title_case(F.trim("product_type_name")).alias("product_type"),
     )
     return (
-        star.facts.groupBy("article_sk")
-        .agg(*sales_measures())
-        .join(labels, "article_sk")
-        .groupBy("product_group", "product_type")
-        .agg(*summed_measures())
+        sales_by(star.facts, {"article_sk": labels}, ["product_group", "product_type"])
         .where(F.col("n_sales") > min_sales)
         .withColumn("avg_ticket", ratio("revenue", "n_sales"))
         .select("product_group", "product_type", "avg_ticket", "revenue", "n_sales")
@@ -91,23 +86,16 @@ def top_product_types(star: Star, top: int = 3) -> DataFrame:
     types = star.articles.select(
         "article_sk", tidy_label("product_type_name").alias("product_type")
     )
-    revenues = (
-        lookup(star.facts, {"customer_sk": star.cohorts(), "article_sk": types})
-        .groupBy("cohort", "product_type")
-        .agg(total("price").alias("revenue"))
-    )
+    attributes = {"customer_sk": star.cohorts(), "article_sk": types}
+    revenues = sales_by(star.facts, attributes, ["cohort", "product_type"]).drop("n_sales")
     ranked = top_ranks(revenues, "revenue", by=["cohort"], top=top)
     return ranked.orderBy("cohort", "revenue_rank", F.asc_nulls_last("product_type"))
 
 
 def ytd_revenue(star: Star) -> DataFrame:
     """Monthly and year-to-date revenue of each generation in each channel, newest first."""
-    monthly = (
-        lookup(star.facts, {"customer_sk": star.cohorts()})
-        .join(star.calendar("year", "month"), "date_sk")
-        .join(star.channel_ids(), "channel_sk")
-        .groupBy("year", "month", "cohort", "sales_channel_id")
-        .agg(total("price").alias("revenue"))
-    )
-    accumulated = with_year_to_date(monthly, "year", "month", by=["cohort", "sales_channel_id"])
-    return accumulated.orderBy(F.desc("year"), F.desc("month"), "cohort", "sales_channel_id")
+    segment = ["cohort", "sales_channel_id"]
+    sales = star.dated_facts("year", "month").join(star.channel_ids(), "channel_sk")
+    monthly = sales_by(sales, {"customer_sk": star.cohorts()}, ["year", "month", *segment])
+    accumulated = with_year_to_date(monthly.drop("n_sales"), "year", "month", by=segment)
+    return accumulated.orderBy(F.desc("year"), F.desc("month"), *segment)

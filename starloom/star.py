@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import within
+from starloom.functions.dates import month_start, within
 from starloom.functions.text import tidy_label
 from starloom.operators.joins import broadcast_if_tiny, lookup
 from starloom.schema import DIM_ARTICLE, DIM_CHANNEL, DIM_CUSTOMER, DIM_DATE, FACT_SALES, Table
@@ -54,6 +54,14 @@ class Star:
         """`date_sk` with the given date attributes, ready to join to facts without a shuffle."""
         return broadcast_if_tiny(self.dates.select("date_sk", *columns))
 
+    def dated_facts(self, *columns: str | Column) -> DataFrame:
+        """The facts that match `dim_date`, with the given date attributes."""
+        return self.facts.join(self.calendar(*columns), "date_sk")
+
+    def monthly_facts(self) -> DataFrame:
+        """The facts that match `dim_date`, with the first day of their `month`."""
+        return self.dated_facts(month_start("full_date").alias("month"))
+
     def channel_ids(self) -> DataFrame:
         """`channel_sk` with `sales_channel_id`, ready to join to facts without a shuffle."""
         return broadcast_if_tiny(self.channels)

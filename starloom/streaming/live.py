@@ -17,6 +17,7 @@ from starloom.functions.money import stored_price, total
 from starloom.functions.text import padded_article_id, tidy_label
 from starloom.operators.frames import side_by_side
 from starloom.operators.series import top_ranks, with_year_to_date
+from starloom.operators.totals import sales_by
 from starloom.scratch import materialize
 from starloom.sources.store import Draft, TableStore
 from starloom.streaming.runner import start_stream
@@ -86,21 +87,18 @@ def start_weekly_type_revenue(
 ) -> StreamingQuery:
     """Keep the revenue of every week and product type, from which `weekly_leaders` ranks.
 
-    A batch is summed per article before it meets the catalogue, so a best seller cannot skew that
-    join, which a stream-static join ahead of a stateful aggregation could not ensure.
+    A batch is summed per article before it meets a large catalogue, so a best seller cannot skew
+    that join, which a stream-static join ahead of a stateful aggregation could not ensure.
     """
+    keys = ["week_start", "product_type"]
     types = articles.select("article_id_nk", tidy_label("product_type_name").alias("product_type"))
 
     def add(batch: DataFrame, draft: Draft) -> None:
-        revenues = (
-            batch.groupBy(
-                week_start("t_dat").alias("week_start"), padded_article_id().alias("article_id_nk")
-            )
-            .agg(total("price").alias("revenue"))
-            .join(types, "article_id_nk")
-            .drop("article_id_nk")
+        sales = batch.withColumns(
+            {"week_start": week_start("t_dat"), "article_id_nk": padded_article_id()}
         )
-        _add_to_totals(draft, WEEKLY_TYPE_REVENUE, ["week_start", "product_type"], revenues)
+        revenues = sales_by(sales, {"article_id_nk": types}, keys).drop("n_sales")
+        _add_to_totals(draft, WEEKLY_TYPE_REVENUE, keys, revenues)
 
     return start_stream(_priced(lines), store, WEEKLY_TYPE_REVENUE, add, every)
 

@@ -20,9 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs spend their time compiling, so compile little and keep the code.
+        # Thousands of tiny jobs would otherwise spend their time in the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     # As on a cluster, a task that fails is tried again.
     session = build_session("local[*,2]", settings)

@@ -140,7 +140,8 @@ class TestRecommendations:
     def test_suggestions_equal_those_of_scoring_every_article(self, shuffling_spark, awkward_dir):
         as_of = queries.HOLDOUT_START
         history = pd.DataFrame(run_sql(PURCHASES, awkward_dir)).query("is_history").fillna("?")
-        history["weight"] = [0.5 ** ((as_of - day).days / 60) for day in history.last_day]
+        half_lives = np.array([(as_of - day).days / 60 for day in history.last_day])
+        history["weight"] = np.floor(0.5**half_lives * 1_000_000) + 1
         articles = history.groupby(["article_sk", "range"], as_index=False).weight.sum()
         share = articles.weight / articles.groupby("range").weight.transform("sum")
 
