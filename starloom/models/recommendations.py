@@ -84,8 +84,8 @@ def _charts(owned: DataFrame, as_of: date, half_life_days: float) -> DataFrame:
     )
     entries = _in_both_charts(popularity)
     totals = entries.groupBy("chart").agg(F.sum("popularity").alias("chart_total"))
-    placed = with_places(entries, "popularity", tie_break="article_sk", by=["chart"])
-    return placed.join(totals, "chart").select(
+    entries = lookup(entries, {"chart": totals}, row_id="article_sk")
+    return with_places(entries, "popularity", row_id="article_sk", by=["chart"]).select(
         _slot("place").alias("slot"),
         "article_sk",
         ratio("popularity", "chart_total").alias("share"),

@@ -54,13 +54,13 @@ def lookup(
     the rows lie. A larger one needs a shuffle, in which the rows of the most frequent keys, such
     as a shared till account or a best seller, are spread over many tasks.
 
-    They are spread by the partition that they come from. That separates even identical rows and,
-    unlike a random number, is the same when a lost task runs again. Name a unique `row_id` to
-    spread by instead if later filters should be pushed down through the join.
+    They are spread by their other keys and by the partition that they come from. That separates
+    even identical rows and, unlike a random number, is the same when a lost task runs again. Name
+    a unique `row_id` to spread by instead if later filters should be pushed through the join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an 'inner' or 'left' join, not {how!r}.")
-    origin = F.xxhash64(row_id) if row_id else F.spark_partition_id()
+    origin = F.xxhash64(row_id) if row_id else F.xxhash64(F.spark_partition_id(), *tables)
     joined = rows
     for key, table in tables.items():
         if fits_broadcast(table):
@@ -72,10 +72,10 @@ def lookup(
 
 def _is_hot(rows: DataFrame, key: str) -> Column:
     """A test for null and the most frequent keys. The sample decides only where rows travel."""
-    sampled = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)
-    repeated = sampled.groupBy(key).count().where(F.col("count") > 1)
-    frequent = repeated.orderBy(F.desc("count")).take(HOT_KEYS)
-    return F.col(key).isNull() | F.col(key).isin([row[key] for row in frequent])
+    fingerprint = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType.simpleString()))
+    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(fingerprint).count()
+    frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(HOT_KEYS)
+    return F.col(key).isNull() | fingerprint.isin([found for found, _ in frequent])
 
 
 def _salted_join(

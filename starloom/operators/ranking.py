@@ -18,6 +18,7 @@ Slicer = Callable[[Column], Column]
 Position = Callable[[Column], Column]
 
 _SMALLEST, _LARGEST, _SLICES_PER_E = 1e-6, 1e20, 256
+_TIE_LANES = 256
 
 
 def by_magnitude(value: Column) -> Column:
@@ -33,13 +34,15 @@ def running_totals(
     weight: Column,
     by: Sequence[str] = (),
     descending: bool = False,
+    slicer: Slicer = by_magnitude,
 ) -> DataFrame:
-    """One row per group and distinct non-null number in `value`, with accumulated weights.
+    """One row per group and distinct non-null `value`, with accumulated weights.
 
     `weight` is an aggregate over the rows of one value. The result holds it as `weight`, the sum
     over the values that come strictly earlier as `weight_before`, and the group's `weight_total`.
+    Values other than numbers need a `slicer`, which must keep their order.
     """
-    levels = _levels(rows, value, weight, by, by_magnitude)
+    levels = _levels(rows, value, weight, by, slicer)
     return _accumulate(levels, _slices(levels, by, descending), value, descending)
 
 
@@ -49,12 +52,19 @@ def dense_ranks(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFram
     return totals.select(*by, value, (F.col("weight_before") + 1).cast("int").alias("rank"))
 
 
-def with_places(rows: DataFrame, value: str, tie_break: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of each group as `place` 1, 2, ... from the highest `value` down."""
-    sliced = _with_slice(rows.withColumn("weight", F.lit(1)), value, by, by_magnitude)
-    within = F.row_number().over(Window.partitionBy("_slice").orderBy(F.desc(value), tie_break))
-    placed = sliced.join(_slices(sliced, by, descending=True), "_slice")
-    return placed.select(*rows.columns, (F.col("_offset") + within).alias("place"))
+def with_places(rows: DataFrame, value: str, row_id: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group as `place` 1, 2, ... from the highest `value` down.
+
+    Ties go by a hash of `row_id`, which lets many tasks number the rows of one frequent value.
+    """
+    lane = F.pmod(F.xxhash64(row_id), F.lit(_TIE_LANES)).alias("_lane")
+    tied = rows.withColumn("_tie", F.struct(value, lane, *by))
+    offsets = running_totals(
+        tied, "_tie", F.count("*"), by, descending=True, slicer=lambda tie: by_magnitude(tie[value])
+    )
+    within = F.row_number().over(Window.partitionBy("_tie").orderBy(row_id))
+    placed = tied.join(offsets.select("_tie", "weight_before"), "_tie")
+    return placed.select(*rows.columns, (F.col("weight_before") + within).alias("place"))
 
 
 def order_statistics(
@@ -69,7 +79,7 @@ def order_statistics(
 
     Each position names a result column and is a function of the group's number of non-null
     values; the smallest value has position 1. For rows that stand for several observations,
-    `weight` is the aggregate that counts them. `slicer` must keep the order of the values.
+    `weight` is the aggregate that counts them. `slicer` is as in `running_totals`.
     """
 
     def covers(position: Position, before: str, size: str) -> Column:
@@ -98,13 +108,9 @@ def exact_median(
 def _levels(
     rows: DataFrame, value: str, weight: Column, by: Sequence[str], slicer: Slicer
 ) -> DataFrame:
+    """The distinct values with `weight` and `_slice`, a struct so that null groups join too."""
     distinct = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(weight.alias("weight"))
-    return _with_slice(distinct, value, by, slicer)
-
-
-def _with_slice(rows: DataFrame, value: str, by: Sequence[str], slicer: Slicer) -> DataFrame:
-    """As a struct, the slice is a join key under which null groups match too."""
-    return rows.withColumn("_slice", F.struct(*by, slicer(F.col(value)).alias("_number")))
+    return distinct.withColumn("_slice", F.struct(*by, slicer(F.col(value)).alias("_number")))
 
 
 def _slices(levels: DataFrame, by: Sequence[str], descending: bool) -> DataFrame:

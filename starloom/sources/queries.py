@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.frames import union_all
 from starloom.schema import EXPORTS, LANDING_LINES
-from starloom.session import run_together
 from starloom.sources.discovery import discover
 from starloom.sources.landing import CsvFiles, check_headers
 from starloom.sources.tables import read_table
@@ -22,5 +18,4 @@ def discover_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and unexpected columns of every delivered CSV file."""
     lines = read_table(spark, data_dir, LANDING_LINES)
-    readers = [partial(CsvFiles.in_line_table, lines, export) for export in EXPORTS]
-    return union_all(check_headers(files) for files in run_together(spark, *readers))
+    return check_headers(CsvFiles.in_line_table(lines, *EXPORTS))

@@ -47,6 +47,14 @@ class TestLookup:
         per_task = joined.groupBy(F.spark_partition_id()).count()
         assert per_task.agg(F.max("count")).first()[0] < 60_000 / 4
 
+    def test_a_hot_key_may_be_a_struct_of_another_width(self, shuffling_spark):
+        rows, table = self.skewed(shuffling_spark, 7), self.table(shuffling_spark)
+        found = lookup(
+            rows.withColumn("key", F.struct(F.col("key").cast("int").alias("key"))),
+            {"key": table.withColumn("key", F.struct("key"))},
+        )
+        assert found.count() == rows.join(table, "key").count()
+
     def test_other_join_types_are_refused(self, spark):
         with pytest.raises(ValueError, match="'full'"):
             lookup(self.table(spark), {}, "full")
@@ -123,11 +131,13 @@ class TestRanking:
         }
 
     def test_places(self, rows, groups):
-        assert set(ranking.with_places(rows, "value", "id", ["name"]).collect()) == {
-            (name, *entry, place)
+        placed = ranking.with_places(rows, "value", "id", ["name"]).collect()
+        assert {row[:-1] for row in placed} == set(rows.collect())
+        assert Counter((row.name, row.place, row.value) for row in placed) == Counter(
+            (name, place, value)
             for name, values in groups.items()
-            for place, entry in enumerate(sorted(enumerate(values), key=lambda at: -at[1]), 1)
-        }
+            for place, value in enumerate(sorted(values, reverse=True), 1)
+        )
 
     def test_running_totals(self, rows, groups):
         totals = ranking.running_totals(rows, "value", F.count("*"), ["name"])
