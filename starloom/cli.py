@@ -158,7 +158,7 @@ def _parser() -> ArgumentParser:
     sample.add_argument("--fraction", type=float, default=SAMPLE_FRACTION, help="1 for everyone")
     sample.add_argument("--seed", type=int, default=SAMPLE_SEED)
     result = ArgumentParser(add_help=False)
-    result.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet, to a new folder")
+    result.add_argument("--save", metavar="FOLDER", help="a new folder for all rows, as Parquet")
     result.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
 
     options = command("create", create, "warehouse")

@@ -1,7 +1,7 @@
 """The models, run on the tables of a data folder.
 
-The default dates hold back the last months of the stored star, so each result can be judged
-against what really happened.
+The default dates hold back the last months of the stored star, so each result can be compared
+with what really happened.
 """
 
 from __future__ import annotations

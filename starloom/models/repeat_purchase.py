@@ -21,7 +21,7 @@ def predict_repeat_purchases(star: Star, as_of: date, horizon_months: int = 3) -
     """For each customer with sales before `as_of`: the `probability` of buying within the horizon.
 
     A logistic regression learns from the same question asked one horizon earlier, whose answer is
-    known by `as_of`. Later sales serve only for `bought_again`, by which the model can be judged.
+    known by `as_of`. Later sales serve only for `bought_again`, by which the model can be scored.
     """
     today = F.lit(as_of)
     views = materialize(

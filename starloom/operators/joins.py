@@ -42,6 +42,16 @@ def hash_if_moderate(table: DataFrame) -> DataFrame:
     return table.hint("shuffle_hash") if per_task <= HASHED_BYTES_PER_TASK else table
 
 
+def relevant_part(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """A large table cut down to the keys of a small batch; in any other case, the whole table.
+
+    Joining the two then costs a stream's micro-batch a scan of the table instead of a shuffle.
+    """
+    if fits_broadcast(table) or not fits_broadcast(batch):
+        return table
+    return table.join(F.broadcast(batch.select(*keys).distinct()), list(keys), "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     tables: Mapping[str, DataFrame],

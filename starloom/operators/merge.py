@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.errors import StarloomError
+from starloom.operators.joins import relevant_part
 from starloom.operators.keys import member_key
 from starloom.schema import Table
 
@@ -55,7 +56,8 @@ def insert_missing(
 
 def _new_members(stored: DataFrame, batch: DataFrame, table: Table, reserved: int) -> DataFrame:
     key, surrogate = table.natural_key, table.surrogate_key
-    added = batch.where(F.col(key).isNotNull()).join(stored.select(key), key, "left_anti")
+    known = relevant_part(stored.select(key), batch, key)
+    added = batch.where(F.col(key).isNotNull()).join(known, key, "left_anti")
     if surrogate:
         last_key = stored.select(F.greatest(F.max(surrogate), F.lit(reserved))).scalar()
         added = added.withColumn(surrogate, member_key(key, above=last_key))

@@ -4,27 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starloom.functions.money import sales_measures, summed_measures
 from starloom.operators.joins import fits_broadcast, hash_if_moderate, lookup
 
 
-def sales_by(sales: DataFrame, tables: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
+def sales_by(
+    sales: DataFrame, tables: Mapping[str, DataFrame], by: Sequence[str], *of_keys: Column
+) -> DataFrame:
     """`n_sales` and `revenue` per group, over the sales that match each table on its key.
 
     The `by` columns may come from the sales or from the tables. If the last table is too large to
     broadcast, the sales are summed per key before they meet it, so fewer rows are shuffled and no
-    key is hot. The other tables are joined by `lookup`.
+    key is hot. The other tables are joined by `lookup`. `of_keys` are further aggregates over the
+    distinct keys of the last table, such as a sketch of the customers.
     """
     *others, (key, last) = tables.items()
     if fits_broadcast(last):
-        return lookup(sales, tables).groupBy(*by).agg(*sales_measures())
+        return lookup(sales, tables).groupBy(*by).agg(*sales_measures(), *of_keys)
     return (
         lookup(sales, dict(others))
         .groupBy(key, *(name for name in by if name not in last.columns))
         .agg(*sales_measures())
         .join(hash_if_moderate(last), key)
         .groupBy(*by)
-        .agg(*summed_measures())
+        .agg(*summed_measures(), *of_keys)
     )

@@ -14,7 +14,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_start
 from starloom.functions.money import total
 from starloom.operators.frames import side_by_side, union_all
 from starloom.plans import exports
@@ -189,8 +188,7 @@ def _totals_by_date(facts: DataFrame) -> DataFrame:
 
 
 def _totals_by_month_and_channel(star: Star) -> DataFrame:
-    months = star.calendar(month_start("full_date").alias("month"))
-    facts = star.facts.join(months, "date_sk").join(star.channel_ids(), "channel_sk")
+    facts = star.monthly_facts().join(star.channel_ids(), "channel_sk")
     return fact_totals(facts, ["month", "sales_channel_id"])
 
 

@@ -104,16 +104,15 @@ def kpi_cube(star: Star) -> DataFrame:
 
 def daily_summary(star: Star) -> DataFrame:
     """Sales, revenue and active customers by day, cohort, channel and tone. Every fact counts."""
-    attributes = {
-        "article_sk": _tones(star.articles),
-        "customer_sk": star.cohorts(keep_unknown=True),
-    }
     return (
-        lookup(star.facts, attributes, how="left")
+        lookup(star.facts, {"article_sk": _tones(star.articles)}, how="left")
         .join(star.calendar("full_date"), "date_sk", "left")
         .join(star.channel_ids(), "channel_sk", "left")
+        .groupBy("customer_sk", "full_date", "sales_channel_id", "main_tone")
+        .agg(*sales_measures())
+        .join(star.cohorts(keep_unknown=True), "customer_sk", "left")
         .groupBy("full_date", "cohort", "sales_channel_id", "main_tone")
-        .agg(*sales_measures(), F.count_distinct("customer_sk").alias("active_customers"))
+        .agg(*summed_measures(), F.count("customer_sk").alias("active_customers"))
     )
 
 

@@ -8,9 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_start, within
-from starloom.functions.money import sales_measures
-from starloom.operators.joins import lookup
+from starloom.functions.dates import within
+from starloom.operators.totals import sales_by
 from starloom.sources.store import TableStore
 from starloom.star import Star
 
@@ -21,23 +20,22 @@ DAILY_SKETCHES = "daily_customer_sketches"
 
 def monthly_estimates(star: Star) -> DataFrame:
     """Exact sales and revenue, and estimated active customers, by month, cohort and channel."""
-    return (
-        lookup(star.facts, {"customer_sk": star.cohorts()})
-        .join(star.calendar(month_start("full_date").alias("month")), "date_sk")
-        .join(star.channel_ids(), "channel_sk")
-        .groupBy("month", "cohort", "sales_channel_id")
-        .agg(*sales_measures(), F.hll_sketch_estimate(_sketch()).alias("active_customers_est"))
+    return sales_by(
+        star.monthly_facts().join(star.channel_ids(), "channel_sk"),
+        {"customer_sk": star.cohorts()},
+        ["month", "cohort", "sales_channel_id"],
+        F.hll_sketch_estimate(_sketch()).alias("active_customers_est"),
     )
 
 
 def daily_sketches(star: Star) -> DataFrame:
     """One sketch of the customers, and the number of sales, per day and cohort."""
-    return (
-        lookup(star.facts, {"customer_sk": star.cohorts()})
-        .join(star.calendar("full_date"), "date_sk")
-        .groupBy("full_date", "cohort")
-        .agg(F.count("*").alias("n_sales"), _sketch().alias("customers"))
-    )
+    return sales_by(
+        star.dated_facts("full_date"),
+        {"customer_sk": star.cohorts()},
+        ["full_date", "cohort"],
+        _sketch().alias("customers"),
+    ).drop("revenue")
 
 
 def refresh_sketches(

@@ -37,6 +37,9 @@ class FileSystem:
         """The path from the file system's root, without scheme and host."""
         return self._files.makeQualified(self._path(path)).toUri().getPath()
 
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
     def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
         return [entry.getPath().getName() for entry in self._glob(folder, pattern)]

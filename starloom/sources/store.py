@@ -39,11 +39,18 @@ class TableStore:
         self.spark = spark
         self.location = location.rstrip("/")
         self.files = FileSystem(spark, location)
+        self._last_seen = 0
 
     def latest_version(self) -> int:
         """The number of the newest published version, 0 before the first."""
-        name = self.files.last_name(f"{self.location}/_versions", "*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        version = self._last_seen
+        # A stream publishes a version per batch, so they are listed only once.
+        if not version and (name := self.files.last_name(f"{self.location}/_versions", "*.json")):
+            version = int(name.removesuffix(".json"))
+        while self.files.exists(self.version_file(version + 1)):
+            version += 1
+        self._last_seen = version
+        return version
 
     def version_file(self, version: int) -> str:
         return f"{self.location}/_versions/{version:012d}.json"
@@ -107,10 +114,11 @@ class Snapshot:
         wanted = {(column, str(value)) for value in values}
         return [folder for folder in self.folders[name] if _partition_of(folder) in wanted]
 
-    def scattered(self, name: str) -> list[str]:
-        """The folders of a table that share their partition value with another folder."""
-        counts = Counter(map(_partition_of, self.folders[name]))
-        return [folder for folder in self.folders[name] if counts[_partition_of(folder)] > 1]
+    def scattered(self, name: str, more_than: int = 1) -> list[str]:
+        """The folders of those partition values of a table that lie in `more_than` folders."""
+        folders = self.folders[name]
+        counts = Counter(map(_partition_of, folders))
+        return [folder for folder in folders if counts[_partition_of(folder)] > more_than]
 
     def read(self, name: str, folders: Collection[str] | None = None) -> DataFrame:
         """A whole table, or only some of its folders."""

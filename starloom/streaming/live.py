@@ -16,6 +16,7 @@ from starloom.functions.dates import month_start, week_start
 from starloom.functions.money import stored_price, total
 from starloom.functions.text import padded_article_id, tidy_label
 from starloom.operators.frames import side_by_side
+from starloom.operators.joins import relevant_part
 from starloom.operators.series import top_ranks, with_year_to_date
 from starloom.operators.totals import sales_by
 from starloom.scratch import materialize
@@ -26,6 +27,9 @@ YTD_REVENUE = "ytd_revenue"
 COHORT_ACTIVITY, MONTHLY_BUYERS = "cohort_activity", "monthly_buyers"
 WEEKLY_TYPE_REVENUE = "weekly_type_revenue"
 
+# Every batch adds a folder to the buyers of its months. Beyond this number, they are merged.
+FOLDERS_PER_MONTH = 32
+
 
 def start_ytd_revenue(
     lines: DataFrame, store: TableStore, every: str | None = None
@@ -97,7 +101,8 @@ def start_weekly_type_revenue(
         sales = batch.withColumns(
             {"week_start": week_start("t_dat"), "article_id_nk": padded_article_id()}
         )
-        revenues = sales_by(sales, {"article_id_nk": types}, keys).drop("n_sales")
+        sold = relevant_part(types, sales, "article_id_nk")
+        revenues = sales_by(sales, {"article_id_nk": sold}, keys).drop("n_sales")
         _add_to_totals(draft, WEEKLY_TYPE_REVENUE, keys, revenues)
 
     return start_stream(_priced(lines), store, WEEKLY_TYPE_REVENUE, add, every)
@@ -114,12 +119,19 @@ def _priced(lines: DataFrame) -> DataFrame:
 
 def _remember_newcomers(buyers: DataFrame, draft: Draft) -> DataFrame:
     """Store and return the buyers who are new to their month."""
+
+    def append(rows: DataFrame) -> list[str]:
+        return draft.append(MONTHLY_BUYERS, rows.hint("rebalance", "month"), partition_by="month")
+
     if MONTHLY_BUYERS in draft:
+        if scattered := draft.scattered(MONTHLY_BUYERS, more_than=FOLDERS_PER_MONTH):
+            append(draft.read(MONTHLY_BUYERS, scattered))
+            draft.forget(MONTHLY_BUYERS, scattered)
         months = [month for (month,) in buyers.select("month").distinct().collect()]
         seen = draft.read(MONTHLY_BUYERS, draft.partitions(MONTHLY_BUYERS, "month", months))
-        buyers = buyers.join(seen, ["month", "customer_sk"], "left_anti")
-    written = draft.append(MONTHLY_BUYERS, buyers.hint("rebalance", "month"), partition_by="month")
-    return draft.read(MONTHLY_BUYERS, written)
+        keys = ["month", "customer_sk"]
+        buyers = buyers.join(relevant_part(seen, buyers, *keys), keys, "left_anti")
+    return draft.read(MONTHLY_BUYERS, append(buyers))
 
 
 def _add_to_totals(draft: Draft, name: str, keys: Sequence[str], *increments: DataFrame) -> None:

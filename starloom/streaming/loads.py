@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.joins import relevant_part
 from starloom.schema import BIGINT, CUSTOMERS, DIM_CUSTOMER, DIM_DATE, TEXT, Field, Table
 from starloom.scratch import materialize
 from starloom.session import run_together
@@ -64,7 +65,7 @@ def start_customer_upsert(
         newest = customer_members(_newest_records(batch), tables.notes["default_age"])
         last_applied = F.col("last_update_id")
         winners = materialize(
-            newest.join(applied, "customer_id_nk", "left")
+            newest.join(relevant_part(applied, newest, "customer_id_nk"), "customer_id_nk", "left")
             .where(last_applied.isNull() | (last_applied < F.col("update_id")))
             .withColumn("last_update_id", F.col("update_id")),
             "updates",

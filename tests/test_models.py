@@ -40,7 +40,7 @@ class TestSegments:
     def segmented(self, spark, data_dir):
         """Each customer's profile and segment, after checking the counts and distances."""
         result = queries.customer_segments(spark, data_dir).toArrow()
-        counts = f"SELECT customer_sk, cohort, count(*) AS n_sales FROM ({RANGE_SALES}) GROUP BY ALL"
+        counts = f"SELECT customer_sk, cohort, count(*) n_sales FROM ({RANGE_SALES}) GROUP BY ALL"
         assert_matches_sql(result, counts, data_dir)
 
         sales = pd.DataFrame(run_sql(RANGE_SALES, data_dir))
@@ -125,14 +125,14 @@ class TestRecommendations:
         hits = f"""
             WITH history AS (FROM ({PURCHASES}) WHERE is_history),
             later AS (FROM ({PURCHASES}) WHERE NOT is_history),
-            best_sellers AS (
+            popular AS (
                 FROM (SELECT DISTINCT customer_sk FROM history)
                 JOIN (SELECT article_sk, count(*) AS buyers FROM history GROUP BY ALL) ON true
                 ANTI JOIN history USING (customer_sk, article_sk)
                 QUALIFY rank() OVER (PARTITION BY customer_sk ORDER BY -buyers, article_sk) <= 10
             )
             SELECT (SELECT count(DISTINCT customer_sk) FROM result NATURAL JOIN later) AS model,
-                   (SELECT count(DISTINCT customer_sk) FROM best_sellers NATURAL JOIN later) AS plain
+                   (SELECT count(DISTINCT customer_sk) FROM popular NATURAL JOIN later) AS plain
         """
         (found,) = run_sql(hits, sample_dir, result=result)
         assert found["model"] > found["plain"]

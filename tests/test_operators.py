@@ -15,7 +15,7 @@ from starloom.operators import ranking
 from starloom.operators.components import connected_components
 from starloom.operators.cooccurrence import recurring_pairs
 from starloom.operators.frames import literal_frame, side_by_side
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, relevant_part
 from starloom.operators.keys import member_key
 from starloom.operators.merge import DuplicateKeyError, insert_missing, upsert
 from starloom.operators.sampling import sample_entities
@@ -55,6 +55,11 @@ class TestLookup:
         )
         assert found.count() == rows.join(table, "key").count()
 
+    def test_only_a_small_batch_cuts_a_large_table_down(self, spark):
+        large, small = spark.range(5_000_000), spark.range(-1, 2)
+        assert rows_of(relevant_part(large, small.union(small), "id")) == [(0,), (1,)]
+        assert relevant_part(large, large, "id") is large
+
     def test_other_join_types_are_refused(self, spark):
         with pytest.raises(ValueError, match="'full'"):
             lookup(self.table(spark), {}, "full")

@@ -137,7 +137,9 @@ def test_thin_and_absent_days_are_incomplete(spark):
     ]
 
 
-@pytest.mark.parametrize(("copies", "finding"), [([], (6, 0, 0, True)), ([63] * 2, (6, 1, 2, False))])
+@pytest.mark.parametrize(
+    ("copies", "finding"), [([], (6, 0, 0, True)), ([63, 63], (6, 1, 2, False))]
+)
 def test_repeated_sale_ids_are_counted_exactly(spark, copies, finding):
     ids = [-(2**63), -1, 0, 63, 64, 2**63 - 1, None, None, *copies]
     facts = frame(spark, FACT_SALES, [(sale_id,) for sale_id in ids])

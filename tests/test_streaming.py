@@ -10,12 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.catalog import QUERIES
-from starloom.schema import CUSTOMER_UPDATES, RAW_TRANSACTIONS, TRANSACTIONS
+from starloom.schema import CUSTOMER_UPDATES, DIM_CUSTOMER, RAW_TRANSACTIONS, TRANSACTIONS
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.tables import table_path
 from starloom.streaming import live, loads
 from starloom.streaming.runner import read_stream, start_stream
-from tests.builders import line, rows_of, star_of, write_parquet
+from tests.builders import frame, line, rows_of, star_of, write_parquet
 from tests.comparison import SQL, assert_matches_sql
 
 SOURCES = {
@@ -65,6 +65,19 @@ def test_a_late_line_corrects_the_year_to_date_in_the_next_version(spark, store,
     assert [[row[-1] for row in rows_of(table)] for table in tables] == [[1, 1], [1, 2, 1]]
 
 
+def test_buyers_count_once_also_after_their_folders_are_merged(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "FOLDERS_PER_MONTH", 1)
+    for number, buyer in enumerate("abcabc"):
+        path = tmp_path / "inbox" / f"{number}.parquet"
+        write_parquet(path, TRANSACTIONS, [line("2019-01-01", buyer)])
+    customers = frame(spark, DIM_CUSTOMER, [(ord(name), name, 20, "Gen Z") for name in "abc"])
+    lines = read_stream(spark, str(tmp_path / "inbox"), TRANSACTIONS, files_per_batch=1)
+    live.start_cohort_activity(lines, customers, store).awaitTermination()
+
+    assert rows_of(store.read(live.COHORT_ACTIVITY), "active_customers", "n_lines") == [(3, 6)]
+    assert len(store.snapshot().folders[live.MONTHLY_BUYERS]) == 1
+
+
 def test_streamed_facts_get_ids_and_dates_and_the_rest_is_quarantined(spark, warehouse, tmp_path):
     warehouse.adopt(star_of(spark, [("2019-01-01", 1, 1, 1)]))
     stranger = line("2019-01-01", "nobody")

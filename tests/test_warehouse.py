@@ -7,10 +7,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.errors import StarloomError
 from starloom.quality.constraints import ConstraintViolation
-from starloom.schema import FACT_SALES, STAR_TABLES, TRANSACTIONS
+from starloom.schema import FACT_SALES, PRICE, STAR_TABLES, TRANSACTIONS
 from starloom.sources.tables import read_star
 from starloom.warehouse import dimensions, queries
 from starloom.warehouse.facts import build_facts
@@ -58,7 +59,8 @@ class TestDimensions:
         assert rows_of(gaps) == [(20200229, date(2020, 2, 29), 2020, 2, 29, 1, "Invierno")]
 
     @pytest.mark.parametrize(
-        "query", [queries.upsert_customer_dim, queries.upsert_article_dim, queries.insert_new_channels]
+        "query",
+        [queries.upsert_customer_dim, queries.upsert_article_dim, queries.insert_new_channels],
     )
     def test_stored_keys_stay_and_new_ones_lie_above_them(self, spark, awkward_dir, query):
         keys = [(key, stored) for _, key, stored, *_ in query(spark, awkward_dir).collect()]
@@ -124,7 +126,7 @@ class TestStorage:
         assert warehouse.store.latest_version() == 0
 
     @pytest.mark.parametrize("rows_for_daily_folders", [1, 2, 99], ids=["days", "mixed", "months"])
-    def test_a_reload_replaces_its_dates_and_no_others(self, spark, tmp_path, rows_for_daily_folders):
+    def test_a_reload_replaces_only_its_dates(self, spark, tmp_path, rows_for_daily_folders):
         warehouse = Warehouse(spark, str(tmp_path), rows_for_daily_folders)
         warehouse.adopt(star_of(spark, self.SALES))
         february_files = warehouse.facts_on([20190201]).inputFiles()
@@ -139,6 +141,19 @@ class TestStorage:
         assert warehouse.facts_on([20190201]).inputFiles() == february_files
         assert len(february_files) == 1
 
+    def test_a_peak_day_is_written_by_many_tasks(self, spark, tmp_path):
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+        keys = {name: F.col("id") for name in ("customer_sk", "article_sk", "channel_sk")}
+        facts = session.range(20_000, numPartitions=6).withColumns(
+            {**keys, "date_sk": F.lit(20191129).cast("bigint"), "price": F.lit(1).cast(PRICE)}
+        )
+        draft = Warehouse(session, str(tmp_path)).draft()
+        draft.replace_dates(facts)
+        written = draft.star().facts
+        assert len(written.inputFiles()) == 6
+        assert written.select("ventas_id").distinct().count() == 20_000
+
     def test_compaction_merges_folders_and_keeps_every_fact(self, spark, warehouse):
         warehouse.adopt(star_of(spark, self.SALES))
         self.change(warehouse, "append_facts", (20190101, 7))
