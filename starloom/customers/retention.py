@@ -136,7 +136,7 @@ def repurchase_intervals(star: Star) -> DataFrame:
         .agg(F.count("*").alias("gaps"), F.count_if("is_first").alias("first_gaps")),
         "gaps",
     )
-    medians = exact_median(histogram, "days", by=["cohort"], weight=F.sum("gaps"))
+    medians = exact_median(histogram, "days", by=["cohort"], weight=F.col("gaps"))
     return (
         histogram.groupBy("cohort")
         .agg(

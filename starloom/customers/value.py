@@ -67,7 +67,7 @@ def basket_value(star: Star) -> DataFrame:
         "baskets",
     )
     baskets = F.sum("baskets")
-    medians = exact_median(histogram, "value", by=segment, weight=baskets)
+    medians = exact_median(histogram, "value", by=segment, weight=F.col("baskets"))
     return (
         histogram.groupBy(*segment)
         .agg(

@@ -25,11 +25,11 @@ BLOCK_SIZE = 256
 def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One row per pair `item_a` < `item_b` with `n_both` >= 2 common groups.
 
-    `n_a` and `n_b` count the groups of each item. `members` has distinct, non-null rows of `group`
-    and `item`. It is read several times, so it should be a stored table.
+    `n_a` and `n_b` count the groups of each item and `n_groups` all groups. `members` has distinct,
+    non-null rows of `group` and `item`. It is read several times, so it should be a stored table.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > block_size), "large-groups")
+    census = _census(members, block_size)
+    large = census.where(F.col("group").isNotNull()).drop("n_groups")
     entries = lookup(members, {"group": large}, how="left")
     is_large = F.col("size").isNotNull()
     items = materialize(
@@ -45,7 +45,19 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
         ~F.col("sat_out.group").eqNullSafe(F.col("group"))
     )
     candidates = materialize(_candidates(present, block_size), "candidates")
-    return _verified(candidates, items, entries.where(is_large).select("group", "item"))
+    pairs = _verified(candidates, items, entries.where(is_large).select("group", "item"))
+    return pairs.withColumn("n_groups", census.select(F.sum("n_groups")).scalar())
+
+
+def _census(members: DataFrame, block_size: int) -> DataFrame:
+    """Each large `group` with its `size`. The small groups are only counted, under null."""
+    return materialize(
+        members.groupBy("group")
+        .count()
+        .groupBy(F.when(F.col("count") > block_size, F.col("group")).alias("group"))
+        .agg(F.max("count").alias("size"), F.count("*").alias("n_groups")),
+        "groups",
+    )
 
 
 def _candidates(present: DataFrame, block_size: int) -> DataFrame:

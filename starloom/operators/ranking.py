@@ -42,7 +42,7 @@ def running_totals(
     over the values that come strictly earlier as `weight_before`, and the group's `weight_total`.
     Values other than numbers need a `slicer`, which must keep their order.
     """
-    levels = _levels(rows, value, weight, by, slicer)
+    levels = _levels(rows.groupBy(*by, value).agg(weight.alias("weight")), value, by, slicer)
     return _accumulate(levels, _slices(levels, by, descending), value, descending)
 
 
@@ -78,14 +78,16 @@ def order_statistics(
     """One row per group with the values at some positions of its ascending order.
 
     Each position names a result column and is a function of the group's number of non-null
-    values; the smallest value has position 1. For rows that stand for several observations,
-    `weight` is the aggregate that counts them. `slicer` is as in `running_totals`.
+    values; the smallest value has position 1. If no group holds a value twice, `weight` saves a
+    shuffle by saying how many observations a row stands for. `slicer` is as in `running_totals`.
     """
 
     def covers(position: Position, before: str, size: str) -> Column:
         return (position(F.col("weight_total")) - F.col(before)).between(1, F.col(size))
 
-    levels = _levels(rows, value, F.count("*") if weight is None else weight, by, slicer)
+    if weight is None:
+        rows, weight = rows.groupBy(*by, value).count(), F.col("count")
+    levels = _levels(rows.select(*by, value, weight.alias("weight")), value, by, slicer)
     wanted = _slices(levels, by, descending=False).where(
         any_of(covers(position, "_offset", "_size") for position in positions.values())
     )
@@ -105,12 +107,10 @@ def exact_median(
     return order_statistics(rows, value, middle, by, weight).select(*by, median.alias("median"))
 
 
-def _levels(
-    rows: DataFrame, value: str, weight: Column, by: Sequence[str], slicer: Slicer
-) -> DataFrame:
-    """The distinct values with `weight` and `_slice`, a struct so that null groups join too."""
-    distinct = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(weight.alias("weight"))
-    return distinct.withColumn("_slice", F.struct(*by, slicer(F.col(value)).alias("_number")))
+def _levels(weighted: DataFrame, value: str, by: Sequence[str], slicer: Slicer) -> DataFrame:
+    """The non-null values with their `_slice`, a struct so that null groups join too."""
+    in_slice = F.struct(*by, slicer(F.col(value)).alias("_number"))
+    return weighted.where(F.col(value).isNotNull()).withColumn("_slice", in_slice)
 
 
 def _slices(levels: DataFrame, by: Sequence[str], descending: bool) -> DataFrame:

@@ -21,10 +21,8 @@ from starloom.star import Star
 
 def bought_together(star: Star) -> DataFrame:
     """The article pairs that share at least two online orders, with their lift."""
-    lines = _online_order_lines(star)
-    all_orders = lines.select(F.count_distinct("group")).scalar()
-    lift = ratio("n_both", "n_a") * ratio(all_orders, "n_b")
-    return recurring_pairs(lines).select(
+    lift = ratio("n_both", "n_a") * ratio("n_groups", "n_b")
+    return recurring_pairs(_online_order_lines(star)).select(
         F.col("item_a").alias("article_a"),
         F.col("item_b").alias("article_b"),
         F.col("n_both").alias("orders_both"),
