@@ -10,47 +10,83 @@ from starloom.sources.tables import read_star, read_table
 
 
 def monthly_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each generation's monthly buyers who buy again in the next month."""
+    """The share of each generation's monthly buyers who buy again in the next month.
+
+    Any purchase makes a customer active in its month, whatever its price. The rate is null in the
+    last month of the data.
+    """
     return retention.monthly_retention(read_star(spark, data_dir))
 
 
 def first_purchase_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month's new customers keep buying in later months."""
+    """How each month's new customers keep buying in later months.
+
+    One row per cohort, month of first purchase and number of months since. A customer who pauses
+    counts again on returning, so the rate can rise.
+    """
     return retention.first_purchase_retention(read_star(spark, data_dir))
 
 
 def customer_lifecycle_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, retained, reactivated and lapsed customers by month and generation."""
+    """New, retained, reactivated and lapsed customers by month and generation.
+
+    The four flows explain why the number of active customers moved. A customer has lapsed in the
+    first month without a purchase, and is reactivated by buying after such a pause.
+    """
     return retention.lifecycle_flows(read_star(spark, data_dir))
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active customers and revenue of the trailing 30 days, by day and generation."""
+    """Active customers and revenue of the trailing 30 days, by day and generation.
+
+    The counts are exact and free of the jumps that calendar months cause. Days without sales get a
+    row too, as long as their window holds a sale.
+    """
     return retention.rolling_activity(read_star(spark, data_dir))
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days between a customer's shopping days, by generation."""
+    """The days between a customer's shopping days, by generation.
+
+    Several purchases on one day are one visit. The gaps of all customers are pooled, so frequent
+    shoppers weigh more. The figures tell how long to wait before sending a reminder.
+    """
     return retention.repurchase_intervals(read_star(spark, data_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer's recency, frequency and spend, each scored from 1 to 5."""
+    """Every buyer's recency, frequency and spend, each scored from 1 to 5.
+
+    Scores are fifths of all buyers, with 5 the best, for choosing whom a campaign addresses. Equal
+    values get equal scores. Recency counts back from the last day of the data.
+    """
     return value.rfm_scores(read_star(spark, data_dir))
 
 
 def basket_value_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Basket size and value by generation and channel."""
+    """Basket size and value by generation and channel.
+
+    The facts have no receipt number, so a basket is all that one customer bought on one day in one
+    channel. The median is exact and, unlike the mean, not moved by shared till accounts.
+    """
     return value.basket_value(read_star(spark, data_dir))
 
 
 def channel_mix_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store-only, online-only and two-channel customers by year and generation."""
+    """Store-only, online-only and two-channel customers by year and generation.
+
+    A customer is classed anew each year. Channels other than stores and the online shop are
+    ignored.
+    """
     return value.channel_mix(read_star(spark, data_dir))
 
 
 def revenue_by_membership_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue by the club status that customers had when they bought."""
+    """Monthly revenue by the club status that customers had when they bought.
+
+    The dimension knows only today's status, so the change log supplies the past. A change counts
+    from the following day; `has_record` is false for sales before a customer's first one.
+    """
     return membership.revenue_by_status_at_sale(
         read_table(spark, data_dir, RAW_TRANSACTIONS), read_table(spark, data_dir, CUSTOMER_UPDATES)
     )

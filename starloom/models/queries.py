@@ -19,19 +19,29 @@ FORECAST_START, FORECAST_END = date(2019, 1, 1), date(2019, 2, 28)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six taste segments, learned from the ranges that customers buy."""
+    """Six taste segments, learned from the ranges that customers buy.
+
+    The segments' numbers carry no meaning. A small `distance` marks a typical member.
+    """
     return taste.taste_segments(read_star(spark, data_dir))
 
 
 def age_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's age as predicted from their purchases, beside the reported one."""
+    """Each buyer's age as predicted from their purchases, beside the reported one.
+
+    No prediction has seen the customer's own age, so the two columns show the true error.
+    """
     return ages.predict_ages(read_star(spark, data_dir), read_table(spark, data_dir, RAW_CUSTOMERS))
 
 
 def repeat_purchase_prediction(
     spark: SparkSession, data_dir: str, as_of: date = HOLDOUT_START
 ) -> DataFrame:
-    """Each customer's chance of buying again within three months of `as_of`."""
+    """Each customer's chance of buying again within three months of `as_of`.
+
+    Campaigns can then be aimed at those who would not return by themselves. Only sales before
+    `as_of` inform the model; `bought_again` shows what happened.
+    """
     return repeat_purchase.predict_repeat_purchases(read_star(spark, data_dir), as_of)
 
 
@@ -48,10 +58,17 @@ def revenue_forecast(
     first_day: date = FORECAST_START,
     last_day: date = FORECAST_END,
 ) -> DataFrame:
-    """Daily revenue per channel, forecast from its weekly and seasonal pattern."""
+    """Daily revenue per channel, forecast from its weekly and seasonal pattern.
+
+    Only sales before `first_day` inform the forecast; `actual_revenue` shows what happened.
+    """
     return demand.forecast_revenue(read_star(spark, data_dir), first_day, last_day)
 
 
 def price_sensitivity_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price elasticity of each product group."""
+    """The price elasticity of each product group.
+
+    At -2, an article sells 2% more units in a month in which it is 1% cheaper. The elasticity is
+    null for a group whose prices never moved. Refunds and free items are ignored.
+    """
     return demand.price_elasticity(read_star(spark, data_dir))

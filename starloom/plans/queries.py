@@ -57,7 +57,10 @@ def star_load_sampled(
     fraction: float = SAMPLE_FRACTION,
     seed: int = SAMPLE_SEED,
 ) -> DataFrame:
-    """Run the standard sampled load and return the published facts with their dimensions."""
+    """Run the standard sampled load and return the published facts with their dimensions.
+
+    The three exports are found in `data_dir` by the keywords in their names.
+    """
     warehouse = output_warehouse(spark, output)
     load_folder(warehouse, data_dir, year, fraction, seed)
     return flat_sales(warehouse.star()).select(
@@ -74,7 +77,10 @@ def star_load_sampled(
 def star_reload_year(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = LOAD_YEAR
 ) -> DataFrame:
-    """Reload a whole year into a copy of the stored star and total the published facts by date."""
+    """Reload a whole year into a copy of the stored star and total the published facts by date.
+
+    If the audit refuses the load, that is logged and the totals are those of the stored star.
+    """
     warehouse = working_copy(spark, read_star(spark, data_dir), output)
     try:
         load(warehouse, Extract.from_tables(spark, data_dir).narrowed(year))
@@ -86,7 +92,10 @@ def star_reload_year(
 def star_load_all_or_nothing(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = 2020
 ) -> DataFrame:
-    """Attempt a load on a copy of the stored star; count rows before, staged and published."""
+    """Attempt a load on a copy of the stored star; count rows before, staged and published.
+
+    One row per table. It shows that a refused load leaves no trace, in the dimensions either.
+    """
     warehouse = working_copy(spark, read_star(spark, data_dir), output)
     before = warehouse.star()
     try:
@@ -178,7 +187,11 @@ def analysis_report_export(
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the dashboard's daily summary table and return it as read back."""
+    """Rebuild the dashboard's daily summary table and return it as read back.
+
+    One row per day, cohort, channel and tone, any of which may be unknown, so sales and revenue add
+    up to those of the fact table.
+    """
     return exports.refresh_dashboard(read_star(spark, data_dir), output_store(spark, output))
 
 

@@ -9,57 +9,99 @@ from starloom.sources.tables import read_star
 
 
 def top_attributes_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The garment attributes that drive revenue and volume in each generation and channel."""
+    """The garment attributes that drive revenue and volume in each generation and channel.
+
+    Each of the catalogue's five text columns is ranked on its own. A label is listed if it is among
+    the first three by revenue or by number of sales.
+    """
     return attributes.top_attributes(read_star(spark, data_dir))
 
 
 def seasonal_revenue_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each generation's spending on each product group depends on the season."""
+    """How strongly each generation's spending on each product group depends on the season.
+
+    The index is a season's revenue per calendar day over that of all seasons, so seasons of unequal
+    length compare fairly. 1 is an ordinary season.
+    """
     return attributes.seasonal_index(read_star(spark, data_dir))
 
 
 def calendar_growth_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-over-month and year-over-year growth of each product type."""
+    """Month-over-month and year-over-year growth of each product type.
+
+    Every type gets every month of the data, with zero revenue where nothing sold, so a comparison
+    never skips a gap. Growth from zero is null.
+    """
     return attributes.calendar_growth(read_star(spark, data_dir))
 
 
 def cohort_tone_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The colour tones that each generation favours or avoids."""
+    """The colour tones that each generation favours or avoids.
+
+    `lift` is a tone's share of the cohort's sales over its share of everyone's. Above 1, the cohort
+    favours it.
+    """
     return attributes.tone_affinity(read_star(spark, data_dir))
 
 
 def catalog_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drill-down of revenue through range, product group and product type."""
+    """A drill-down of revenue through range, product group and product type.
+
+    `depth` runs from 0 for the grand total to 3 for a type, and tells a subtotal from a missing
+    label.
+    """
     return attributes.revenue_rollup(read_star(spark, data_dir))
 
 
 def top_articles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten best-selling articles per channel, with their previous rank."""
+    """Each month's ten best-selling articles per channel, with their previous rank.
+
+    Ranks go by revenue and ties all stay. `prev_rank` is the article's rank in the calendar month
+    before, however low, and null if it did not sell then.
+    """
     return rankings.monthly_best_sellers(read_star(spark, data_dir))
 
 
 def article_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue in classes A, B and C by cumulative revenue share."""
+    """The catalogue in classes A, B and C by cumulative revenue share.
+
+    From the top down, class A brings the first 80% of revenue and B the next 15%. The rest is C, as
+    are articles that earned nothing.
+    """
     return rankings.abc_classes(read_star(spark, data_dir))
 
 
 def articles_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of articles that online customers order together, with their lift."""
+    """The pairs of articles that online customers order together, with their lift.
+
+    An order is what one customer bought online on one day. A pair needs two common orders. `lift`
+    says how many times more often it occurs than chance would have it.
+    """
     return baskets.bought_together(read_star(spark, data_dir))
 
 
 def article_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outfit families: articles that chains of strong co-purchase connect."""
+    """Outfit families: articles that chains of strong co-purchase connect.
+
+    One row per article that was ordered online. An article without a strong link is a family of
+    one.
+    """
     return baskets.outfit_families(read_star(spark, data_dir))
 
 
 def frequent_type_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of product types that are often bought together."""
+    """The combinations of product types that are often bought together.
+
+    A set of any size is listed if at least 0.5% of all baskets hold it, in any channel.
+    """
     return baskets.frequent_type_sets(read_star(spark, data_dir))
 
 
 def unify_colour_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article's base colour family and shade, read from its free-text colour name."""
+    """Every article's base colour family and shade, read from its free-text colour name.
+
+    `match` tells whether the deciding word was spelt right, was corrected, or was not found.
+    """
     return colours.colour_families(read_star(spark, data_dir).articles)
 
 

@@ -22,14 +22,22 @@ from starloom.sources.tables import read_star, read_table
 
 
 def post_load_validation(spark: SparkSession, data_dir: str, year: int = LOAD_YEAR) -> DataFrame:
-    """The audit that gates a load, applied to the stored star and the raw lines of `year`."""
+    """The audit that gates a load, applied to the stored star and the raw lines of `year`.
+
+    One row. Its `status` is 'failed' if a fact has no article, else 'warning' if the star has fewer
+    facts than the year has lines, else 'ok'.
+    """
     star = read_star(spark, data_dir)
     lines = read_table(spark, data_dir, RAW_TRANSACTIONS).where(in_year("t_dat", year))
     return audit.audit(lines, star.facts, star.articles)
 
 
 def reconcile_counts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines against stored facts, date by date."""
+    """Raw lines against stored facts, date by date.
+
+    A comparison of totals lets earlier loads hide a loss; this one does not. `status` is
+    'not_loaded', 'no_source', 'short' or 'ok'.
+    """
     lines = read_table(spark, data_dir, RAW_TRANSACTIONS)
     return audit.reconcile_by_date(lines, read_table(spark, data_dir, FACT_SALES))
 
@@ -37,18 +45,28 @@ def reconcile_counts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_transactions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write loadable and rejected lines apart, and count them by day and outcome."""
+    """Write loadable and rejected lines apart, and count them by day and outcome.
+
+    Each line gets the first reason that speaks against it, so the counts add up to the raw table.
+    Lines are checked against the fresh exports, not against the star.
+    """
     extract, store = Extract.from_tables(spark, data_dir), output_store(spark, output)
     return quarantine.outcomes_by_date(quarantine.quarantine(extract, store))
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and dangling values of the fact table's four foreign keys."""
+    """Null and dangling values of the fact table's four foreign keys.
+
+    One row per key. As in a database, a null does not break a foreign key.
+    """
     return constraints.foreign_keys(read_star(spark, data_dir))
 
 
 def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated values in the star's keys and in the natural keys of the fresh exports."""
+    """Repeated values in the star's keys and in the natural keys of the fresh exports.
+
+    Nulls are ignored. Article ids are compared with their zeros restored, as a load would see them.
+    """
     checked = (*STAR_TABLES, RAW_CUSTOMERS, RAW_ARTICLES)
     tables = {table: read_table(spark, data_dir, table) for table in checked}
     tables[RAW_ARTICLES] = tables[RAW_ARTICLES].withColumn("article_id", padded_article_id())
@@ -56,7 +74,10 @@ def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values in the star's mandatory columns and in the raw columns that feed them."""
+    """Missing values in the star's mandatory columns and in the raw columns that feed them.
+
+    NaN counts as missing; empty text does not.
+    """
     return union_all(
         constraints.missing_values(read_table(spark, data_dir, table), table)
         for table in (*RAW_TABLES, *STAR_TABLES)
@@ -64,14 +85,22 @@ def not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw texts and prices that exceed the star's declared lengths and range."""
+    """Raw texts and prices that exceed the star's declared lengths and range.
+
+    Lengths are in code points, spaces included. A price must be finite and, once rounded to six
+    decimals, below 10000 in magnitude.
+    """
     return union_all(
         constraints.out_of_domain(read_table(spark, data_dir, table), table) for table in RAW_TABLES
     )
 
 
 def dimension_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored customer and article texts that the fresh exports would overwrite."""
+    """The stored customer and article texts that the fresh exports would overwrite.
+
+    One row per member and changed attribute, with the old and the new value. Dimensions keep no
+    history, so run it before the load. New and rejected ids are not listed.
+    """
     return changes.overwritten_texts(
         read_star(spark, data_dir),
         read_table(spark, data_dir, RAW_CUSTOMERS),
@@ -80,18 +109,29 @@ def dimension_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The past revenue that changes generation once the reported ages replace the stored ones."""
+    """The past revenue that changes generation once the reported ages replace the stored ones.
+
+    One row per old and new cohort. It explains why past reports move after a load. A customer whose
+    export gives no single age stays where they are.
+    """
     customers = read_table(spark, data_dir, RAW_CUSTOMERS)
     return changes.cohort_restatement(read_star(spark, data_dir), customers)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late lines of each day's delivery and the number of dates that they reopen."""
+    """The late lines of each day's delivery and the number of dates that they reopen.
+
+    A line is late if it lands more than one day after its sale.
+    """
     return deliveries.late_arrivals(read_table(spark, data_dir, RAW_TRANSACTIONS))
 
 
 def incomplete_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days whose raw lines are far fewer than usual, which a load should not replace."""
+    """The days whose raw lines are far fewer than usual, which a load should not replace.
+
+    One row per day. It is `incomplete` with under half the median lines of its weekday in the four
+    weeks on either side, which also marks days on which the shops were closed.
+    """
     return deliveries.incomplete_days(read_table(spark, data_dir, RAW_TRANSACTIONS))
 
 
@@ -102,6 +142,10 @@ def sample_bias_report(
     fraction: float = SAMPLE_FRACTION,
     seed: int = SAMPLE_SEED,
 ) -> DataFrame:
-    """How far the monthly figures of a sampled load of `year` lie from the true ones."""
+    """How far the monthly figures of a sampled load of `year` lie from the true ones.
+
+    A few accounts bring much of the revenue, so a sample can be far off. `revenue_ratio` is 1 where
+    the scaled-up sample is right. Prices that the star cannot hold add nothing.
+    """
     lines = read_table(spark, data_dir, RAW_TRANSACTIONS).where(in_year("t_dat", year))
     return deliveries.sample_bias(lines, fraction, seed)

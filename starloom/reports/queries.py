@@ -16,42 +16,72 @@ OPENING_COHORTS = ("Gen Z", "Millennial")
 
 
 def monthly_growth_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly active customers, revenue and month-over-month growth of each generation."""
+    """Monthly active customers, revenue and month-over-month growth of each generation.
+
+    One row per month and cohort with sales, by cohort and newest month first. Facts without a known
+    date or cohort are left out. `growth_pct` is null in a cohort's first month and after a month
+    that sums to zero.
+    """
     return standard.monthly_growth(read_star(spark, data_dir))
 
 
 def attribute_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product groups and types that bring the most value."""
+    """The product groups and types that bring the most value.
+
+    Labels are tidied first, so that spellings of one type count together. Only combinations with
+    more than 50 sales are listed. `avg_ticket` is the mean price of a line, not of a basket.
+    """
     return standard.attribute_value(read_star(spark, data_dir))
 
 
 def catalog_cleanup(spark: SparkSession, data_dir: str, preview: bool = False) -> DataFrame:
-    """The catalogue with main tones and plain department names."""
+    """The catalogue with main tones and plain department names.
+
+    One row per article that has a colour. The main tone is the colour's first word, so 'Light Sand'
+    gives LIGHT; it is null if the name does not start with a plain letter.
+    """
     return standard.clean_catalog(read_star(spark, data_dir), preview)
 
 
 def top_product_types_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best-selling product types of each generation."""
+    """The three best-selling product types of each generation.
+
+    Types are ranked by revenue over all dates. Equal revenues share a rank, so a cohort can have
+    more than three rows. Articles without a type compete as a type of their own.
+    """
     return standard.top_product_types(read_star(spark, data_dir))
 
 
 def ytd_revenue_by_cohort_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-to-date revenue of each generation in each channel."""
+    """Year-to-date revenue of each generation in each channel.
+
+    One row per month with sales, newest first. The running total starts anew each January.
+    """
     return standard.ytd_revenue(read_star(spark, data_dir))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total revenue, active customers and average ticket."""
+    """Total revenue, active customers and average ticket.
+
+    Every fact counts, even if its keys match no dimension, so the other reports can add up to less.
+    """
     return dashboard.headline_kpis(read_star(spark, data_dir))
 
 
 def revenue_by_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and volume of each main colour tone."""
+    """Revenue and volume of each main colour tone.
+
+    This is the dashboard's treemap. Colours that yield no tone share one row with a null tone;
+    articles without a colour are left out, also from the shares.
+    """
     return dashboard.revenue_by_tone(read_star(spark, data_dir))
 
 
 def ytd_revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-to-date revenue of the stores against the online shop."""
+    """Year-to-date revenue of the stores against the online shop.
+
+    This is the dashboard's area chart. Sales to unknown customers count too.
+    """
     return dashboard.ytd_revenue_by_channel(read_star(spark, data_dir))
 
 
@@ -62,7 +92,11 @@ def sliced_dashboard(
     date_to: date | None = OPENING_TO,
     cohorts: Sequence[str] | None = OPENING_COHORTS,
 ) -> DataFrame:
-    """All panels of the dashboard under one selection of dates and cohorts."""
+    """All panels of the dashboard under one selection of dates and cohorts.
+
+    The panels 'total', 'month', 'channel' and 'tone' divide the same facts, so each adds up to the
+    same revenue. Pass `None` to switch a slicer off.
+    """
     return dashboard.panels(read_star(spark, data_dir).sliced(date_from, date_to, cohorts))
 
 
@@ -79,11 +113,18 @@ def sliced_monthly_growth(
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures for every combination of the month, cohort and channel slicers."""
+    """The headline figures for every combination of the month, cohort and channel slicers.
+
+    Customer counts cannot be added up across months or channels, so a dashboard looks them up here.
+    The `by_` flags tell a slicer that is off from one whose value is unknown; both show as null.
+    """
     return dashboard.kpi_cube(read_star(spark, data_dir))
 
 
 def sales_semantic_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the star's tables and its flat view for SQL, and return the view."""
+    """Register the star's tables and its flat view for SQL, and return the view.
+
+    The view `sales` keeps every fact, with nulls where a key matches no dimension row.
+    """
     views.register_views(read_star(spark, data_dir))
     return spark.table(views.SALES_VIEW)

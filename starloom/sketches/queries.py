@@ -12,25 +12,39 @@ from starloom.sources.tables import read_star, read_table
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated monthly active customers by generation and channel."""
+    """Estimated monthly active customers by generation and channel.
+
+    Sales and revenue are exact. The customer estimate has a standard error of 0.8%.
+    """
     return customers.monthly_estimates(read_star(spark, data_dir))
 
 
 def mergeable_customer_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store daily customer sketches and merge them into months, quarters and years."""
+    """Store daily customer sketches and merge them into months, quarters and years.
+
+    Unlike counts, sketches can be merged without counting a customer twice, so any selection of
+    days is answered without reading facts. A null cohort stands for all cohorts.
+    """
     sketches = customers.refresh_sketches(read_star(spark, data_dir), output_store(spark, output))
     return customers.estimates_by_period(sketches)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price bands paid for each product group in each channel."""
+    """The price bands paid for each product group in each channel.
+
+    Each quantile is a price that was really paid, with a rank that is off by at most 0.1%.
+    """
     return distributions.price_quantiles(read_star(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer accounts and articles that dominate the raw transactions."""
+    """The customer accounts and articles that dominate the raw transactions.
+
+    Every id on at least 0.5% of the lines is listed. Such ids, like shared till accounts, distort
+    figures per customer.
+    """
     lines = read_table(spark, data_dir, RAW_TRANSACTIONS)
     keys = lines.select("customer_id", padded_article_id().alias("article_id"))
     return distributions.heavy_keys(keys)

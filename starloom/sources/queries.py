@@ -11,11 +11,19 @@ from starloom.sources.tables import read_table
 
 
 def discover_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's file for each keyword, null where one is missing."""
+    """Each delivery's file for each keyword, null where one is missing.
+
+    A file matches if its name holds the keyword in any case, ends in '.csv' or '.parquet' and is no
+    sample submission. Of several matches, the first by name is given.
+    """
     return discover(read_table(spark, data_dir, LANDING_LINES))
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing and unexpected columns of every delivered CSV file."""
+    """The missing and unexpected columns of every delivered CSV file.
+
+    It shows a changed export before a load skips it. Names must match exactly, in any order, and a
+    file is `usable` as long as none is missing.
+    """
     lines = read_table(spark, data_dir, LANDING_LINES)
     return check_headers(CsvFiles.in_line_table(lines, *EXPORTS))

@@ -26,7 +26,10 @@ from starloom.warehouse.storage import working_copy
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the raw lines into an empty fact table and total it by date and channel."""
+    """Stream the raw lines into an empty fact table and total it by date and channel.
+
+    Each line is appended exactly once, however late. Lines that do not resolve are quarantined.
+    """
     dimensions = (DIM_CUSTOMER, DIM_ARTICLE, DIM_CHANNEL)
     warehouse = working_copy(spark, read_star(spark, data_dir), output, dimensions)
     loads.start_fact_load(_stream(spark, data_dir, RAW_TRANSACTIONS), warehouse).awaitTermination()
@@ -36,7 +39,10 @@ def stream_fact_load(spark: SparkSession, data_dir: str, output: str | None = No
 def stream_customer_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the change log into a copy of the customer dimension and return the dimension."""
+    """Stream the change log into a copy of the customer dimension and return the dimension.
+
+    A customer's record with the greatest `update_id` wins, in whatever order records arrive.
+    """
     stored = read_star(spark, data_dir)
     warehouse = working_copy(spark, stored, output, [DIM_CUSTOMER])
     updates = _stream(spark, data_dir, CUSTOMER_UPDATES)
@@ -60,7 +66,10 @@ def stream_customer_upsert(
 
 
 def stream_ytd_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Daily and year-to-date revenue per channel, kept current from the raw lines."""
+    """Daily and year-to-date revenue per channel, kept current from the raw lines.
+
+    A late line corrects its own day and the running total of all later days of its year.
+    """
     store = output_store(spark, output)
     live.start_ytd_revenue(_stream(spark, data_dir, RAW_TRANSACTIONS), store).awaitTermination()
     return store.read(live.YTD_REVENUE)
@@ -69,7 +78,7 @@ def stream_ytd_revenue(spark: SparkSession, data_dir: str, output: str | None =
 def stream_monthly_cohort_activity(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Exact monthly active customers and revenue per generation, kept current likewise."""
+    """Exact monthly active customers and revenue per generation, kept current as lines arrive."""
     store, lines = output_store(spark, output), _stream(spark, data_dir, RAW_TRANSACTIONS)
     customers = read_table(spark, data_dir, DIM_CUSTOMER)
     live.start_cohort_activity(lines, customers, store).awaitTermination()
@@ -79,7 +88,10 @@ def stream_monthly_cohort_activity(
 def stream_top_product_types(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Each week's three best-selling product types, kept current likewise."""
+    """Each week's three best-selling product types, kept current as lines arrive.
+
+    Weeks start on Monday. Ranks go by revenue and ties all stay.
+    """
     store, lines = output_store(spark, output), _stream(spark, data_dir, RAW_TRANSACTIONS)
     articles = read_table(spark, data_dir, DIM_ARTICLE)
     live.start_weekly_type_revenue(lines, articles, store).awaitTermination()

@@ -48,7 +48,11 @@ def sample_customers(
     fraction: float = SAMPLE_FRACTION,
     seed: int = SAMPLE_SEED,
 ) -> DataFrame:
-    """The customers that a sampled load of `year` draws, with the extent of their lines."""
+    """The customers that a sampled load of `year` draws, with the extent of their lines.
+
+    The draw depends only on the ids and the seed, so it is the same on any cluster and heavy buyers
+    are no likelier than others.
+    """
     lines = read_table(spark, data_dir, RAW_TRANSACTIONS).where(in_year("t_dat", year))
     return (
         sample_entities(lines, "customer_id", fraction, seed)
@@ -72,21 +76,31 @@ def build_channel_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_customer_dim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The customers who bought, with filled ages and generations. Rejected ids are written."""
+    """The customers who bought, with filled ages and generations. Rejected ids are written.
+
+    A missing age takes the median of these customers. An id with differing records is rejected.
+    """
     batch = _customer_batch(spark, data_dir)
     _report_rejected(spark, batch, DIM_CUSTOMER, output)
     return batch.members
 
 
 def build_article_dim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The articles that were sold, under ten-digit ids. Rejected ids are written."""
+    """The articles that were sold, under ten-digit ids. Rejected ids are written.
+
+    Labels stay as delivered. An id with differing records is rejected.
+    """
     batch = _article_batch(spark, data_dir)
     _report_rejected(spark, batch, DIM_ARTICLE, output)
     return batch.members
 
 
 def build_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines that match the stored dimensions, as facts with new ids."""
+    """The raw lines that match the stored dimensions, as facts with new ids.
+
+    Repeated lines are separate sales. Lines without a date, a known customer, article or channel,
+    or a price that fits are dropped, and their numbers are logged.
+    """
     star = read_star(spark, data_dir)
     batch, last_id = run_together(
         spark,
@@ -99,12 +113,19 @@ def build_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_customer_dim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored customers after merging the fresh export, with what happened to each."""
+    """The stored customers after merging the fresh export, with what happened to each.
+
+    `action` is 'updated', 'inserted' or 'kept'. An update overwrites every attribute, even with
+    null, but never the surrogate key; `stored_sk` shows the key from before.
+    """
     return _upsert(spark, data_dir, DIM_CUSTOMER, _customer_batch(spark, data_dir), output)
 
 
 def upsert_article_dim(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored articles after merging the fresh export, with what happened to each."""
+    """The stored articles after merging the fresh export, with what happened to each.
+
+    Only articles that were sold are merged. The rules are those of `upsert_customer_dim`.
+    """
     return _upsert(spark, data_dir, DIM_ARTICLE, _article_batch(spark, data_dir), output)
 
 
@@ -134,7 +155,10 @@ def insert_new_channels(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def replace_fact_dates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Reload the raw lines into a copy of the fact table and show what became of each date."""
+    """Reload the raw lines into a copy of the fact table and show what became of each date.
+
+    A date is 'replaced', 'added' or 'kept'. One whose raw lines were all dropped keeps its facts.
+    """
     star = read_star(spark, data_dir)
     lines = read_table(spark, data_dir, RAW_TRANSACTIONS)
     batch, warehouse = run_together(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
 from starloom.catalog import QUERIES, REPORTS
 from starloom.cli import main
 from starloom.schema import ARTICLES, CUSTOMERS, TRANSACTIONS
+from starloom.sources.database import embedded_database
 from starloom.sources.store import TableStore
 from tests import builders
 from tests.builders import line, rows_of, write_parquet
@@ -23,14 +25,18 @@ def run(spark, capsys):
     return output_of
 
 
-def test_a_day_in_the_life_of_a_warehouse(spark, run, tmp_path):
-    exports, inbox, star, reports, saved = (
-        tmp_path / name for name in ("exports", "inbox", "star", "reports", "saved")
-    )
+@pytest.fixture
+def exports(tmp_path) -> Path:
+    folder = tmp_path / "exports"
     lines = [line("2018-01-01"), line("2019-01-01", price=2.0), line("2019-01-02", "bo")]
-    write_parquet(exports / "transactions.parquet", TRANSACTIONS, lines)
-    write_parquet(exports / "customers.parquet", CUSTOMERS, builders.CUSTOMERS)
-    write_parquet(exports / "articles.parquet", ARTICLES, builders.ARTICLES)
+    write_parquet(folder / "transactions.parquet", TRANSACTIONS, lines)
+    write_parquet(folder / "customers.parquet", CUSTOMERS, builders.CUSTOMERS)
+    write_parquet(folder / "articles.parquet", ARTICLES, builders.ARTICLES)
+    return folder
+
+
+def test_a_day_in_the_life_of_a_warehouse(spark, run, exports, tmp_path):
+    inbox, star, reports, saved = (tmp_path / name for name in ("in", "star", "reports", "saved"))
     write_parquet(inbox / "late.parquet", TRANSACTIONS, [line("2019-01-01", price=4.0)])
 
     assert json.loads(run("load", exports, star, "--fraction", 1))["loaded_facts"] == 2
@@ -44,8 +50,21 @@ def test_a_day_in_the_life_of_a_warehouse(spark, run, tmp_path):
     assert TableStore(spark, str(reports)).read("monthly_growth_by_cohort").count() == 2
 
 
-def test_a_refused_job_exits_with_an_error(run, tmp_path, caplog):
-    run("load", tmp_path, tmp_path / "star", status=1)
+def test_an_adopted_star_catches_up_once(run, exports, empty_dir, tmp_path):
+    run("create", tmp_path / "star", "--adopt", empty_dir)
+    assert json.loads(run("catch-up", exports, tmp_path / "star"))["loaded_facts"] == 3
+    assert run("catch-up", exports, tmp_path / "star") == ""
+
+
+def test_a_database_is_loaded_through_its_url(spark, run, exports):
+    with embedded_database(spark) as database:
+        report = run("load-database", exports, database.url, "--year", "all", "--fraction", 1)
+    assert json.loads(report)["audit"]["fact_rows"] == 3
+
+
+@pytest.mark.parametrize("command", [["load"], ["load-landing"], ["backfill", 2019]], ids=str)
+def test_a_refused_job_exits_with_an_error(run, tmp_path, caplog, command):
+    run(command[0], tmp_path, tmp_path / "star", *command[1:], status=1)
     assert "No input file for 'transactions'" in caplog.text
 
 
@@ -56,3 +75,8 @@ def test_named_queries_are_listed_and_run(run, sample_dir):
 
 def test_reports_go_by_the_names_of_their_queries():
     assert REPORTS.keys() <= QUERIES.keys()
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []

@@ -12,10 +12,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.models import ages, demand, queries, recommendations, repeat_purchase
+from starloom.models import ages, demand, queries, recommendations, repeat_purchase, taste
 from starloom.schema import RAW_CUSTOMERS
 from starloom.sources.tables import read_star, read_table
-from tests.builders import rows_of, star_of
+from tests.builders import frame, rows_of, star_of
 from tests.comparison import assert_matches_sql, run_sql
 
 DATED_SALES = "fact_sales JOIN dim_date USING (date_sk) JOIN dim_customer USING (customer_sk)"
@@ -36,6 +36,26 @@ def before(star, day: date):
     return star.sliced(date_to=day - timedelta(days=1))
 
 
+@pytest.mark.parametrize("range_name", ["Ladies", None])
+def test_models_cope_with_customers_who_are_all_alike(spark, range_name):
+    customers = [(key, str(key)) for key in range(12)]
+    star = star_of(
+        spark,
+        [("2018-01-01", key, 1, 1) for key, _ in customers] + [("2018-10-01", 0, 1, 1)],
+        customers,
+        articles=[(1, "1", None, None, None, None, range_name)],
+    )
+    export = frame(spark, RAW_CUSTOMERS, [(name, 30.0 + key % 2) for key, name in customers])
+
+    predicted = rows_of(ages.predict_ages(star, export), "predicted_age")
+    assert len(predicted) == 12 and all(30 <= age <= 31 for (age,) in predicted)
+    segments = rows_of(taste.taste_segments(star), "segment", "distance")
+    assert segments == ([(0, 0.0)] * 12 if range_name else [])
+    chances = repeat_purchase.predict_repeat_purchases(star, queries.HOLDOUT_START)
+    assert all(0 < chance < 1 for (chance,) in rows_of(chances, "probability"))
+    assert recommendations.recommend(star, queries.HOLDOUT_START).isEmpty()
+
+
 class TestSegments:
     def segmented(self, spark, data_dir):
         """Each customer's profile and segment, after checking the counts and distances."""

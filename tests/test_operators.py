@@ -183,7 +183,9 @@ def test_recurring_pairs_are_exact_for_small_and_huge_groups(shuffling_spark, bl
 
     rows = literal_frame(shuffling_spark, members, "group bigint, item bigint")
     assert rows_of(recurring_pairs(rows, block_size)) == sorted(
-        (a, b, both, singles[a], singles[b]) for (a, b), both in pairs.items() if both >= 2
+        (a, b, both, singles[a], singles[b], len(groups))
+        for (a, b), both in pairs.items()
+        if both >= 2
     )
 
 
