@@ -22,6 +22,11 @@ def date_key(day: str | Column) -> Column:
     return F.year(day).cast("bigint") * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_of_key(key: int) -> Column:
+    """The number yyyyMMdd as a date literal, by which a scan can skip files."""
+    return F.expr(f"make_date({key // 10000}, {key // 100 % 100}, {key % 100})")
+
+
 def month_start(day: str | Column) -> Column:
     return F.trunc(day, "month")
 

@@ -56,8 +56,9 @@ def taste_segments(star: Star, n_segments: int = 6, seed: int = 0) -> DataFrame:
     if profiles.isEmpty():
         segmented = profiles.withColumns({"segment": F.lit(0), "centre": F.col("shares")})
     else:
-        k_means = KMeans(k=n_segments, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment")
-        model = k_means.fit(profiles)
+        # The other solver fails if there are fewer distinct profiles than segments.
+        k_means = KMeans(k=n_segments, seed=seed, maxIter=_MAX_ITERATIONS, solver="row")
+        model = k_means.setPredictionCol("segment").fit(profiles)
         centres = F.array(*(F.lit(centre) for centre in model.clusterCenters()))
         segmented = model.transform(profiles).withColumn("centre", centres[F.col("segment")])
     distance = _euclidean("shares", "centre").alias("distance")

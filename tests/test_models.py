@@ -80,6 +80,13 @@ class TestSegments:
     def test_awkward_customers_lie_nearest_to_their_own_segment(self, spark, awkward_dir):
         self.segmented(spark, awkward_dir)
 
+    def test_fewer_profiles_than_segments_get_one_each(self, spark):
+        customers = [(key, str(key)) for key in range(3)]
+        articles = [(key, name, None, None, None, None, name) for key, name in enumerate("ab")]
+        sales = [("2019-01-01", *keys, 1) for keys in [(0, 0), (1, 1), (2, 0), (2, 1)]]
+        segments = taste.taste_segments(star_of(spark, sales, customers, articles))
+        assert rows_of(segments, "segment", "distance") == [(0, 0), (1, 0), (2, 0)]
+
 
 class TestAges:
     def test_predictions_beat_the_median(self, spark, sample_dir):
