@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from starloom.functions.money import ratio
 from starloom.functions.text import tidy_label
 from starloom.operators.frames import spread
-from starloom.operators.joins import lookup
+from starloom.operators.joins import fits_broadcast, lookup
 from starloom.operators.ranking import with_places
 from starloom.scratch import materialize
 from starloom.session import run_together
 from starloom.star import Star
 
+PLACES_PER_PAGE = 1024
+
 # Range names are in upper case, so these two cannot collide with one.
 _ALL_ARTICLES, _NO_RANGE = "all articles", "no range"
-_PLACES_PER_ROW = 1024
 _FULL_WEIGHT = 1_000_000
 
 
@@ -41,11 +42,13 @@ def recommend(star: Star, as_of: date, count: int = 10, half_life_days: float =
         lambda: materialize(_charts(owned, as_of, half_life_days), "charts"),
         lambda: materialize(_search_depths(owned, count), "depths"),
     )
-    # A chart's deepest place proves that `count` unowned articles score at least as high as it.
-    proven = F.max("score").over(Window.partitionBy("customer_sk"))
-    searches = _scored(depths, "depth", charts).withColumn("proven", F.coalesce(proven, F.lit(0)))
-    places = _places_within(searches.select(*depths.columns, "proven"))
-    offers = _scored(places, "place", charts).where(F.col("score") >= F.col("proven"))
+    if fits_broadcast(charts):
+        offers = _offers(depths, charts)
+    else:
+        # Nearly all searches stay within the charts' tops, which do not grow with the catalogue.
+        tops = materialize(charts.where(F.col("slot.place") <= PLACES_PER_PAGE), "tops")
+        is_deep = F.col("depth") > PLACES_PER_PAGE
+        offers = _offers(depths.where(~is_deep), tops).union(_offers(depths.where(is_deep), charts))
     position = F.row_number().over(
         Window.partitionBy("customer_sk").orderBy(F.desc("score"), "article_sk")
     )
@@ -107,15 +110,24 @@ def _search_depths(owned: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _places_within(searches: DataFrame) -> DataFrame:
-    """Each `place` down to the depth. A till account's deep search is unrolled by many tasks."""
-    first_places = F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_ROW))
-    last_place = F.least(F.col("first") + _PLACES_PER_ROW - 1, "depth")
-    return (
-        searches.withColumn("first", F.explode(first_places))
+def _offers(depths: DataFrame, charts: DataFrame) -> DataFrame:
+    """The scored articles down to each search's depth, less those that cannot be suggested.
+
+    Enough unowned articles score at least as high as any search's deepest place, so nothing lower
+    is needed. A till account's deep search is unrolled page by page, by many tasks.
+    """
+    proven = F.max("score").over(Window.partitionBy("customer_sk"))
+    first_places = F.sequence(F.lit(1), "depth", F.lit(PLACES_PER_PAGE))
+    last_place = F.least(F.col("first") + PLACES_PER_PAGE - 1, "depth")
+    places = (
+        _scored(depths, "depth", charts)
+        .select(*depths.columns, F.coalesce(proven, F.lit(0)).alias("proven"))
+        .withColumn("first", F.explode(first_places))
         .transform(spread, "customer_sk", "first")
         .withColumn("place", F.explode(F.sequence("first", last_place)))
     )
+    offers = _scored(places, "place", charts).where(F.col("score") >= F.col("proven"))
+    return offers.select("customer_sk", "article_sk", "score")
 
 
 def _scored(searches: DataFrame, place: str, charts: DataFrame) -> DataFrame:

@@ -164,7 +164,10 @@ class TestRecommendations:
         (found,) = run_sql(hits, sample_dir, result=result)
         assert found["model"] > found["plain"]
 
-    def test_suggestions_equal_those_of_scoring_every_article(self, shuffling_spark, awkward_dir):
+    def test_suggestions_equal_those_of_scoring_every_article(
+        self, shuffling_spark, awkward_dir, monkeypatch
+    ):
+        monkeypatch.setattr(recommendations, "PLACES_PER_PAGE", 14)
         as_of = queries.HOLDOUT_START
         history = pd.DataFrame(run_sql(PURCHASES, awkward_dir)).query("is_history").fillna("?")
         half_lives = np.array([(as_of - day).days / 60 for day in history.last_day])

@@ -10,11 +10,14 @@ from datetime import date
 import pytest
 
 from starloom.catalog import REPORTS
+from starloom.operators.joins import relevant_part
 from starloom.reports import dashboard, standard, views
+from starloom.schema import DIM_CUSTOMER
 from starloom.sources.extract import Extract
 from starloom.sources.tables import read_star
+from starloom.warehouse.facts import key_map
 from starloom.warehouse.storage import Warehouse
-from tests.builders import star_of
+from tests.builders import frame, star_of
 
 # These write intermediate tables, so their final plans show little.
 MINED_REPORTS = {"articles_bought_together", "article_families", "frequent_type_sets"}
@@ -26,6 +29,10 @@ def plan_of(rows) -> str:
     return text.getvalue()
 
 
+def tree_of(rows) -> str:
+    return plan_of(rows).partition("\n\n")[0]
+
+
 def scans_of(rows, table: str) -> list[str]:
     return [step for step in plan_of(rows).split("\n\n") if re.search(f"Location: .*{table}", step)]
 
@@ -38,7 +45,7 @@ def star(shuffling_spark, sample_dir):
 @pytest.mark.parametrize("name", sorted(REPORTS.keys() - MINED_REPORTS))
 def test_reports_stay_in_the_jvm_and_never_pair_all_rows(star, name):
     slow_steps = "Python|Pandas|CartesianProduct|NestedLoop"
-    assert not re.search(slow_steps, plan_of(REPORTS[name](star)).partition("\n\n")[0])
+    assert not re.search(slow_steps, tree_of(REPORTS[name](star)))
 
 
 @pytest.mark.parametrize("report", [standard.ytd_revenue, dashboard.kpi_cube, dashboard.panels])
@@ -70,3 +77,13 @@ def test_the_date_slicer_skips_the_folders_of_other_days(spark, tmp_path):
     warehouse.adopt(star_of(spark, [("2019-01-01", 1, 1, 1), ("2019-01-02", 1, 1, 1)]))
     (scan,) = scans_of(warehouse.star().sliced(date(2019, 1, 2)).facts, "fact_sales")
     assert re.search(r"PartitionFilters: .*>= 20190102", scan)
+
+
+def test_a_small_batch_thins_a_large_dimension_before_it_is_shuffled(spark, large_sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    star = read_star(session, large_sample_dir)
+    batch = frame(session, DIM_CUSTOMER, star.customers.take(3))
+    keys = relevant_part(key_map(star, DIM_CUSTOMER), batch, "customer_id_nk")
+    assert re.search(r"(?s)Exchange.*BroadcastHashJoin LeftSemi", tree_of(keys))
+    assert keys.count() == 3
