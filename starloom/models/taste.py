@@ -7,11 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import StarloomError
 from starloom.functions.text import tidy_label
 from starloom.operators.joins import lookup
 from starloom.scratch import materialize
 from starloom.star import Star
 
+MAX_RANGES = 10_000
 _MAX_ITERATIONS = 100
 
 
@@ -21,9 +23,9 @@ def range_counts(star: Star) -> DataFrame:
     `n_sales` is the sum of the array. Articles without a range are not counted.
     """
     ranges = star.articles.select("article_sk", tidy_label("index_name").alias("range"))
-    # The ranges are the coordinates of the models, which hold a weight for each of them anyway.
-    vocabulary = sorted(name for (name,) in ranges.select("range").dropna().distinct().collect())
+    vocabulary = _range_names(ranges)
     position = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col("range"))
+    # Coordinate 0 keeps the customers who bought only articles without a range.
     coordinates = ranges.select("article_sk", F.coalesce(position, F.lit(0)).alias("coordinate"))
     numbers = range(1, len(vocabulary) + 1)
     counts = F.array(*map(str, numbers)).cast("array<bigint>")
@@ -65,6 +67,14 @@ def taste_segments(star: Star, n_segments: int = 6, seed: int = 0) -> DataFrame:
     return segmented.select("customer_sk", "cohort", "n_sales", "segment", distance)
 
 
+def _range_names(ranges: DataFrame) -> list[str]:
+    """The coordinates of the profiles. A model holds a weight for each, so they must be few."""
+    found = ranges.select("range").dropna().distinct().orderBy("range").take(MAX_RANGES + 1)
+    if len(found) > MAX_RANGES:
+        raise StarloomError(f"index_name has over {MAX_RANGES} values, too many to be ranges.")
+    return [name for (name,) in found]
+
+
 def _euclidean(point: str, other: str) -> Column:
     squares = F.zip_with(point, other, lambda a, b: (a - b) * (a - b))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))

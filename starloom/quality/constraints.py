@@ -69,6 +69,7 @@ def foreign_key(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
 def unique_keys(rows: DataFrame, table: Table) -> DataFrame:
     """For each key column of a table: how many non-null values occur more than once."""
     if table == FACT_SALES:
+        # A cheap count clears the largest table. Only repeats call for a shuffle of all its ids.
         n_rows, n_values = _count_integers(rows, table.primary_key)
         if n_rows == n_values:
             finding = (table.name, table.primary_key, n_values, 0, 0, True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.money import growth_pct, ratio, total
+from starloom.functions.money import growth_pct, ratio, summed_measures, total
 from starloom.functions.text import main_tone, tidy_label, title_case, without_special_characters
 from starloom.operators.series import fill_months, top_ranks, with_year_to_date
 from starloom.operators.totals import sales_by
@@ -51,13 +51,16 @@ def monthly_growth(star: Star, fill_gaps: bool = False) -> DataFrame:
 
 def attribute_value(star: Star, min_sales: int = 50) -> DataFrame:
     """The product groups and types with more than `min_sales` sales, highest revenue first."""
-    labels = star.articles.where(F.col("product_group_name").isNotNull()).select(
-        "article_sk",
-        tidy_label("product_group_name").alias("product_group"),
-        title_case(F.trim("product_type_name")).alias("product_type"),
-    )
+    names = ["product_group_name", "product_type_name"]
+    labels = star.articles.dropna(subset="product_group_name").select("article_sk", *names)
+    # Labels are tidied once per spelling rather than once per article.
     return (
-        sales_by(star.facts, {"article_sk": labels}, ["product_group", "product_type"])
+        sales_by(star.facts, {"article_sk": labels}, names)
+        .groupBy(
+            tidy_label("product_group_name").alias("product_group"),
+            title_case(F.trim("product_type_name")).alias("product_type"),
+        )
+        .agg(*summed_measures())
         .where(F.col("n_sales") > min_sales)
         .withColumn("avg_ticket", ratio("revenue", "n_sales"))
         .select("product_group", "product_type", "avg_ticket", "revenue", "n_sales")
