@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.errors import StarloomError
 from starloom.models import ages, demand, queries, recommendations, repeat_purchase, taste
 from starloom.schema import RAW_CUSTOMERS
 from starloom.sources.tables import read_star, read_table
@@ -87,6 +88,11 @@ class TestSegments:
         segments = taste.taste_segments(star_of(spark, sales, customers, articles))
         assert rows_of(segments, "segment", "distance") == [(0, 0), (1, 0), (2, 0)]
 
+    def test_a_catalogue_with_too_many_ranges_is_refused(self, spark, awkward_dir, monkeypatch):
+        monkeypatch.setattr(taste, "MAX_RANGES", 2)
+        with pytest.raises(StarloomError, match="too many"):
+            queries.customer_segments(spark, awkward_dir)
+
 
 class TestAges:
     def test_predictions_beat_the_median(self, spark, sample_dir):

@@ -141,6 +141,13 @@ class TestStorage:
         assert warehouse.facts_on([20190201]).inputFiles() == february_files
         assert len(february_files) == 1
 
+    def test_dates_can_be_cleared_without_new_facts(self, spark, warehouse):
+        warehouse.adopt(star_of(spark, self.SALES))
+        draft = warehouse.draft()
+        for day in (20190101, 20190201):
+            draft.replace_dates(frame(spark, FACT_SALES), also_clear=[day])
+        assert rows_of(draft.star().facts, "ventas_id", "date_sk") == [(2, 20190102)]
+
     def test_a_peak_day_is_written_by_many_tasks(self, spark, tmp_path):
         session = spark.newSession()
         session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
