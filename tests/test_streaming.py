@@ -111,6 +111,28 @@ def test_customers_keep_their_keys_and_ignore_overtaken_records(spark, warehouse
     ]
 
 
+def test_two_running_streams_can_share_a_warehouse(spark, warehouse, tmp_path):
+    warehouse.adopt(star_of(spark, []))
+    sales, changes = tmp_path / "sales", tmp_path / "changes"
+    for number in range(2):
+        write_parquet(sales / f"{number}.parquet", TRANSACTIONS, [line("2019-01-01")])
+        write_parquet(changes / f"{number}.parquet", CUSTOMER_UPDATES, [(number, str(number))])
+    lines = read_stream(spark, str(sales), TRANSACTIONS, files_per_batch=1)
+    updates = read_stream(spark, str(changes), CUSTOMER_UPDATES, files_per_batch=1)
+    streams = [
+        loads.start_fact_load(lines, warehouse, every="1 second"),
+        loads.start_customer_upsert(updates, warehouse, every="1 second"),
+    ]
+    try:
+        for stream in streams:
+            stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    star = warehouse.star()
+    assert (star.facts.count(), star.customers.count()) == (2, 3)
+
+
 class TestRunner:
     @pytest.fixture
     def lines(self, spark, tmp_path):
