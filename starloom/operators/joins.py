@@ -31,9 +31,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
-def broadcast_if_tiny(table: DataFrame) -> DataFrame:
+def broadcast_if_tiny(table: DataFrame, most_bytes: int = TINY_TABLE_BYTES) -> DataFrame:
     """Mark a table that ought to be tiny for broadcast, after checking that it is."""
-    return F.broadcast(table) if estimated_bytes(table) <= TINY_TABLE_BYTES else table
+    return F.broadcast(table) if estimated_bytes(table) <= most_bytes else table
 
 
 def hash_if_moderate(table: DataFrame) -> DataFrame:

@@ -54,11 +54,14 @@ class FileSystem:
             return stream.readAllBytes().decode()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Make a file appear at once with its whole content. It must not exist yet."""
         target = self._path(path)
         pending = self._path(target.getParent(), f"_pending-{uuid.uuid4().hex}")
         with closing(self._files.create(pending, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         with _RENAME_LOCK:
             created = not self._files.exists(target) and self._files.rename(pending, target)
         if not created:
