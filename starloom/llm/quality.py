@@ -122,11 +122,9 @@ def _repeated_words(all_words: Column) -> Column:
     count = F.size(all_words) - (REPEAT_WINDOW - 1)
     starts = F.sequence(F.lit(0), count - 1)
 
-    def window(start: Column) -> list[Column]:
-        return [all_words[start + step] for step in range(REPEAT_WINDOW)]
-
     def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
+        window = F.concat_ws(" ", *(all_words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def recurring(ordered: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:
@@ -141,9 +139,22 @@ def _repeated_words(all_words: Column) -> Column:
 
         return F.aggregate(F.transform(found, added), F.lit(0), lambda total, more: total + more)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
+    hashes = F.slice(_window_hashes(all_words, REPEAT_WINDOW), 1, count)
     return (
         F.when(count < 2, 0)
         .when(F.size(F.array_distinct(hashes)) == count, 0)
         .otherwise(let(let(F.sort_array(F.transform(starts, spelled)), recurring), covered))
     )
+
+
+def _window_hashes(all_words: Column, width: int) -> Column:
+    """A hash of the `width` words from each place on, built from halves. `width` is a power of 2."""
+    if width == 1:
+        return F.transform(all_words, lambda word: F.xxhash64(word))
+    half = width // 2
+
+    def doubled(halves: Column) -> Column:
+        following = F.slice(halves, half + 1, F.size(halves))
+        return F.zip_with(halves, following, lambda a, b: F.shiftleft(a, half).bitwiseXOR(b))
+
+    return let(_window_hashes(all_words, half), doubled)
