@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import as_column
 
+_CALLERS = "input__"
 
-def wrap(rows: DataFrame, /, **working: str | Column) -> DataFrame:
-    """Tuck the caller's columns into the struct `row`, where no working column can clash."""
-    named = [as_column(column).alias(name) for name, column in working.items()]
-    return rows.select(F.struct("*").alias("row"), *named)
+
+def wrap(rows: DataFrame, /, without: str = "", **working: str | Column) -> DataFrame:
+    """Add working columns, and rename the caller's own so that no name can clash."""
+    own = [_named(name).alias(_CALLERS + name) for name in rows.columns if name != without]
+    return rows.select(*own, *(as_column(column).alias(name) for name, column in working.items()))
 
 
 def unwrap(rows: DataFrame, *results: str) -> DataFrame:
     """The caller's columns again, then the results. A result replaces a column of its name."""
-    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(*(F.col("row")[name].alias(name) for name in own), *results)
+    names = [name.removeprefix(_CALLERS) for name in rows.columns if name.startswith(_CALLERS)]
+    own = [_named(_CALLERS + name).alias(name) for name in names if name.lower() not in results]
+    return rows.select(*own, *results)
 
 
 def constant(value: Any, data_type: str) -> Column:
@@ -46,3 +49,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, exact also beyond the 53 bits of a double."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def _named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -26,7 +26,7 @@ LICENSE_FILE = (
 # What makes a passage worth comparing, in lower case.
 CUES = (
     *("licens", "licenc", "copyright", "rights", "permission", "redistribut", "warrant", "damage"),
-    *("public domain", "creative commons", "cc by", "cc-by", "cc0", "gpl"),
+    *("public domain", "creative commons", "cc by", "cc-by", "cc0", "gpl", "mpl 2", "mpl-2"),
 )
 # Words that surround a licence's name without telling which it is.
 FILLERS = (
@@ -59,19 +59,21 @@ def scan_licenses(
     is_license_file = F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE).eqNullSafe(True)
     listed = wrap(
         files,
+        without="text",
         file=F.monotonically_increasing_id(),
         path="path",
         directory=F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/"),
         is_license_file=is_license_file,
         passages=_passages(F.col("text"), is_license_file),
     )
-    listed = materialize(listed.withColumn("row", F.col("row").dropFields("text")), "files")
+    listed = materialize(listed, "files")
 
     stated = materialize(_stated_licenses(listed, templates, min_cosine), "stated")
     governed = lookup(listed, {"directory": _inherited_licenses(listed, stated)}, "left")
     found = lookup(governed, {"file": stated.select("file", "own")}, "left")
-    verdicts = found.select("row", F.coalesce("own", "inherited").alias("verdict"))
-    return unwrap(verdicts.select("row", "verdict.*"), *stated.schema["own"].dataType.names)
+    verdict = F.coalesce("own", "inherited")
+    results = {name: verdict[name] for name in stated.schema["own"].dataType.names}
+    return unwrap(found.withColumns(results), *results)
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:

@@ -74,7 +74,7 @@ def assign_shards(
         tie=F.shiftleft(_hash(group, GROUP_BITS), ID_BITS) + _hash("doc_id", ID_BITS, seed=1),
         size=F.greatest(as_column(size).cast("long"), F.lit(0)),
     )
-    points = materialize(located.drop("row"), "points")
+    points = materialize(located.select("point", "tie", "size"), "points")
     total, extents = points.agg(F.sum("size"), _extents("point", len(dimensions))).first()
     total = total or 0
     shards = shards or max(math.ceil(total / target_bytes), 1)
@@ -85,14 +85,14 @@ def assign_shards(
     for level in range(levels):
         unsplit = (
             _with_nodes(points.withColumn("keys", keys), splits, shards, level)
-            .where(F.col("node.end") - F.col("node.first") > 1)
+            .where(F.col("node")[1] - F.col("node")[0] > 1)
             .select("keys", "size", _middle(F.col("node")).alias("node"))
         )
         searches = _widest_axes(unsplit, len(dimensions), shards)
         splits |= _weighted_medians(unsplit, searches, slack=TOLERANCE * total / shards)
 
     leaves = _with_nodes(located.withColumn("keys", keys), splits, shards, levels)
-    return unwrap(leaves.withColumn("shard", F.col("node.first")), "shard")
+    return unwrap(leaves.withColumn("shard", F.col("node")[0]), "shard")
 
 
 def with_slots(sharded: DataFrame, seed: int = 0) -> DataFrame:
@@ -143,7 +143,7 @@ def _key(axis: int, low: float | None, high: float | None) -> Column:
 
 def _middle(node: Column) -> Column:
     """The first shard of a node's upper half. No two nodes share it, so it names the node."""
-    return F.shiftright(node["first"] + node["end"], 1)
+    return F.shiftright(node[0] + node[1], 1)
 
 
 def _shards_of(middle: int, shards: int) -> range:
@@ -161,21 +161,18 @@ def _by_node(values: dict[int, NamedTuple], fields: str) -> Column:
 
 
 def _with_nodes(rows: DataFrame, splits: dict[int, _Split], shards: int, levels: int) -> DataFrame:
-    """Walk each row's `keys` down so many levels, to a `node` of shards from `first` to `end`."""
-
-    def span(first: Column, end: Column) -> Column:
-        return F.struct(first.alias("first"), end.alias("end"))
+    """Walk each row's `keys` down so many levels, to a `node`: the two ends of its shard range."""
 
     def descend(node: Column, _: Column) -> Column:
         middle = _middle(node)
         split = F.get(_by_node(splits, "axis int, cut long"), middle)
         return (
-            F.when(middle == node["first"], node)
-            .when(F.get("keys", split["axis"]) <= split["cut"], span(node["first"], middle))
-            .otherwise(span(middle, node["end"]))
+            F.when(middle == node[0], node)
+            .when(F.get("keys", split["axis"]) <= split["cut"], F.array(node[0], middle))
+            .otherwise(F.array(middle, node[1]))
         )
 
-    root = span(F.lit(0), F.lit(shards))
+    root = constant([0, shards], "array<int>")
     node = F.aggregate(F.array_repeat(F.lit(0), levels), root, descend)
     return rows.withColumn("keys", once(F.col("keys"))).withColumn("node", once(node))
 
