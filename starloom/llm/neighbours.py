@@ -185,7 +185,7 @@ def _with_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _random_lines(dimensions: int, hashing: Hashing) -> np.ndarray:
     """Normally distributed directions. Making runs of them orthogonal steadies the counts."""
-    random = np.random.default_rng(hashing.seed)
+    random = np.random.default_rng([hashing.seed, dimensions])
     drawn = random.standard_normal((hashing.lines, dimensions))
     runs = np.split(drawn, range(dimensions, hashing.lines, dimensions))
     directions = np.vstack([np.linalg.qr(run.T).Q.T for run in runs])

@@ -32,14 +32,16 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 class TemplateSettings:
     """How templates are formed and judged.
 
-    A segment is a variable unless `min_paths` distinct paths run through it. Branches merge while
-    their shares of bad pages are within `merge_z` standard errors. The last of the `levels` takes
-    the whole rest of a path as one segment. A template's share is smoothed by `prior_labels`
-    imagined pages with its host's share, which in turn is smoothed towards the corpus's. It is
-    rejected from a share of `reject_from`.
+    A segment is a variable if fewer than `min_paths` distinct paths run through it, or if it has
+    no labels and is one of over `max_fan_out` siblings. Branches merge while their shares of bad
+    pages are within `merge_z` standard errors. The last of the `levels` takes the whole rest of a
+    path as one segment. A template's share is smoothed by `prior_labels` imagined pages with its
+    host's share, which in turn is smoothed towards the corpus's. It is rejected from a share of
+    `reject_from`.
     """
 
     min_paths: int = 5
+    max_fan_out: int = 20
     merge_z: float = 2.0
     levels: int = 6
     prior_labels: float = 4.0
@@ -141,7 +143,8 @@ def _one_level_down(paths: DataFrame, level: int, settings: TemplateSettings) ->
     )
     main, rare = F.col("main"), F.col("rare")
     name = (
-        F.when((F.col("branches") == 1) | ~_alike(own, main, settings), F.col("segment"))
+        F.when((F.col("labelled") == 0) & (F.col("branches") > settings.max_fan_out), "*")
+        .when((F.col("branches") == 1) | ~_alike(own, main, settings), F.col("segment"))
         .when(rare.isNull() | _alike(rare, main, settings), "*")
         .otherwise(F.concat(F.lit("~"), main["segment"]))
     )
