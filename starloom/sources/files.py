@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 # HDFS refuses to rename onto an existing file. Local disks do not, so threads take turns.
 _RENAME_LOCK = threading.Lock()
+_LINE_CHUNK_BYTES = 4096
 
 
 class TemporaryFolder(NamedTuple):
@@ -20,6 +21,16 @@ class TemporaryFolder(NamedTuple):
     remove: Callable[[], bool]
 
 
+class Entry(NamedTuple):
+    """A file or directory: its `folder` below the listed one, its name and its whole path."""
+
+    folder: str
+    file_name: str
+    path: str
+    is_directory: bool
+    size: int
+
+
 def escape_glob(path: str) -> str:
     """The path as a pattern that matches only itself, since Spark's readers take patterns."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -37,6 +48,34 @@ class FileSystem:
         """The path from the file system's root, without scheme and host."""
         return self._files.makeQualified(self._path(path)).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """The path as Spark's readers report it in `_metadata.file_path`."""
+        return self._path(self._files.makeQualified(self._path(path)).toString()).toUri().toString()
+
+    def entries(self, folder: str, below: str = "") -> list[Entry]:
+        """Everything directly in a folder, whatever its name, sorted; none if it is absent."""
+        listed = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
+        found = [(entry.getPath().toString(), entry.isDirectory(), entry.getLen()) for entry in listed]
+        return sorted(Entry(below, path.rpartition("/")[2], path, *rest) for path, *rest in found)
+
+    def tree(self, folder: str, below: str = "") -> list[Entry]:
+        """Every file at any depth below a folder."""
+        files = []
+        for entry in self.entries(folder, below):
+            deeper = f"{below}/{entry.file_name}".lstrip("/")
+            files += self.tree(entry.path, deeper) if entry.is_directory else [entry]
+        return files
+
+    def first_line(self, path: str) -> str:
+        """A text file's first line without its LF or CRLF. The rest of the file is not read."""
+        chunks = []
+        with closing(self._files.open(self._path(path))) as stream:
+            while chunk := stream.readNBytes(_LINE_CHUNK_BYTES):
+                chunks.append(chunk)
+                if b"\n" in chunk:
+                    break
+        return b"".join(chunks).partition(b"\n")[0].removesuffix(b"\r").decode(errors="replace")
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
@@ -70,7 +109,7 @@ class FileSystem:
 
     def make_temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
         """Make a folder with a name of its own, removed at the latest when Spark stops."""
-        folder = self._path(parent, f"{prefix}-{uuid.uuid4().hex}")
+        folder = self._files.makeQualified(self._path(parent, f"{prefix}-{uuid.uuid4().hex}"))
         self._files.mkdirs(folder)
         self._files.deleteOnExit(folder)
         return TemporaryFolder(folder.toString(), lambda: self._files.delete(folder, True))
