@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.models.taste import range_counts
+from starloom.models.taste import range_counts, sparse_vector
 from starloom.operators.frames import union_all
 from starloom.scratch import materialize
 from starloom.session import run_together
@@ -32,14 +31,17 @@ def predict_ages(star: Star, customers: DataFrame, n_folds: int = 5) -> DataFram
     ages = reported_ages(customers.where(F.abs("age") < math.inf))
     # The extra sale in the denominator draws customers with few purchases towards the middle.
     shares = F.transform("counts", lambda count: count / (F.col("n_sales") + 1))
+    counts, n_ranges = range_counts(star)
+    indices = F.concat("ranges", F.transform("ranges", lambda number: number + n_ranges))
+    features = sparse_vector(2 * n_ranges, indices, F.concat(shares, F.transform(shares, F.sqrt)))
     buyers = materialize(
         star.customers.join(ages, "customer_id_nk", "left")
-        .join(range_counts(star), "customer_sk")
+        .join(counts, "customer_sk")
         .select(
             "customer_sk",
             F.col("reported_age").alias("known_age"),
             F.pmod(F.xxhash64("customer_id_nk"), F.lit(n_folds)).alias("fold"),
-            array_to_vector(F.concat(shares, F.transform(shares, F.sqrt))).alias("features"),
+            features.alias("features"),
         ),
         "buyers",
     )

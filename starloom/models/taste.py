@@ -1,44 +1,57 @@
-"""Taste profiles: how a customer's purchases divide among the catalogue's ranges."""
+"""Taste profiles: how a customer's purchases divide among the catalogue's ranges.
+
+Range names are free text, so there may be any number of them. Profiles are therefore sparse.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starloom.errors import StarloomError
+from starloom.functions.columns import constant
 from starloom.functions.text import tidy_label
 from starloom.operators.joins import lookup
+from starloom.operators.ranking import with_places
 from starloom.scratch import materialize
 from starloom.star import Star
 
-MAX_RANGES = 10_000
 _MAX_ITERATIONS = 100
 
 
-def range_counts(star: Star) -> DataFrame:
-    """Per `customer_sk` with known articles: `counts` of their sales in each range, as an array.
+def range_counts(star: Star) -> tuple[DataFrame, int]:
+    """Each `customer_sk` with known articles, and the number of ranges in the catalogue.
 
-    `n_sales` is the sum of the array. Articles without a range are not counted.
+    `ranges` holds the rising numbers, from 0, of those that the customer bought, `counts` their
+    sales in each, and `n_sales` the sum. Articles without a range are not counted.
     """
     ranges = star.articles.select("article_sk", tidy_label("index_name").alias("range"))
-    vocabulary = _range_names(ranges)
-    position = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col("range"))
-    # Coordinate 0 keeps the customers who bought only articles without a range.
-    coordinates = ranges.select("article_sk", F.coalesce(position, F.lit(0)).alias("coordinate"))
-    numbers = range(1, len(vocabulary) + 1)
-    counts = F.array(*map(str, numbers)).cast("array<bigint>")
-    n_sales = F.aggregate("counts", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-    return (
-        lookup(star.facts, {"article_sk": coordinates})
-        .groupBy("customer_sk")
-        .pivot("coordinate", [0, *numbers])
+    names = ranges.select("range", F.lit(0).alias("tie")).dropna().distinct()
+    number = (F.col("place") - 1).cast("int").alias("number")
+    numbers = materialize(with_places(names, "tie", "range").select("range", number), "ranges")
+    articles = materialize(lookup(ranges, {"range": numbers}, "left").drop("range"), "articles")
+    has_range = F.col("number").isNotNull()
+    counts = (
+        lookup(star.facts, {"article_sk": articles})
+        .groupBy("customer_sk", "number")
         .count()
-        .fillna(0, [str(number) for number in numbers])
-        .select("customer_sk", counts.alias("counts"))
-        .withColumn("n_sales", n_sales)
+        .groupBy("customer_sk")
+        .agg(
+            F.sort_array(F.collect_list(F.when(has_range, F.struct("number", "count")))).alias("of"),
+            F.sum(F.when(has_range, F.col("count")).otherwise(0)).alias("n_sales"),
+        )
+        .select("customer_sk", "of.number", "of.count", "n_sales")
     )
+    return counts.toDF("customer_sk", "ranges", "counts", "n_sales"), numbers.count()
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """MLlib's sparse vector, built from its stored form since no function makes one."""
+    stored = {"type": F.lit(0), "size": F.lit(max(size, 1)), "indices": indices, "values": values}
+    vector = F.struct(*(part.alias(name) for name, part in stored.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
 
 
 def taste_segments(star: Star, n_segments: int = 6, seed: int = 0) -> DataFrame:
@@ -46,35 +59,29 @@ def taste_segments(star: Star, n_segments: int = 6, seed: int = 0) -> DataFrame:
 
     Each customer gets a `segment` and the `distance` from their profile to that segment's mean.
     """
-    shares = F.transform("counts", lambda count: count / F.col("n_sales"))
+    counts, n_ranges = range_counts(star)
     profiles = materialize(
-        range_counts(star)
-        .where(F.col("n_sales") > 0)
+        counts.where(F.col("n_sales") > 0)
         .join(star.cohorts(keep_unknown=True), "customer_sk")
-        .select("customer_sk", "cohort", "n_sales", shares.alias("shares")),
+        .withColumn("shares", F.transform("counts", lambda count: count / F.col("n_sales")))
+        .withColumn("features", sparse_vector(n_ranges, F.col("ranges"), F.col("shares"))),
         "profiles",
-    ).withColumn("features", array_to_vector(F.col("shares")))
-
+    )
     if profiles.isEmpty():
-        segmented = profiles.withColumns({"segment": F.lit(0), "centre": F.col("shares")})
+        segmented, centres = profiles.withColumn("segment", F.lit(0)), []
     else:
         # The other solver fails if there are fewer distinct profiles than segments.
         k_means = KMeans(k=n_segments, seed=seed, maxIter=_MAX_ITERATIONS, solver="row")
         model = k_means.setPredictionCol("segment").fit(profiles)
-        centres = F.array(*(F.lit(centre) for centre in model.clusterCenters()))
-        segmented = model.transform(profiles).withColumn("centre", centres[F.col("segment")])
-    distance = _euclidean("shares", "centre").alias("distance")
+        segmented, centres = model.transform(profiles), model.clusterCenters()
+    distance = _distance([centre.tolist() for centre in centres]).alias("distance")
     return segmented.select("customer_sk", "cohort", "n_sales", "segment", distance)
 
 
-def _range_names(ranges: DataFrame) -> list[str]:
-    """The coordinates of the profiles. A model holds a weight for each, so they must be few."""
-    found = ranges.select("range").dropna().distinct().orderBy("range").take(MAX_RANGES + 1)
-    if len(found) > MAX_RANGES:
-        raise StarloomError(f"index_name has over {MAX_RANGES} values, too many to be ranges.")
-    return [name for (name,) in found]
-
-
-def _euclidean(point: str, other: str) -> Column:
-    squares = F.zip_with(point, other, lambda a, b: (a - b) * (a - b))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+def _distance(centres: list[list[float]]) -> Column:
+    """From a profile to its centre: the centre's length, corrected where the profile is not 0."""
+    centre = constant(centres, "array<array<double>>")[F.col("segment")]
+    squares = [sum(value * value for value in values) for values in centres]
+    corrections = F.zip_with("ranges", "shares", lambda at, own: own * (own - 2 * centre[at]))
+    start = constant(squares, "array<double>")[F.col("segment")]
+    return F.sqrt(F.greatest(F.aggregate(corrections, start, lambda a, b: a + b), F.lit(0.0)))

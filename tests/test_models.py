@@ -12,7 +12,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.errors import StarloomError
 from starloom.models import ages, demand, queries, recommendations, repeat_purchase, taste
 from starloom.schema import RAW_CUSTOMERS
 from starloom.sources.tables import read_star, read_table
@@ -88,10 +87,19 @@ class TestSegments:
         segments = taste.taste_segments(star_of(spark, sales, customers, articles))
         assert rows_of(segments, "segment", "distance") == [(0, 0), (1, 0), (2, 0)]
 
-    def test_a_catalogue_with_too_many_ranges_is_refused(self, spark, awkward_dir, monkeypatch):
-        monkeypatch.setattr(taste, "MAX_RANGES", 2)
-        with pytest.raises(StarloomError, match="too many"):
-            queries.customer_segments(spark, awkward_dir)
+
+def test_both_taste_models_learn_among_twenty_thousand_ranges(spark):
+    customers = [(key, str(key)) for key in range(200)]
+    articles = [(key, str(key), None, None, None, None, f"Range {key}") for key in range(20_000)]
+    sales = [("2019-01-01", key, key % 2, 1) for key in range(200) for _ in range(5)]
+    sales += [("2019-01-01", key, 100 * key + 2, 1) for key in range(200)]
+    star = star_of(spark, sales, customers, articles)
+
+    segments = dict(rows_of(taste.taste_segments(star, n_segments=2), "customer_sk", "segment"))
+    assert segments[0] != segments[1] and all(segments[key] == segments[key % 2] for key in segments)
+    export = frame(spark, RAW_CUSTOMERS, [(name, 20.0 + 40 * (key % 2)) for key, name in customers])
+    predicted = rows_of(ages.predict_ages(star, export, n_folds=2), "known_age", "predicted_age")
+    assert np.mean([abs(known - guess) for known, guess in predicted]) <= 0.8 * 20
 
 
 class TestAges:
