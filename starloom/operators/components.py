@@ -13,10 +13,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` on an edge between two different nodes `a` and `b`: its `component`.
 
     A component is named after one of its nodes. In each step, every node takes the name of the
-    neighbour, or itself, that comes first in a fresh hashed order, and edges between equal names
-    vanish. A constant share of the nodes goes in each step, so even a chain of n nodes needs about
-    log n steps over ever smaller tables (Bögeholz, Brand and Todor, 2020). Every step is written
-    out, which keeps plans short and lets the job survive the loss of executors.
+    neighbour, or itself, that comes first in some order, and edges between equal names vanish.
+    The first two steps use the nodes' own order, which ends at once the stars that callers form
+    around a least node. Later ones use a fresh hashed order, in which a constant share of the nodes
+    goes, so even a chain of n nodes needs about log n steps (Bögeholz, Brand and Todor, 2020).
+    Every step is written out, which keeps plans short and survives the loss of executors.
     """
     remaining = _simple_edges(edges)
     renamings = []
@@ -41,7 +42,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 def _renaming(edges: DataFrame, step: int) -> DataFrame:
     """Each `node` with the `name` that it goes by in the next step."""
-    rank_a, rank_b = (F.xxhash64(end, F.lit(step)) for end in "ab")
+    rank_a, rank_b = (F.col(end) if step < 2 else F.xxhash64(end, F.lit(step)) for end in "ab")
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("name"),

@@ -12,6 +12,8 @@ task, for pairs that mostly occur nowhere else. Three exact steps prevent that:
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ from starloom.scratch import materialize
 BLOCK_SIZE = 256
 
 
-def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """One row per pair `item_a` < `item_b` with `n_both` >= 2 common groups.
+def recurring_pairs(
+    members: DataFrame, block_size: int = BLOCK_SIZE, min_share: Decimal = Decimal(0)
+) -> DataFrame:
+    """One row per pair `item_a` < `item_b` with `n_both` >= 2 common groups, `min_share` of each's.
 
     `n_a` and `n_b` count the groups of each item and `n_groups` all groups. `members` has distinct,
     non-null rows of `group` and `item`. It is read several times, so it should be a stored table.
@@ -44,9 +48,26 @@ def recurring_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
     present = lookup(entries, {"item": items}).where(
         ~F.col("sat_out.group").eqNullSafe(F.col("group"))
     )
-    candidates = materialize(_candidates(present, block_size), "candidates")
+    candidates = materialize(_candidates(present, block_size, min_share), "candidates")
     pairs = _verified(candidates, items, entries.where(is_large).select("group", "item"))
-    return pairs.withColumn("n_groups", census.select(F.sum("n_groups")).scalar())
+    strong = pairs.where(F.col("n_both") >= F.greatest("n_a", "n_b") * min_share)
+    return strong.withColumn("n_groups", census.select(F.sum("n_groups")).scalar())
+
+
+def inseparable_items(members: DataFrame) -> DataFrame:
+    """Each `item` in two or more groups with its `leader`, the least item in the very same groups.
+
+    Sets of groups are compared by 128-bit fingerprints, so that none has to be gathered.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "group")).alias(f"half{seed}") for seed in (1, 2)]
+    items = materialize(
+        members.groupBy("item")
+        .agg(F.struct(F.count("*").alias("n"), *halves).alias("groups"))
+        .where(F.col("groups.n") >= 2),
+        "fingerprints",
+    )
+    leaders = items.groupBy("groups").agg(F.min("item").alias("leader"))
+    return materialize(lookup(items, {"groups": leaders}).select("item", "leader"), "leaders")
 
 
 def _census(members: DataFrame, block_size: int) -> DataFrame:
@@ -60,11 +81,11 @@ def _census(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _candidates(present: DataFrame, block_size: int) -> DataFrame:
+def _candidates(present: DataFrame, block_size: int, min_share: Decimal) -> DataFrame:
     """The pairs that met twice, or once while both items sat out a group that they may share."""
     n_blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
     block, other = F.col("block"), F.col("other")
-    member = F.struct("item", F.col("sat_out").isNotNull().alias("sat_out"))
+    member = F.struct("item", "n", F.col("sat_out").isNotNull().alias("sat_out"))
     block_pairs = (
         present.withColumn("block", F.pmod(F.xxhash64("item"), n_blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
@@ -83,6 +104,7 @@ def _candidates(present: DataFrame, block_size: int) -> DataFrame:
         block_pairs.withColumn("x", F.explode("x"))
         .withColumn("y", F.explode("y"))
         .where((F.col("low") < F.col("high")) | (F.col("x.item") < F.col("y.item")))
+        .where(F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * min_share)
         .groupBy(
             F.least("x.item", "y.item").alias("item_a"),
             F.greatest("x.item", "y.item").alias("item_b"),

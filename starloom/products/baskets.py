@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import ratio
 from starloom.operators.components import connected_components
-from starloom.operators.cooccurrence import recurring_pairs
+from starloom.operators.cooccurrence import inseparable_items, recurring_pairs
 from starloom.operators.frames import shuffle_partitions
 from starloom.operators.joins import lookup
 from starloom.schema import ONLINE_CHANNEL
@@ -36,14 +36,15 @@ def outfit_families(star: Star, min_share: Decimal = Decimal("0.05")) -> DataFra
     """Every article ordered online with its family, named after the family's lowest key.
 
     Two articles are linked if they share at least two orders and at least `min_share` of the
-    orders of each. A family is everything that chains of links connect.
+    orders of each. A family is everything that chains of links connect. Articles that lie in the
+    very same orders have the same links, so only one of them is paired with others.
     """
     lines = _online_order_lines(star)
-    links = (
-        recurring_pairs(lines)
-        .where(F.col("n_both") >= F.greatest("n_a", "n_b") * min_share)
-        .select(F.col("item_a").alias("a"), F.col("item_b").alias("b"))
-    )
+    twins = inseparable_items(lines)
+    leaders = twins.where(F.col("item") == F.col("leader")).select("item")
+    leading_lines = lookup(lines, {"item": leaders}, row_id="group")
+    pairs = recurring_pairs(materialize(leading_lines, "order-lines"), min_share=min_share)
+    links = pairs.select("item_a", "item_b").union(twins).toDF("a", "b")
     linked = materialize(connected_components(links), "components")
     families = linked.groupBy("component").agg(
         F.min("node").alias("id"), F.count("*").alias("size")

@@ -44,11 +44,15 @@ SHADES = {
     "Dark": "dark deep oscuro",
     "Bright": "bright neon vivid",
 }
+# Words of the trade that lie one slip from a colour word, but are meant as they stand.
+NOT_SLIPS = "back blank block brush bold cold gown line mink moose plus sale silk snob stole"
 
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 _BETWEEN_COLOURS = r"[/&+,]|\band\b"
 _SHORTEST_SLIP = 3
+# A word on more articles than this is a slip only if the right spelling is twice as common.
+_FEW_ARTICLES = 3
 
 
 def colour_families(
@@ -59,8 +63,9 @@ def colour_families(
     """One row per article with its `colour_family`, its `shade` and how the family was found.
 
     The last colour word of a name decides, as in 'Ink Blue' or 'Blue-grey'. A word one typing slip
-    away from the vocabulary counts only where no word is spelt right. Names that list several
-    families, like 'Black/White', are multicoloured. Each distinct name is read once.
+    away from the vocabulary counts only if it is rare in the catalogue and no word of the name
+    is spelt right. Names that list several families, like 'Black/White', are multicoloured. Each
+    distinct name is read once.
     """
     coloured = articles.select(
         "article_sk", "article_id_nk", F.col("colour_group_name").alias("colour")
@@ -74,7 +79,9 @@ def colour_families(
     terms = literal_frame(
         articles.sparkSession, vocabulary, "kind string, label string, term string"
     )
-    readings = _readings(_recognised_words(coloured.select("colour").distinct(), terms))
+    words = materialize(_words(coloured.groupBy("colour").count()), "words")
+    longest = max(len(term) for *_, term in vocabulary)
+    readings = _readings(lookup(words, {"word": _closest_terms(words, terms, longest)}))
     match = first_label({"exact": F.col("slips") == 0, "corrected": F.col("slips") > 0}, "none")
     return lookup(coloured, {"colour": materialize(readings, "colours")}, how="left").select(
         *coloured.columns,
@@ -95,27 +102,57 @@ def revenue_by_family(star: Star) -> DataFrame:
     )
 
 
-def _recognised_words(names: DataFrame, terms: DataFrame) -> DataFrame:
-    """The words of each name with their closest term, if it has the same initial and one slip."""
+def _words(names: DataFrame) -> DataFrame:
+    """Each name's words, with the `part` of the name and their `position` in it."""
     plain = F.regexp_replace(F.translate(F.lower("colour"), _ACCENTED, _UNACCENTED), r"\p{M}", "")
-    words = names.select(
-        "colour", F.posexplode(F.split(plain, _BETWEEN_COLOURS)).alias("part", "text")
-    ).select(
-        "colour",
-        "part",
-        F.posexplode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)).alias("position", "word"),
-    )
-    allowed_slips = (F.length("word") >= _SHORTEST_SLIP).cast("int")
-    # Among equally close terms the longest wins, since the usual slip is a lost letter.
-    closeness = F.struct("slips", -F.length("term"), "term")
+    words = F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)
     return (
-        words.join(terms, F.col("word").substr(1, 1) == F.col("term").substr(1, 1))
-        .withColumn("slips", F.levenshtein("word", "term", 1))
-        .where(F.col("slips").between(0, allowed_slips))
-        .groupBy("colour", "part", "position")
+        names.select("*", F.posexplode(F.split(plain, _BETWEEN_COLOURS)).alias("part", "text"))
+        .select("*", F.posexplode(words).alias("position", "word"))
+        .drop("text")
+    )
+
+
+def _closest_terms(words: DataFrame, terms: DataFrame, longest: int) -> DataFrame:
+    """Each `word` that is a term or a slip of one, with the term's `kind` and `label`.
+
+    A slip is a lost, added or wrong letter, or two neighbours swapped. In every case, word and
+    term agree once at most one letter is deleted from each, so they are joined on those remains.
+    """
+    used = (
+        words.where(F.length("word") <= longest + 1)
+        .groupBy("word")
+        .agg(F.sum("count").alias("word_uses"))
+    )
+    known = terms.join(used.toDF("term", "term_uses"), "term", "left")
+    in_word, in_term = F.col("word_gap"), F.col("term_gap")
+    same_letter = F.substr("word", in_word, F.lit(1)) == F.substr("term", in_term, F.lit(1))
+    is_swap = (F.abs(in_word - in_term) == 1) & same_letter
+    is_slip = (
+        ((F.least(in_word, in_term) == 0) | (in_word == in_term) | is_swap)
+        & (F.length("word") >= _SHORTEST_SLIP)
+        & (F.col("word_uses") <= F.greatest(F.col("term_uses") / 2, F.lit(_FEW_ARTICLES)))
+        & ~F.col("word").isin(NOT_SLIPS.split())
+    )
+    # Among equally close terms the most used wins, then the longest: the usual slip loses a letter.
+    closeness = F.struct("slips", -F.coalesce("term_uses", F.lit(0)), -F.length("term"), "term")
+    closest = (
+        _with_remains(used, "word")
+        .join(_with_remains(known, "term"), "remains")
+        .withColumn("slips", (F.col("word") != F.col("term")).cast("int"))
+        .where((F.col("slips") == 0) | is_slip)
+        .groupBy("word")
         .agg(F.min_by(F.struct("kind", "label", "slips"), closeness).alias("term"))
-        .select("colour", "part", "position", "term.*")
     )
+    return materialize(closest.select("word", "term.*"), "terms")
+
+
+def _with_remains(rows: DataFrame, text: str) -> DataFrame:
+    """A row for each place, `<text>_gap`, with what `remains` without its letter; 0 for none."""
+    gap = F.col(f"{text}_gap")
+    return rows.withColumn(
+        f"{text}_gap", F.explode(F.sequence(F.lit(0), F.length(text)))
+    ).withColumn("remains", F.concat(F.left(text, gap - 1), F.substr(text, gap + 1)))
 
 
 def _readings(words: DataFrame) -> DataFrame:

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+from decimal import Decimal
+from itertools import combinations
+
 from starloom.products import baskets, colours, rankings
 from starloom.schema import DIM_ARTICLE
 from tests.builders import frame, rows_of, star_of
@@ -14,6 +19,30 @@ def test_one_huge_order_is_never_paired_out(spark):
     assert rows_of(pairs) == [(7, 9, 2, 2, 2, 1.0)]
 
 
+def test_two_equal_huge_orders_form_one_family_without_being_paired_out(spark):
+    sales = [("2019-01-01", buyer, article, 1) for buyer in (1, 2) for article in range(50_000)]
+    families = baskets.outfit_families(star_of(spark, sales))
+    assert rows_of(families.groupBy("family_id", "family_size").count()) == [(0, 50_000, 50_000)]
+
+
+def test_families_equal_those_of_brute_force(shuffling_spark):
+    chance, orders_of = random.Random(0), defaultdict(set)
+    for order in range(250):
+        first = chance.randrange(100)
+        for article in chance.sample(range(first, first + 5), chance.randint(1, 4)):
+            for twin in range(1 + article % 3):
+                orders_of[article + 1000 * twin].add(order)
+    family = {article: {article} for article in orders_of}
+    for a, b in combinations(orders_of, 2):
+        both = len(orders_of[a] & orders_of[b])
+        if both >= 2 and 2 * both >= max(len(orders_of[a]), len(orders_of[b])):
+            family |= dict.fromkeys(joined := family[a] | family[b], joined)
+
+    sales = [("2019-01-01", order, key, 1) for key, orders in orders_of.items() for order in orders]
+    found = baskets.outfit_families(star_of(shuffling_spark, sales), min_share=Decimal("0.5"))
+    assert rows_of(found) == sorted((key, min(kin), len(kin)) for key, kin in family.items())
+
+
 def test_abc_classes_end_exactly_at_their_shares(spark):
     articles = [(key, str(key)) for key in range(5)]
     sales = [("2019-01-01", 1, key, price) for key, price in enumerate([0.8, 0.15, 0.05, -1])]
@@ -36,6 +65,10 @@ def test_colour_names_find_their_family(spark):
         "2-tone Grey": ("Grey", None, "exact"),
         "Lght Mint": ("Green", "Light", "exact"),
         "Blck": ("Black", None, "corrected"),
+        **dict.fromkeys(["Vlack", "lack", "Balck", "Blacck"], ("Black", None, "corrected")),
+        "Bule": ("Blue", None, "corrected"),
+        "Drak Whtie": ("White", "Dark", "corrected"),
+        **dict.fromkeys(["Sale", "Mink", "Block Stripe", "Lackb"], ("Unknown", None, "none")),
         "Black/White": ("Multicolour", None, "exact"),
         "Navy & Cobalt": ("Blue", None, "exact"),
         "Transparent": ("Unknown", None, "none"),
@@ -48,6 +81,16 @@ def test_colour_names_find_their_family(spark):
     assert {row.colour: row[3:] for row in found} == readings
 
 
+def test_a_word_that_the_catalogue_uses_often_is_not_taken_for_a_slip(spark):
+    names = ["Denis"] * 10 + ["Denim"] * 10 + ["Blck"] * 10 + ["Black"] * 40
+    articles = [(key, str(key), None, None, name) for key, name in enumerate(names)]
+    found = colours.colour_families(frame(spark, DIM_ARTICLE, articles))
+    assert set(rows_of(found.where("match <> 'exact'"), "colour", "colour_family")) == {
+        ("Denis", "Unknown"),
+        ("Blck", "Black"),
+    }
+
+
 def test_spellings_of_one_colour_pool_their_revenue(spark):
     names = ["Black", "blck", "Pale Rose", None]
     articles = [(key, str(key), None, None, name) for key, name in enumerate(names)]
