@@ -20,11 +20,13 @@ DAILY_SKETCHES = "daily_customer_sketches"
 
 def monthly_estimates(star: Star) -> DataFrame:
     """Exact sales and revenue, and estimated active customers, by month, cohort and channel."""
+    # Unlike that of a sketch as it was filled, the estimate of a union ignores the order of rows.
+    estimate = F.hll_sketch_estimate(F.hll_union(_sketch(), _sketch()))
     return sales_by(
         star.monthly_facts().join(star.channel_ids(), "channel_sk"),
         {"customer_sk": star.cohorts()},
         ["month", "cohort", "sales_channel_id"],
-        F.hll_sketch_estimate(_sketch()).alias("active_customers_est"),
+        estimate.alias("active_customers_est"),
     )
 
 

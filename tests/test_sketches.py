@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.sketches import customers, queries
 from tests.builders import rows_of, star_of
@@ -112,3 +113,15 @@ def test_heavy_keys_are_all_found_and_light_ones_are_not(spark, data_dir):
     result = queries.approx_heavy_keys(spark, data_dir).toArrow()
     assert result.num_rows > 0
     assert run_sql(mistakes, data_dir, result=result) == []
+
+
+def test_an_estimate_ignores_repeats_row_order_and_the_join_plan(spark, shuffling_spark):
+    buyers = [(key, str(key), 20, "Gen Z") for key in range(20_000)]
+    estimates = set()
+    for session in (spark, shuffling_spark):
+        star = star_of(session, [("2019-01-01", key, 1, 1) for key in range(20_000)], buyers)
+        repeated = star.facts.union(star.facts).repartition(3).sortWithinPartitions(F.rand(0))
+        for facts in (star.facts.coalesce(1), repeated):
+            monthly = customers.monthly_estimates(star.with_facts(facts))
+            estimates.add(monthly.first().active_customers_est)
+    assert len(estimates) == 1
