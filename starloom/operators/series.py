@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import month_start
 from starloom.operators.frames import side_by_side
 from starloom.schema import REVENUE
 from starloom.scratch import materialize
@@ -30,11 +32,23 @@ def top_ranks(summary: DataFrame, measure: str, by: Sequence[str], top: int) ->
     return summary.withColumn(f"{measure}_rank", rank).where(F.col(f"{measure}_rank") <= top)
 
 
-def fill_months(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every group a row for each `month` of the common span, with zeros where it had none."""
+def fill_months(
+    monthly: DataFrame,
+    by: Sequence[str],
+    date_from: date | None = None,
+    date_to: date | None = None,
+    groups: DataFrame | None = None,
+) -> DataFrame:
+    """Give every group a row for each `month` of a span, with zeros where it had none.
+
+    The `groups` and either end of the span default to those that occur.
+    """
     monthly = materialize(monthly, "monthly")
-    span = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
-    groups = monthly.select(*by).distinct().withColumn("months", monthly.select(span).scalar())
+    first = F.coalesce(month_start(F.lit(date_from)), F.min("month"))
+    last = F.coalesce(month_start(F.lit(date_to)), F.max("month"))
+    span = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    groups = (monthly if groups is None else groups).select(*by).distinct()
+    groups = groups.withColumn("months", monthly.select(span).scalar())
     grid = groups.select(*by, F.explode("months").alias("month"))
     return side_by_side([*by, "month"], monthly, grid).select(*monthly.columns)
 

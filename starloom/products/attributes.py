@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from starloom.functions.money import growth_pct, ratio, sales_measures, summed_measures
 from starloom.functions.text import main_tone, tidy_label
 from starloom.operators.joins import lookup
+from starloom.operators.ranking import dense_ranks
 from starloom.operators.series import fill_months
 from starloom.operators.totals import sales_by
 from starloom.schema import ARTICLE_TEXTS
+from starloom.scratch import materialize
 from starloom.star import Star
 
 
@@ -20,12 +22,7 @@ def top_attributes(star: Star, top: int = 3) -> DataFrame:
     labels = star.articles.select(
         "article_sk", *(tidy_label(name).alias(name) for name in ARTICLE_TEXTS)
     )
-
-    def rank_by(measure: str) -> Column:
-        rivals = Window.partitionBy(*segment, "attribute")
-        return F.dense_rank().over(rivals.orderBy(F.desc(measure)))
-
-    return (
+    totals = materialize(
         lookup(star.facts, {"customer_sk": star.cohorts()})
         .join(star.channel_ids(), "channel_sk")
         # Totals per article, not single sales, are repeated for each of the five attributes.
@@ -36,9 +33,17 @@ def top_attributes(star: Star, top: int = 3) -> DataFrame:
         .where(F.col("label").isNotNull())
         .groupBy(*segment, "attribute", "label")
         .agg(*summed_measures())
-        .withColumns({"revenue_rank": rank_by("revenue"), "volume_rank": rank_by("n_sales")})
-        .where(F.least("revenue_rank", "volume_rank") <= top)
+        .withColumn("rivals", F.struct(*segment, "attribute")),
+        "labels",
     )
+    # A leader in one measure also shows its rank in the other, however low, so all are ranked.
+    ranked = totals
+    for measure, name in (("revenue", "revenue_rank"), ("n_sales", "volume_rank")):
+        ranks = dense_ranks(totals, measure, ["rivals"])
+        level = F.struct("rivals", measure)
+        levels = ranks.select(level.alias("level"), F.col("rank").alias(name))
+        ranked = ranked.withColumn("level", level).join(levels, "level")
+    return ranked.where(F.least("revenue_rank", "volume_rank") <= top).drop("level", "rivals")
 
 
 def seasonal_index(star: Star) -> DataFrame:
@@ -86,16 +91,16 @@ def tone_affinity(star: Star) -> DataFrame:
         "article_sk", main_tone().alias("main_tone")
     )
     attributes = {"customer_sk": star.cohorts(), "article_sk": tones}
-
-    def sales_of(*group: str) -> Column:
-        return F.sum("n_sales").over(Window.partitionBy(*group))
-
-    # The windows see one row per cohort and tone.
+    by_tone = sales_by(star.facts, attributes, ["cohort", "main_tone"]).drop("revenue")
+    counts = materialize(by_tone, "tones")
+    of_cohort = counts.groupBy("cohort").agg(F.sum("n_sales").alias("of_cohort"))
+    of_tone = F.sum("n_sales").over(Window.partitionBy("main_tone"))
+    of_all = counts.select(F.sum("n_sales")).scalar()
     return (
-        sales_by(star.facts, attributes, ["cohort", "main_tone"])
-        .drop("revenue")
-        .withColumn("share_in_cohort", ratio("n_sales", sales_of("cohort")))
-        .withColumn("lift", ratio("share_in_cohort", ratio(sales_of("main_tone"), sales_of())))
+        counts.join(of_cohort, "cohort")
+        .withColumn("share_in_cohort", ratio("n_sales", "of_cohort"))
+        .withColumn("lift", ratio("share_in_cohort", ratio(of_tone, of_all)))
+        .drop("of_cohort")
     )
 
 

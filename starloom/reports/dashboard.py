@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import first_label
@@ -12,6 +12,7 @@ from starloom.functions.text import main_tone
 from starloom.operators.joins import lookup
 from starloom.operators.series import with_year_to_date
 from starloom.operators.totals import sales_by
+from starloom.scratch import materialize
 from starloom.star import Star
 
 
@@ -31,9 +32,9 @@ def headline_kpis(star: Star) -> DataFrame:
 def revenue_by_tone(star: Star) -> DataFrame:
     """The treemap: revenue, sales and revenue share of each main colour tone."""
     coloured = star.articles.where(F.col("colour_group_name").isNotNull())
-    tones = sales_by(star.facts, {"article_sk": _tones(coloured)}, ["main_tone"])
-    # The window sees one row per tone.
-    share = ratio("revenue", F.sum("revenue").over(Window.partitionBy()))
+    by_tone = sales_by(star.facts, {"article_sk": _tones(coloured)}, ["main_tone"])
+    tones = materialize(by_tone, "tones")
+    share = ratio("revenue", tones.select(F.sum("revenue")).scalar())
     return tones.select("main_tone", "revenue", "n_sales", share.alias("revenue_share"))
 
 

@@ -107,9 +107,11 @@ def sliced_monthly_growth(
     date_to: date | None = OPENING_TO,
     cohorts: Sequence[str] | None = OPENING_COHORTS,
 ) -> DataFrame:
-    """Growth from calendar month to calendar month under one selection of dates and cohorts."""
-    selection = read_star(spark, data_dir).sliced(date_from, date_to, cohorts)
-    return standard.monthly_growth(selection, fill_gaps=True)
+    """Growth from calendar month to calendar month under one selection of dates and cohorts.
+
+    Every selected month and cohort has a row, with zeros where nothing was sold.
+    """
+    return standard.sliced_growth(read_star(spark, data_dir), date_from, date_to, cohorts)
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ WITH sales AS (
       AND generation_cohort IN ('Gen Z', 'Millennial')
 ),
 span AS (
-    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
-    FROM sales
+    SELECT unnest(generate_series(DATE '2018-06-01', DATE '2018-09-01', INTERVAL 1 MONTH))::DATE
+               AS month
 ),
 monthly AS (
     SELECT month, cohort, count(DISTINCT customer_sk) AS active_customers,
            coalesce(sum(price), 0) AS revenue
-    FROM (FROM span, (SELECT DISTINCT cohort FROM sales))
+    FROM (FROM span, (SELECT unnest(['Gen Z', 'Millennial']) AS cohort))
     LEFT JOIN sales USING (month, cohort)
     GROUP BY month, cohort
 )

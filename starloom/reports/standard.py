@@ -6,11 +6,15 @@ so a very active customer or a best seller never overloads a task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import growth_pct, ratio, summed_measures, total
 from starloom.functions.text import main_tone, tidy_label, title_case, without_special_characters
+from starloom.operators.frames import literal_frame
 from starloom.operators.series import fill_months, top_ranks, with_year_to_date
 from starloom.operators.totals import sales_by
 from starloom.star import Star
@@ -34,13 +38,31 @@ def monthly_growth(star: Star, fill_gaps: bool = False) -> DataFrame:
     A month is compared with the cohort's last month that had sales. With `fill_gaps`, months
     without sales get a row of zeros, so the comparison is with the calendar month before.
     """
-    monthly = (
+    monthly = _cohort_months(star)
+    return _with_growth(fill_months(monthly, by=["cohort"]) if fill_gaps else monthly)
+
+
+def sliced_growth(
+    star: Star,
+    date_from: date | None = None,
+    date_to: date | None = None,
+    cohorts: Sequence[str] | None = None,
+) -> DataFrame:
+    """`monthly_growth` under the slicers, with a row for every selected month and cohort."""
+    monthly = _cohort_months(star.sliced(date_from, date_to, cohorts))
+    chosen = literal_frame(monthly.sparkSession, zip(cohorts), "cohort string") if cohorts else None
+    return _with_growth(fill_months(monthly, ["cohort"], date_from, date_to, chosen))
+
+
+def _cohort_months(star: Star) -> DataFrame:
+    return (
         customer_months(star)
         .groupBy("month", "cohort")
         .agg(F.count("*").alias("active_customers"), total("revenue").alias("revenue"))
     )
-    if fill_gaps:
-        monthly = fill_months(monthly, by=["cohort"])
+
+
+def _with_growth(monthly: DataFrame) -> DataFrame:
     previous = F.lag("revenue").over(Window.partitionBy("cohort").orderBy("month"))
     return (
         monthly.withColumn("prev_revenue", previous)

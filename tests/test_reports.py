@@ -74,3 +74,13 @@ def test_the_tables_and_the_flat_view_answer_sql(spark):
     views.register_views(star_of(session, [("2019-01-01", 1, 1, 1), ("2019-01-01", 9, None, 2)]))
     sales = session.sql("SELECT age, customer_sk FROM sales JOIN fact_sales USING (ventas_id)")
     assert rows_of(sales) == [(None, 9), (20, 1)]
+
+
+def test_every_selected_month_and_cohort_has_a_row(spark):
+    star = star_of(spark, [("2019-02-10", 1, 1, 5)])
+    growth = standard.sliced_growth(star, date(2019, 1, 15), date(2019, 3, 1), ["Gen Z", "Boomer"])
+    assert [row[2:] for row in rows_of(growth, "cohort", "month", "revenue", "growth_pct")] == [
+        *[(0, None)] * 4,
+        (5, None),
+        (0, -100),
+    ]
