@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,7 @@ def lookup(
     tables: Mapping[str, DataFrame],
     how: str = "inner",
     row_id: str | None = None,
+    hot_keys: Mapping[str, Collection] | None = None,
 ) -> DataFrame:
     """Join `rows` to each table on the column that names it, without overloading any task.
 
@@ -67,6 +68,7 @@ def lookup(
     They are spread by their other keys and by the partition that they come from. That separates
     even identical rows and, unlike a random number, is the same when a lost task runs again. Name
     a unique `row_id` to spread by instead if later filters should be pushed through the join.
+    Passing the `hot_keys` of a column, where they are known, saves the scan that would find them.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an 'inner' or 'left' join, not {how!r}.")
@@ -76,16 +78,18 @@ def lookup(
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), key, how)
         else:
-            joined = _salted_join(joined, table, key, _is_hot(rows, key), origin, how)
+            known = (hot_keys or {}).get(key)
+            is_hot = _is_frequent(rows, key) if known is None else F.col(key).isin(list(known))
+            joined = _salted_join(joined, table, key, F.col(key).isNull() | is_hot, origin, how)
     return joined
 
 
-def _is_hot(rows: DataFrame, key: str) -> Column:
-    """A test for null and the most frequent keys. The sample decides only where rows travel."""
+def _is_frequent(rows: DataFrame, key: str) -> Column:
+    """A test for the most frequent keys. The sample decides only where rows travel."""
     fingerprint = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType.simpleString()))
     counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(fingerprint).count()
     frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count")).take(HOT_KEYS)
-    return F.col(key).isNull() | fingerprint.isin([found for found, _ in frequent])
+    return fingerprint.isin([found for found, _ in frequent])
 
 
 def _salted_join(

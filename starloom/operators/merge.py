@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,22 +19,32 @@ class DuplicateKeyError(StarloomError):
     """A batch holds a natural key twice, so it is unclear which row should win."""
 
 
-def upsert(stored: DataFrame, batch: DataFrame, table: Table, reserved: int = 0) -> DataFrame:
+def upsert(
+    stored: DataFrame,
+    batch: DataFrame,
+    table: Table,
+    reserved: int = 0,
+    overwrite: Collection[str] | None = None,
+    screened: bool = False,
+) -> DataFrame:
     """Overwrite the attributes of known members, even with nulls, and add the unknown ones.
 
-    The result has the table's columns and an `action`. New surrogate keys lie above the stored
-    ones and above `reserved`. The batch is read more than once, so it should be a stored table.
+    `overwrite` chooses some attributes instead of all; new members always take all. The result has
+    the table's columns and an `action`. New surrogate keys lie above the stored ones and above
+    `reserved`. A key that comes twice is refused, unless the batch is `screened` for that already.
+    The batch is read more than once, so it should be a stored table.
     """
     key = table.natural_key
-    _refuse_duplicates(batch, key)
+    overwrite = table.attributes if overwrite is None else overwrite
+    if unknown := set(overwrite) - set(table.attributes):
+        raise ValueError(f"{table.name} has no attributes {sorted(unknown)}.")
+    if not screened:
+        _refuse_duplicates(batch, key)
     changes = batch.select(key, F.struct(key, *table.attributes).alias("_new"))
     new = F.col("_new")
     known = stored.join(changes, key, "left").withColumns(
         {
-            **{
-                name: F.when(new.isNull(), F.col(name)).otherwise(new[name])
-                for name in table.attributes
-            },
+            **{name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in overwrite},
             "action": F.when(new.isNull(), KEPT).otherwise(UPDATED),
         }
     )

@@ -22,7 +22,7 @@ _UNIQUENESS = (
 
 
 class ConstraintViolation(StarloomError):
-    """Rows break a declared primary key, unique or not-null rule."""
+    """Rows break a declared rule for keys, nulls or lengths."""
 
 
 def enforce_declared_rules(star: Star) -> None:
@@ -40,6 +40,33 @@ def enforce_declared_rules(star: Star) -> None:
         raise ConstraintViolation("; ".join(broken))
 
 
+def enforce_foreign_keys(star: Star, not_null: Sequence[str] = ()) -> None:
+    """Raise `ConstraintViolation` if a fact's key matches nothing, or is null but `not_null`."""
+    nulls = F.when(F.col("key_column").isin(list(not_null)), F.col("null_keys")).otherwise(0)
+    counts = foreign_keys(star).select("key_column", F.col("dangling_facts") + nulls).collect()
+    if broken := sorted(f"{key} of {count} facts" for key, count in counts if count):
+        raise ConstraintViolation(f"These keys match nothing: {', '.join(broken)}.")
+
+
+def enforce_text_lengths(rows: DataFrame, table: Table, limit: int | None = None) -> None:
+    """Raise `ConstraintViolation`, naming the first row with any `overlong_columns`."""
+    key, overlong = table.natural_key or table.primary_key, overlong_columns(table, limit)
+    if found := rows.where(F.size(overlong) > 0).orderBy(key).select(key, overlong).first():
+        raise ConstraintViolation(
+            f"In {table.name}, {key} {found[0]!r:.300} has overlong text in {', '.join(found[1])}."
+        )
+
+
+def overlong_columns(table: Table, limit: int | None = None) -> Column:
+    """The names of a row's texts that exceed their declared length, or else a common `limit`."""
+    names = [
+        F.when(F.length(field.name) > (limit or field.max_length), field.name)
+        for field in table.fields
+        if field.max_length
+    ]
+    return F.array_compact(F.array(*names))
+
+
 def foreign_keys(star: Star) -> DataFrame:
     """For each foreign key of the facts: how many are null and how many match nothing."""
     return union_all(

@@ -132,7 +132,8 @@ def incomplete_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per day. It is `incomplete` with under half the median lines of its weekday in the four
     weeks on either side, which also marks days on which the shops were closed.
     """
-    return deliveries.incomplete_days(read_table(spark, data_dir, RAW_TRANSACTIONS))
+    days = deliveries.lines_per_day(read_table(spark, data_dir, RAW_TRANSACTIONS))
+    return deliveries.incomplete_days(days)
 
 
 def sample_bias_report(

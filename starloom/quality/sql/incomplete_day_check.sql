@@ -7,7 +7,8 @@ calendar AS (
 )
 SELECT t_dat, coalesce(sum(n) FILTER (day = t_dat), 0)::BIGINT AS n_lines,
        median(n) FILTER (day <> t_dat) AS usual_lines,
-       coalesce(n_lines < usual_lines / 2, false) AS incomplete
+       coalesce(n_lines < least(usual_lines / 2, usual_lines - 5 * sqrt(usual_lines)), false)
+           AS incomplete
 FROM calendar
 JOIN daily ON day BETWEEN t_dat - 28 AND t_dat + 28 AND dayofweek(day) = dayofweek(t_dat)
 GROUP BY t_dat

@@ -10,6 +10,7 @@ dies leaves only folders that nothing names. Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from collections import Counter, defaultdict
@@ -23,6 +24,8 @@ from starloom.operators.frames import literal_frame, union_all
 from starloom.scratch import scratch_folder
 from starloom.sources.files import FileSystem, escape_glob
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MissingTableError(StarloomError, LookupError):
     """A store has no table of the name asked for."""
@@ -111,9 +114,25 @@ class Snapshot:
 
     def partitions(self, name: str, column: str, values: Iterable) -> list[str]:
         """The folders of a table that hold the given values of a partition column."""
-        wanted = {(column, str(value)) for value in values}
+        wanted = {(column, _NULL_PARTITION if value is None else str(value)) for value in values}
         return [folder for folder in self.folders[name] if _partition_of(folder) in wanted]
 
+    def partitions_between(self, name: str, column: str, first: int, last: int) -> list[str]:
+        """The folders of a table that hold a range of an integer partition column."""
+        named = ((folder, *_partition_of(folder)) for folder in self.folders[name])
+        return [
+            folder
+            for folder, found, value in named
+            if found == column and value != _NULL_PARTITION and first <= int(value) <= last
+        ]
+
+    def frozen(self) -> Snapshot:
+        """The tables as they are now, even if this is a draft that goes on changing."""
+        state = copy.copy(self)
+        state.folders = {name: list(held) for name, held in dict(self.folders).items()}
+        state.schemas = dict(self.schemas)
+        return state
+
     def scattered(self, name: str, more_than: int = 1) -> list[str]:
         """The folders of those partition values of a table that lie in `more_than` folders."""
         folders = self.folders[name]
@@ -152,9 +171,13 @@ class Draft(Snapshot):
         self.folders[name] = folders
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        """Add rows to a table, creating it if need be, and return the folders written."""
+        """Add rows to a table, creating or widening it if need be; return the folders written."""
         if name not in self:
             self.create(name, rows.schema)
+        known = StructType.fromJson(self.schemas[name])
+        ignored = {*known.names, partition_by}
+        further = [field for field in rows.schema.toNullable() if field.name not in ignored]
+        self.schemas[name] = StructType([*known, *further]).jsonValue()
         folders = self._write(name, rows, partition_by)
         self.folders[name] += folders
         return folders

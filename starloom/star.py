@@ -16,10 +16,18 @@ from starloom.schema import DIM_ARTICLE, DIM_CHANNEL, DIM_CUSTOMER, DIM_DATE, FA
 
 
 class Star:
-    """The fact table and its four dimensions. `read` opens a table when it is first needed."""
+    """The fact table and its four dimensions. `read` opens a table when it is first needed.
 
-    def __init__(self, read: Callable[[Table], DataFrame]):
+    `read_span`, if given, opens only the files that can hold the facts between two date keys.
+    """
+
+    def __init__(
+        self,
+        read: Callable[[Table], DataFrame],
+        read_span: Callable[[int, int], DataFrame] | None = None,
+    ):
         self.table = cache(read)
+        self._read_span = read_span or (lambda first, last: self.facts)
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Star:
@@ -84,8 +92,8 @@ class Star:
         """The star of the facts whose `dim_date` row meets `condition`."""
         days = self.dates.where(condition).select("date_sk")
         # Literal key bounds reach the scan, which then skips the other days' folders and files.
-        first, last = days.agg(F.min("date_sk"), F.max("date_sk")).first()
-        in_span = self.facts.where(F.col("date_sk").between(F.lit(first), F.lit(last)))
+        first, last = days.agg(F.min("date_sk"), F.max("date_sk")).fillna(0).first()
+        in_span = self._read_span(first, last).where(F.col("date_sk").between(first, last))
         return self.with_facts(in_span.join(broadcast_if_tiny(days), "date_sk", "left_semi"))
 
     def sliced(

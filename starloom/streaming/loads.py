@@ -12,15 +12,18 @@ from starloom.operators.joins import relevant_part
 from starloom.schema import BIGINT, CUSTOMERS, DIM_CUSTOMER, DIM_DATE, TEXT, Field, Table
 from starloom.scratch import materialize
 from starloom.session import run_together
+from starloom.sources.patches import patch, read_patched
 from starloom.sources.store import Draft
 from starloom.streaming.runner import start_stream
 from starloom.warehouse.dimensions import build_dates, customer_members, median_age
 from starloom.warehouse.facts import build_facts
-from starloom.warehouse.storage import StarDraft, Warehouse
+from starloom.warehouse.storage import Warehouse
 
 QUARANTINED_LINES = "quarantined_lines"
 APPLIED_UPDATES = Table(
-    "applied_customer_updates", (Field("customer_id_nk", TEXT), Field("last_update_id", BIGINT))
+    "applied_customer_updates",
+    (Field("customer_id_nk", TEXT), Field("last_update_id", BIGINT)),
+    natural_key="customer_id_nk",
 )
 
 
@@ -34,12 +37,15 @@ def start_fact_load(
     """
 
     def append(batch: DataFrame, tables: Draft) -> None:
-        draft = StarDraft(tables, warehouse.rows_for_daily_folders)
-        resolved = build_facts(batch, draft.star())
+        draft = warehouse.draft(tables)
+        resolved, _ = run_together(
+            warehouse.spark,
+            partial(build_facts, batch, draft.star()),
+            partial(draft.insert_missing, DIM_DATE, build_dates(batch)),
+        )
         run_together(
             warehouse.spark,
             partial(draft.append_facts, resolved.facts),
-            partial(draft.insert_missing, DIM_DATE, build_dates(batch)),
             partial(tables.append, QUARANTINED_LINES, resolved.dropped.hint("rebalance")),
         )
 
@@ -53,15 +59,16 @@ def start_customer_upsert(
 
     The id last applied is stored per customer, so redelivered and overtaken records change
     nothing. Missing ages take the median that the dimension had when the stream first ran, which
-    keeps the outcome independent of how the log is cut into batches.
+    keeps the outcome independent of how the log is cut into batches. A batch writes only the rows
+    that it changes, as patches.
     """
 
     def merge(batch: DataFrame, tables: Draft) -> None:
-        draft = StarDraft(tables, warehouse.rows_for_daily_folders)
+        draft = warehouse.draft(tables)
         if APPLIED_UPDATES.name not in tables:
             tables.create(APPLIED_UPDATES.name, APPLIED_UPDATES.schema)
             tables.notes["default_age"] = median_age(draft.star().customers)
-        applied = tables.read(APPLIED_UPDATES.name)
+        applied = read_patched(tables, APPLIED_UPDATES)
         newest = customer_members(_newest_records(batch), tables.notes["default_age"])
         last_applied = F.col("last_update_id")
         winners = materialize(
@@ -70,12 +77,10 @@ def start_customer_upsert(
             .withColumn("last_update_id", F.col("update_id")),
             "updates",
         )
-        unchanged = applied.join(winners, "customer_id_nk", "left_anti")
-        now_applied = unchanged.unionByName(winners.select(*APPLIED_UPDATES.columns))
         run_together(
             warehouse.spark,
-            partial(draft.upsert, DIM_CUSTOMER, winners),
-            partial(tables.replace, APPLIED_UPDATES.name, now_applied),
+            partial(draft.patch, DIM_CUSTOMER, winners),
+            partial(patch, tables, APPLIED_UPDATES, winners),
         )
 
     return start_stream(updates, warehouse.store, "customer_upsert", merge, every)

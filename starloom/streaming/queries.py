@@ -18,6 +18,7 @@ from starloom.schema import (
     RAW_TRANSACTIONS,
     Table,
 )
+from starloom.sources.patches import read_patched
 from starloom.sources.store import output_store
 from starloom.sources.tables import read_star, read_table, table_path
 from starloom.streaming import live, loads
@@ -53,8 +54,8 @@ def stream_customer_upsert(
     stored_key = F.when(F.col("customer_sk") <= last_stored, F.col("customer_sk"))
     published = warehouse.store.snapshot()
     return (
-        published.read(DIM_CUSTOMER.name)
-        .join(published.read(loads.APPLIED_UPDATES.name), "customer_id_nk", "left")
+        read_patched(published, DIM_CUSTOMER)
+        .join(read_patched(published, loads.APPLIED_UPDATES), "customer_id_nk", "left")
         .select(
             "customer_id_nk",
             "customer_sk",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,8 @@ from starloom.schema import ARTICLES, CUSTOMER_TEXTS, CUSTOMERS, Table
 from starloom.scratch import materialize
 from starloom.warehouse import masters
 
+FillAge = Callable[[DataFrame], float | None]
+
 
 class DimensionBatch(NamedTuple):
     """The rows to merge, and the ids of the export that were rejected, each with its problem."""
@@ -51,13 +53,20 @@ def build_channels(transactions: DataFrame) -> DataFrame:
     return transactions.select("sales_channel_id").dropna().distinct()
 
 
+def median_age(customers: DataFrame) -> float | None:
+    return exact_median(customers, "age").first()["median"]
+
+
 def build_customers(
-    transactions: DataFrame, customers: DataFrame, limits: AgeLimits = STANDARD_LIMITS
+    transactions: DataFrame,
+    customers: DataFrame,
+    limits: AgeLimits = STANDARD_LIMITS,
+    fill_age: FillAge = median_age,
 ) -> DimensionBatch:
-    """The customers who bought. Missing ages take the median of these customers alone."""
+    """The customers who bought. Missing ages take what `fill_age` makes of these customers."""
     buyers = transactions.select("customer_id")
     records, rejected = _in_use(masters.screen_customers(customers), buyers, CUSTOMERS)
-    return DimensionBatch(customer_members(records, median_age(records), limits), rejected)
+    return DimensionBatch(customer_members(records, fill_age(records), limits), rejected)
 
 
 def build_articles(transactions: DataFrame, articles: DataFrame) -> DimensionBatch:
@@ -67,10 +76,6 @@ def build_articles(transactions: DataFrame, articles: DataFrame) -> DimensionBat
     return DimensionBatch(records.withColumnRenamed("article_id", "article_id_nk"), rejected)
 
 
-def median_age(customers: DataFrame) -> float | None:
-    return exact_median(customers, "age").first()["median"]
-
-
 def customer_members(
     records: DataFrame, default_age: float | None, limits: AgeLimits = STANDARD_LIMITS
 ) -> DataFrame:

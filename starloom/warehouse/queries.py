@@ -20,6 +20,7 @@ from starloom.operators.keys import highest_key
 from starloom.operators.merge import INSERTED, insert_missing, upsert
 from starloom.operators.sampling import sample_entities
 from starloom.schema import (
+    CUSTOMER_UPDATES,
     DIM_ARTICLE,
     DIM_CHANNEL,
     DIM_CUSTOMER,
@@ -34,7 +35,7 @@ from starloom.session import run_together
 from starloom.sources.extract import LOAD_YEAR, SAMPLE_FRACTION, SAMPLE_SEED
 from starloom.sources.store import output_store
 from starloom.sources.tables import read_star, read_table
-from starloom.warehouse import dimensions, facts
+from starloom.warehouse import dimensions, facts, history
 from starloom.warehouse.dimensions import DimensionBatch
 from starloom.warehouse.storage import working_copy
 
@@ -95,6 +96,26 @@ def build_article_dim(spark: SparkSession, data_dir: str, output: str | None = N
     return batch.members
 
 
+def build_customer_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store every version of every customer with its period of validity, from the change log.
+
+    Periods have no gaps or overlaps. Changes without a customer or a time are stored beside them.
+    """
+    updates = read_table(spark, data_dir, CUSTOMER_UPDATES)
+    draft = output_store(spark, output).draft()
+    run_together(
+        spark,
+        partial(draft.replace, history.CUSTOMER_HISTORY, history.customer_history(updates)),
+        partial(draft.replace, history.UNPLACED_UPDATES, history.unplaced_updates(updates)),
+    )
+    published = draft.publish()
+    if unplaced := published.read(history.UNPLACED_UPDATES).count():
+        log.warning("Set aside %d changes in table %s.", unplaced, history.UNPLACED_UPDATES)
+    return published.read(history.CUSTOMER_HISTORY)
+
+
 def build_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that match the stored dimensions, as facts with new ids.
 
@@ -199,7 +220,7 @@ def _upsert(
     spark: SparkSession, data_dir: str, table: Table, batch: DimensionBatch, output: str | None
 ) -> DataFrame:
     _report_rejected(spark, batch, table, output)
-    merged = upsert(read_table(spark, data_dir, table), batch.members, table)
+    merged = upsert(read_table(spark, data_dir, table), batch.members, table, screened=True)
     stored_key = F.when(F.col("action") != INSERTED, F.col(table.surrogate_key)).alias("stored_sk")
     return (
         output_store(spark, output)

@@ -72,11 +72,19 @@ def test_a_filter_on_the_flat_view_passes_its_salted_joins(star):
     assert "LessThan(price" in scan
 
 
-def test_the_date_slicer_skips_the_folders_of_other_days(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), rows_for_daily_folders=1)
-    warehouse.adopt(star_of(spark, [("2019-01-01", 1, 1, 1), ("2019-01-02", 1, 1, 1)]))
-    (scan,) = scans_of(warehouse.star().sliced(date(2019, 1, 2)).facts, "fact_sales")
-    assert re.search(r"PartitionFilters: .*>= 20190102", scan)
+@pytest.mark.parametrize("folder_per", ["day", "month"])
+def test_the_date_slicer_lists_only_its_own_folders(spark, tmp_path, folder_per):
+    warehouse = Warehouse(spark, str(tmp_path), folder_per)
+    warehouse.adopt(star_of(spark, [(f"2019-0{month}-02", 1, 1, 1) for month in (1, 2, 3)]))
+    february = warehouse.star().sliced(date(2019, 2, 1), date(2019, 2, 28)).facts
+    (file,) = (name for name in february.inputFiles() if "fact_sales" in name)
+    assert "_sk=201902" in file and february.count() == 1
+
+
+@pytest.mark.parametrize("name", ["revenue_by_tone", "cohort_tone_affinity"])
+def test_tones_never_pass_through_one_task(star, name):
+    main_plan = plan_of(REPORTS[name](star)).partition("Subqueries")[0]
+    assert "SinglePartition" not in main_plan
 
 
 def test_a_small_batch_thins_a_large_dimension_before_it_is_shuffled(spark, large_sample_dir):

@@ -13,14 +13,15 @@ from starloom.schema import FACT_SALES, TRANSACTIONS
 from tests.builders import extract_of, frame, line, rows_of
 
 
-def test_thin_and_absent_days_are_incomplete(spark):
-    mondays = {"2019-01-07": 10, "2019-01-14": 4, "2019-01-28": 10, "2019-02-04": 5}
-    lines = [line(day) for day, count in {**mondays, "1970-01-01": 1}.items() for _ in range(count)]
-    days = deliveries.incomplete_days(frame(spark, TRANSACTIONS, lines))
-    assert days.count() == 6
+def test_thin_and_absent_days_are_incomplete_unless_chance_explains_them(spark):
+    mondays = {"2019-01-07": 100, "2019-01-14": 40, "2019-01-28": 100, "2019-02-04": 50}
+    others = {"2019-01-08": 10, "2019-01-15": 2, "2019-01-22": 10, "1970-01-01": 1}
+    lines = [line(day) for day, count in (mondays | others).items() for _ in range(count)]
+    days = deliveries.incomplete_days(deliveries.lines_per_day(frame(spark, TRANSACTIONS, lines)))
+    assert days.count() == 9
     assert rows_of(days.where(F.col("incomplete")), "t_dat", "n_lines", "usual_lines") == [
-        (date(2019, 1, 14), 4, 10),
-        (date(2019, 1, 21), 0, 7.5),
+        (date(2019, 1, 14), 40, 100),
+        (date(2019, 1, 21), 0, 75),
     ]
 
 

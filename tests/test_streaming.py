@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.catalog import QUERIES
 from starloom.schema import CUSTOMER_UPDATES, DIM_CUSTOMER, RAW_TRANSACTIONS, TRANSACTIONS
+from starloom.sources import patches
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.tables import table_path
 from starloom.streaming import live, loads
@@ -111,6 +112,29 @@ def test_customers_keep_their_keys_and_ignore_overtaken_records(spark, warehouse
     ]
 
 
+def test_a_batch_of_one_change_writes_one_row_per_table(spark, warehouse, tmp_path, monkeypatch):
+    warehouse.create()
+
+    def deliver(name: str, *updates: tuple) -> dict[str, int]:
+        """The rows that a batch writes to each table."""
+        before = warehouse.store.snapshot().folders
+        write_parquet(tmp_path / "inbox" / name, CUSTOMER_UPDATES, updates)
+        arriving = read_stream(spark, str(tmp_path / "inbox"), CUSTOMER_UPDATES)
+        loads.start_customer_upsert(arriving, warehouse).awaitTermination()
+        after = warehouse.store.snapshot()
+        new = {name: {*held} - {*before.get(name, ())} for name, held in after.folders.items()}
+        return {name: after.read(name, held).count() for name, held in new.items() if held}
+
+    deliver("a.parquet", *[(key, str(key), 20.0) for key in range(50)])
+    assert list(deliver("b.parquet", (50, "7", 70.0)).values()) == [1, 1]
+    patched = rows_of(warehouse.star().customers)
+
+    monkeypatch.setattr(patches, "MAX_PATCHES", 2)
+    assert deliver("c.parquet", (7, "7", 20.0)) == {"dim_customer": 50, "applied_customer_updates": 50}
+    assert rows_of(warehouse.star().customers) == patched
+    assert sorted(row[2] for row in patched) == [20] * 49 + [70]
+
+
 def test_two_running_streams_can_share_a_warehouse(spark, warehouse, tmp_path):
     warehouse.adopt(star_of(spark, []))
     sales, changes = tmp_path / "sales", tmp_path / "changes"

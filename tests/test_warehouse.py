@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from starloom.errors import StarloomError
 from starloom.quality.constraints import ConstraintViolation
-from starloom.schema import FACT_SALES, PRICE, STAR_TABLES, TRANSACTIONS
+from starloom.schema import CUSTOMER_UPDATES, FACT_SALES, PRICE, STAR_TABLES, TRANSACTIONS
 from starloom.sources.tables import read_star
-from starloom.warehouse import dimensions, queries
+from starloom.warehouse import dimensions, history, queries
 from starloom.warehouse.facts import build_facts
 from starloom.warehouse.storage import Warehouse
 from tests.builders import content_of, extract_of, frame, line, rows_of, star_of
@@ -69,6 +69,23 @@ class TestDimensions:
         assert len({*old, *new}) == len(keys) and min(new) > max(old)
 
 
+def test_only_a_days_last_change_can_open_a_version_of_a_customer(spark):
+    def change(update_id: int, day: int | None, hour: int, age: float | None, customer="ann"):
+        return update_id, customer, age, None, None, None, day and datetime(2019, 1, day, hour)
+
+    log = [change(1, 1, 0, None), change(2, 3, 9, math.nan), change(3, 5, 23, 30.0)] * 2
+    log += [change(4, 5, 8, 99.0), change(5, 9, 0, 31.0), change(6, 9, 0, None)]
+    log += [change(7, None, 0, 1.0), change(8, 2, 0, 1.0, customer=None)]
+    updates = frame(spark, CUSTOMER_UPDATES, log)
+    assert [row[1:6] for row in rows_of(history.customer_history(updates))] == [
+        (1, date(2019, 1, 2), date(2019, 1, 5), 1, None),
+        (2, date(2019, 1, 6), date(2019, 1, 9), 3, 30),
+        (3, date(2019, 1, 10), None, 6, None),
+    ]
+    unplaced = rows_of(history.unplaced_updates(updates), "update_id", "reason")
+    assert unplaced == [(7, "no_time"), (8, "no_customer")]
+
+
 class TestFacts:
     def test_every_line_becomes_a_fact_or_is_dropped_for_a_reason(self, spark):
         faulty = {
@@ -125,9 +142,9 @@ class TestStorage:
         ]
         assert warehouse.store.latest_version() == 0
 
-    @pytest.mark.parametrize("rows_for_daily_folders", [1, 2, 99], ids=["days", "mixed", "months"])
-    def test_a_reload_replaces_only_its_dates(self, spark, tmp_path, rows_for_daily_folders):
-        warehouse = Warehouse(spark, str(tmp_path), rows_for_daily_folders)
+    @pytest.mark.parametrize("folder_per", ["day", "month"])
+    def test_a_reload_replaces_only_its_dates(self, spark, tmp_path, folder_per):
+        warehouse = Warehouse(spark, str(tmp_path), folder_per)
         warehouse.adopt(star_of(spark, self.SALES))
         february_files = warehouse.facts_on([20190201]).inputFiles()
         for _ in range(2):
@@ -141,6 +158,13 @@ class TestStorage:
         assert warehouse.facts_on([20190201]).inputFiles() == february_files
         assert len(february_files) == 1
 
+    def test_the_layout_is_that_of_the_first_version(self, spark, tmp_path):
+        Warehouse(spark, str(tmp_path), "day").create()
+        reopened = Warehouse(spark, str(tmp_path))
+        self.change(reopened, "append_facts", (20190101, 7))
+        (file,) = reopened.star().facts.inputFiles()
+        assert "/date_sk=20190101/" in file
+
     def test_dates_can_be_cleared_without_new_facts(self, spark, warehouse):
         warehouse.adopt(star_of(spark, self.SALES))
         draft = warehouse.draft()
