@@ -15,17 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.catalog import QUERIES, REPORTS
 from starloom.errors import StarloomError
-from starloom.plans import exports, load, publish
+from starloom.plans import deliveries, exports, load, publish, refresh, repair
 from starloom.reports.views import register_views
-from starloom.schema import CUSTOMER_UPDATES, TRANSACTIONS
+from starloom.schema import ARTICLES, CUSTOMER_UPDATES, CUSTOMERS, TRANSACTIONS
 from starloom.session import build_session
 from starloom.sources.database import Database
-from starloom.sources.extract import LOAD_YEAR, SAMPLE_FRACTION, SAMPLE_SEED, Extract
+from starloom.sources.extract import LOAD_YEAR, SAMPLE_FRACTION, SAMPLE_SEED, Extract, read_export
 from starloom.sources.store import TableStore
 from starloom.sources.tables import read_star
 from starloom.streaming import loads
 from starloom.streaming.runner import read_stream
-from starloom.warehouse.storage import Warehouse
+from starloom.warehouse.storage import FACT_FOLDERS, Warehouse
 
 log = logging.getLogger("starloom")
 
@@ -57,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def create(spark: SparkSession, options: Namespace) -> None:
     """Create the five tables, empty or with the rows of an existing star."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse, options.folder_per)
     warehouse.create()
     if options.adopt:
         warehouse.adopt(read_star(spark, options.adopt))
@@ -67,12 +67,37 @@ def load_folder(spark: SparkSession, options: Namespace) -> None:
     """Load one year of a customer sample from the three exports in a folder."""
     warehouse = Warehouse(spark, options.warehouse)
     selection = options.year, options.fraction, options.seed
-    _print_report(load.load_folder(warehouse, options.input, *selection))
+    _print_report(load.load_folder(warehouse, options.input, *selection, _gates(options)))
 
 
 def load_landing(spark: SparkSession, options: Namespace) -> None:
     """Load all CSV deliveries below a folder."""
-    _print_report(load.load_landing_area(Warehouse(spark, options.warehouse), options.input))
+    warehouse = Warehouse(spark, options.warehouse)
+    _print_report(load.load_landing_area(warehouse, options.input, _gates(options)))
+
+
+def apply_deliveries(spark: SparkSession, options: Namespace) -> None:
+    """Load the deliveries below a folder one by one, each only once."""
+    outcomes = deliveries.apply_deliveries(Warehouse(spark, options.warehouse), options.input)
+    for folder, status, n_loaded, _ in outcomes:
+        print(json.dumps({"folder": folder, "status": status, "loaded_facts": n_loaded}))
+    if refused := [outcome.folder for outcome in outcomes if outcome.refusal]:
+        raise StarloomError(f"These deliveries were refused: {', '.join(refused)}.")
+
+
+def refresh_masters(spark: SparkSession, options: Namespace) -> None:
+    """Refresh chosen attributes of customers and articles from the master exports in a folder."""
+    masters = [read_export(spark, options.input, export) for export in (CUSTOMERS, ARTICLES)]
+    warehouse = Warehouse(spark, options.warehouse)
+    texts = refresh.refresh_masters(warehouse, *masters, options.overwrite, options.strict_lengths)
+    ids = texts.select("dimension", "natural_key", "action").distinct()
+    ids.groupBy("dimension", "action").count().orderBy("dimension", "action").show()
+
+
+def repair_orphans(spark: SparkSession, options: Namespace) -> None:
+    """Quarantine the facts that break a foreign key, and refuse such facts from now on."""
+    count = repair.repair_orphans(Warehouse(spark, options.warehouse))
+    print(json.dumps({"quarantined_facts": count}))
 
 
 def catch_up(spark: SparkSession, options: Namespace) -> None:
@@ -86,7 +111,8 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     """Load several whole years in turn. After a stop, the same command resumes."""
     warehouse = Warehouse(spark, options.warehouse)
     extract = Extract.from_folder(spark, options.input)
-    for report in load.backfill(warehouse, extract, options.years, options.name).values():
+    reports = load.backfill(warehouse, extract, options.years, options.name, _gates(options))
+    for report in reports.values():
         _print_report(report)
 
 
@@ -95,7 +121,8 @@ def load_database(spark: SparkSession, options: Namespace) -> None:
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
     extract = Extract.from_folder(spark, options.input)
     batch = extract.narrowed(options.year, options.fraction, options.seed)
-    _print_report(publish.load_database(Database(spark, options.url, login), batch))
+    database = Database(spark, options.url, login)
+    _print_report(publish.load_database(database, batch, _gates(options)))
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -157,19 +184,29 @@ def _parser() -> ArgumentParser:
     sample.add_argument("--year", type=_year, default=LOAD_YEAR, help="a year, or 'all'")
     sample.add_argument("--fraction", type=float, default=SAMPLE_FRACTION, help="1 for everyone")
     sample.add_argument("--seed", type=int, default=SAMPLE_SEED)
+    lengths = ArgumentParser(add_help=False)
+    lengths.add_argument("--strict-lengths", action="store_true", help="stop at an overlong text")
+    gates = ArgumentParser(add_help=False, parents=[lengths])
+    gates.add_argument("--complete-days", action="store_true", help="stop at an incomplete day")
     result = ArgumentParser(add_help=False)
     result.add_argument("--save", metavar="FOLDER", help="a new folder for all rows, as Parquet")
     result.add_argument("--rows", type=int, default=50, help="how many rows to show otherwise")
 
     options = command("create", create, "warehouse")
     options.add_argument("--adopt", metavar="DATA_DIR", help="a folder with the five star tables")
+    options.add_argument("--folder-per", choices=FACT_FOLDERS, default="month")
 
-    command("load", load_folder, "input", "warehouse", shared=[sample])
-    command("load-landing", load_landing, "input", "warehouse")
-    command("load-database", load_database, "input", "url", shared=[sample])
+    command("load", load_folder, "input", "warehouse", shared=[sample, gates])
+    command("load-landing", load_landing, "input", "warehouse", shared=[gates])
+    command("load-database", load_database, "input", "url", shared=[sample, gates])
+    command("apply-deliveries", apply_deliveries, "input", "warehouse")
     command("catch-up", catch_up, "input", "warehouse")
+    command("repair", repair_orphans, "warehouse")
 
-    options = command("backfill", backfill, "input", "warehouse")
+    options = command("refresh", refresh_masters, "input", "warehouse", shared=[lengths])
+    options.add_argument("--overwrite", nargs="*", default=refresh.VOLATILE, metavar="ATTRIBUTE")
+
+    options = command("backfill", backfill, "input", "warehouse", shared=[gates])
     options.add_argument("years", type=int, nargs="+")
     options.add_argument("--name", default="backfill", help="a new name loads all years again")
 
@@ -196,6 +233,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _gates(options: Namespace) -> load.Gates:
+    return load.Gates(options.strict_lengths, options.complete_days)
+
+
 def _year(text: str) -> int | None:
     return None if text == "all" else int(text)
 

@@ -26,15 +26,18 @@ from starloom.plans.load import (
     stage_dimensions,
 )
 from starloom.plans.publish import PublishRefused, adopt_star, load_database
+from starloom.plans.refresh import VOLATILE, refresh_masters
+from starloom.plans.repair import QUARANTINED_FACTS, repair_orphans
 from starloom.quality.constraints import column_profile
 from starloom.reports.views import fact_totals, flat_sales
-from starloom.schema import FACT_SALES, REVENUE, STAR_TABLES
+from starloom.schema import DIM_ARTICLE, DIM_CUSTOMER, FACT_SALES, REVENUE, STAR_TABLES
 from starloom.scratch import materialize
 from starloom.sources.database import Database, embedded_database
 from starloom.sources.extract import LOAD_YEAR, SAMPLE_FRACTION, SAMPLE_SEED, Extract
 from starloom.sources.store import output_store
 from starloom.sources.tables import read_star
 from starloom.star import Star
+from starloom.warehouse.census import Census
 from starloom.warehouse.storage import Warehouse, output_warehouse, working_copy
 
 log = logging.getLogger(__name__)
@@ -131,7 +134,8 @@ def star_backfill_restart(
     """
     warehouse, extract = output_warehouse(spark, output), Extract.from_tables(spark, data_dir)
     backfill(warehouse, extract, years[: years.index(stop_in)])
-    stage_dimensions(warehouse.draft(), extract.narrowed(stop_in))
+    abandoned = extract.narrowed(stop_in)
+    stage_dimensions(warehouse.draft(), abandoned, Census.of(abandoned.transactions))
 
     restarted = Warehouse(spark, warehouse.store.location)
     backfill(restarted, extract, years)
@@ -154,6 +158,51 @@ def star_load_arrivals(
     return _totals_by_month_and_channel(warehouse.star())
 
 
+def star_repair_orphans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Repair a copy of the stored star; total its kept and its quarantined facts by date.
+
+    `broken_keys` names the keys that the facts broke, and is empty for those that stay published.
+    `date_added` marks the days that the date dimension gained.
+    """
+    stored = read_star(spark, data_dir)
+    warehouse = working_copy(spark, stored, output)
+    repair_orphans(warehouse)
+    repaired = warehouse.star()
+    added = repaired.dates.join(stored.dates, "date_sk", "left_anti").select("date_sk", "full_date")
+    return (
+        repaired.facts.withColumn("broken_keys", F.lit(""))
+        .unionByName(warehouse.store.read(QUARANTINED_FACTS))
+        .groupBy("date_sk", "broken_keys")
+        .agg(F.count("*").alias("n_facts"), total("price").alias("revenue"))
+        .join(added, "date_sk", "left")
+        .select(
+            "date_sk",
+            "broken_keys",
+            (F.col("broken_keys") == "").alias("published"),
+            F.col("full_date").isNotNull().alias("date_added"),
+            "n_facts",
+            "revenue",
+        )
+    )
+
+
+def refresh_master_data(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    overwrite: Sequence[str] = VOLATILE,
+    strict: bool = False,
+) -> DataFrame:
+    """Refresh chosen attributes in a copy of both master dimensions; list each text's outcome.
+
+    An id is 'kept' without a record, refused as 'conflicting' or 'too_long', and otherwise
+    'updated' or 'inserted'. Text is never cut.
+    """
+    warehouse = working_copy(spark, read_star(spark, data_dir), output, [DIM_CUSTOMER, DIM_ARTICLE])
+    extract = Extract.from_tables(spark, data_dir)
+    return refresh_masters(warehouse, extract.customers, extract.articles, overwrite, strict)
+
+
 def publish_star_to_database(
     spark: SparkSession, data_dir: str, url: str | None = None, year: int = LOAD_YEAR
 ) -> DataFrame:

@@ -68,6 +68,18 @@ def test_a_refused_job_exits_with_an_error(run, tmp_path, caplog, command):
     assert "No input file for 'transactions'" in caplog.text
 
 
+def test_a_load_of_an_unusable_file_fails_and_publishes_nothing(run, exports, tmp_path, caplog):
+    builders.write_lines(exports / "transactions.csv", "t_dat,customer_id,article_id,Price")
+    run("load", exports, tmp_path / "star", status=1)
+    assert "lacks the columns price" in caplog.text and not (tmp_path / "star").exists()
+
+
+def test_the_maintenance_commands_run(run, exports, tmp_path):
+    assert "missing_file" in run("apply-deliveries", exports, tmp_path / "star", status=1)
+    assert "inserted" in run("refresh", exports, tmp_path / "star", "--overwrite", "postal_code")
+    assert json.loads(run("repair", tmp_path / "star")) == {"quarantined_facts": 0}
+
+
 def test_named_queries_are_listed_and_run(run, sample_dir):
     assert [entry.split(":")[0] for entry in run("list").splitlines()] == list(QUERIES)
     assert "total_revenue" in run("query", sample_dir, "headline_kpis")
