@@ -33,16 +33,17 @@ def range_counts(star: Star) -> tuple[DataFrame, int]:
     numbers = materialize(with_places(names, "tie", "range").select("range", number), "ranges")
     articles = materialize(lookup(ranges, {"range": numbers}, "left").drop("range"), "articles")
     has_range = F.col("number").isNotNull()
+    entry = F.when(has_range, F.struct("number", "count"))
     counts = (
         lookup(star.facts, {"article_sk": articles})
         .groupBy("customer_sk", "number")
         .count()
         .groupBy("customer_sk")
         .agg(
-            F.sort_array(F.collect_list(F.when(has_range, F.struct("number", "count")))).alias("of"),
+            F.sort_array(F.collect_list(entry)).alias("entries"),
             F.sum(F.when(has_range, F.col("count")).otherwise(0)).alias("n_sales"),
         )
-        .select("customer_sk", "of.number", "of.count", "n_sales")
+        .select("customer_sk", "entries.number", "entries.count", "n_sales")
     )
     return counts.toDF("customer_sk", "ranges", "counts", "n_sales"), numbers.count()
 

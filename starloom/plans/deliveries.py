@@ -67,9 +67,10 @@ def delivery_report(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFr
     """Each delivery's status and loaded facts, and those that no later delivery has replaced."""
     published = warehouse.store.snapshot()
     owners = [(int(key), folder) for key, folder in published.notes.get("delivered_by", {}).items()]
+    dates = literal_frame(warehouse.spark, owners, "date_sk long, folder string")
     kept = (
         warehouse.star(published.version)
-        .facts.join(literal_frame(warehouse.spark, owners, "date_sk long, folder string"), "date_sk")
+        .facts.join(dates, "date_sk")
         .groupBy("folder")
         .agg(F.count("*").alias("n_kept"), total("price").alias("kept_revenue"))
     )

@@ -22,7 +22,7 @@ from starloom.warehouse import masters
 from starloom.warehouse.dimensions import customer_members, median_age
 from starloom.warehouse.storage import StarDraft, Warehouse
 
-CONFLICTING, TOO_LONG = "conflicting", "too_long"
+NULL_ID, CONFLICTING, TOO_LONG = "null_id", "conflicting", "too_long"
 
 # The attributes that change between loads.
 VOLATILE = ("club_member_status", "fashion_news_frequency", "department_name", "index_name")
@@ -85,19 +85,16 @@ def _refresh(
     draft: StarDraft, master: _Master, rows: DataFrame, overwrite: Collection[str]
 ) -> DataFrame:
     """Stage one dimension and its refused records; return each id with its `problem`, if any."""
-    export, overlong = master.export, overlong_columns(master.export)
+    export, key = master.export, master.export.natural_key
+    overlong, no_id = overlong_columns(export), F.col(key).isNull()
     problem = first_label(
-        {
-            "null_id": F.col(export.natural_key).isNull(),
-            CONFLICTING: F.col("problem").isNotNull(),
-            TOO_LONG: F.size(overlong) > 0,
-        }
+        {NULL_ID: no_id, CONFLICTING: F.col("problem").isNotNull(), TOO_LONG: F.size(overlong) > 0}
     )
     verdicts = materialize(masters.screen(rows, export).withColumn("problem", problem), export.name)
-    reasons = masters.rejected(verdicts, export).select(export.natural_key, "problem")
-    refused = lookup(rows.select(*export.columns), {export.natural_key: reasons}, "left").select(
+    reasons = masters.rejected(verdicts, export).select(key, "problem")
+    refused = lookup(rows.select(*export.columns), {key: reasons}, "left").select(
         *export.columns,
-        F.coalesce("problem", F.when(F.col(export.natural_key).isNull(), "null_id")).alias("reason"),
+        F.when(no_id, NULL_ID).otherwise(F.col("problem")).alias("reason"),
         overlong.alias("overlong_columns"),
     )
     draft.tables.replace(f"refused_{export.name}", refused.dropna(subset="reason"))

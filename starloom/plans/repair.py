@@ -50,7 +50,8 @@ def broken_facts(star: Star) -> DataFrame:
 
     def dangling(table: Table) -> tuple[str, DataFrame]:
         key = table.primary_key
-        absent = star.facts.select(key).dropna().distinct().join(star.table(table), key, "left_anti")
+        used = star.facts.select(key).dropna().distinct()
+        absent = used.join(star.table(table), key, "left_anti")
         return key, materialize(absent.withColumn(f"broken_{key}", F.lit(key)), "dangling")
 
     absent = dict(run_together(star.spark, *(partial(dangling, table) for table in DIMENSIONS)))

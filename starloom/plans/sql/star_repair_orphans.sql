@@ -7,7 +7,8 @@ WITH checked AS (
            concat_ws(
                ',',
                if(dim_article.article_sk IS NULL, 'article_sk', NULL),
-               if(fact_sales.channel_sk IS DISTINCT FROM dim_channel.channel_sk, 'channel_sk', NULL),
+               if(fact_sales.channel_sk IS DISTINCT FROM dim_channel.channel_sk,
+                  'channel_sk', NULL),
                if(fact_sales.customer_sk IS DISTINCT FROM dim_customer.customer_sk,
                   'customer_sk', NULL),
                if(lacks_date AND NOT date_added, 'date_sk', NULL)

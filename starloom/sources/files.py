@@ -55,7 +55,7 @@ class FileSystem:
     def entries(self, folder: str, below: str = "") -> list[Entry]:
         """Everything directly in a folder, whatever its name, sorted; none if it is absent."""
         listed = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
-        found = [(entry.getPath().toString(), entry.isDirectory(), entry.getLen()) for entry in listed]
+        found = [(one.getPath().toString(), one.isDirectory(), one.getLen()) for one in listed]
         return sorted(Entry(below, path.rpartition("/")[2], path, *rest) for path, *rest in found)
 
     def tree(self, folder: str, below: str = "") -> list[Entry]:

@@ -110,7 +110,8 @@ class TestCustomers:
             (3, "ann", None, "LEFT", None, None, datetime(2019, 1, 2)),
             (2, "ann", None, "OVERTAKEN", None, None, datetime(2019, 1, 2)),
         ]
-        report = membership.revenue_by_status_at_sale(lines, frame(spark, CUSTOMER_UPDATES, changes))
+        log = frame(spark, CUSTOMER_UPDATES, changes)
+        report = membership.revenue_by_status_at_sale(lines, log)
         assert rows_of(report, "has_record", "club_member_status", "n_lines", "n_customers") == [
             (False, None, 1, 1),
             (True, "ACTIVE", 1, 1),

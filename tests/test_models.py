@@ -96,7 +96,8 @@ def test_both_taste_models_learn_among_twenty_thousand_ranges(spark):
     star = star_of(spark, sales, customers, articles)
 
     segments = dict(rows_of(taste.taste_segments(star, n_segments=2), "customer_sk", "segment"))
-    assert segments[0] != segments[1] and all(segments[key] == segments[key % 2] for key in segments)
+    assert segments[0] != segments[1]
+    assert all(segments[key] == segments[key % 2] for key in segments)
     export = frame(spark, RAW_CUSTOMERS, [(name, 20.0 + 40 * (key % 2)) for key, name in customers])
     predicted = rows_of(ages.predict_ages(star, export, n_folds=2), "known_age", "predicted_age")
     assert np.mean([abs(known - guess) for known, guess in predicted]) <= 0.8 * 20

@@ -130,7 +130,8 @@ def test_a_batch_of_one_change_writes_one_row_per_table(spark, warehouse, tmp_pa
     patched = rows_of(warehouse.star().customers)
 
     monkeypatch.setattr(patches, "MAX_PATCHES", 2)
-    assert deliver("c.parquet", (7, "7", 20.0)) == {"dim_customer": 50, "applied_customer_updates": 50}
+    folded_in = deliver("c.parquet", (7, "7", 20.0))
+    assert folded_in == {"dim_customer": 50, "applied_customer_updates": 50}
     assert rows_of(warehouse.star().customers) == patched
     assert sorted(row[2] for row in patched) == [20] * 49 + [70]
 
