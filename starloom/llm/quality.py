@@ -148,7 +148,7 @@ def _repeated_words(all_words: Column) -> Column:
 
 
 def _window_hashes(all_words: Column, width: int) -> Column:
-    """A hash of the `width` words from each place on, built from halves. `width` is a power of 2."""
+    """A hash of the `width` words, a power of 2, from each place on. It is built from halves."""
     if width == 1:
         return F.transform(all_words, lambda word: F.xxhash64(word))
     half = width // 2

@@ -12,7 +12,7 @@ from starloom.llm.packing import pack
 from starloom.llm.quality import STATISTICS, judge_quality, learn_quality_rules
 from starloom.llm.sharding import assign_shards, with_slots
 from starloom.llm.shingles import Similarity
-from starloom.llm.text import byte_count, word_count
+from starloom.llm.text import byte_count, or_empty, word_count
 from starloom.llm.token_counts import count_tokens
 from starloom.llm.token_files import ids_checksum, read_token_files, write_token_files
 from starloom.scratch import materialize, scratch_folder
@@ -77,13 +77,16 @@ def token_file_export(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
-    """Each document's place in shards of equal bytes, split by language, source and size."""
+    """Each document's place in shards of equal bytes, split by language, source and size.
+
+    A null text has no bytes, and so the checksum 0.
+    """
     described = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
         "lang",
         "source",
         (byte_count("text") + RECORD_OVERHEAD_BYTES).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
     )
     dimensions = ["lang", "source", F.log("size")]
     sharded = assign_shards(

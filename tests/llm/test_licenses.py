@@ -75,7 +75,8 @@ def test_a_file_inherits_from_the_nearest_licence_file_above_it(shuffling_spark)
 
 def test_odd_rows_are_all_returned(spark):
     rows = [("LICENSE-b", MIT), ("LICENSE-a", MIT), ("a/x", None), ("a/x", None), ("", "")]
-    found = scan_licenses(with_clashing_columns(files(spark, [*rows, (None, APACHE), (None, None)])))
+    rows += [(None, APACHE), (None, None)]
+    found = scan_licenses(with_clashing_columns(files(spark, rows)))
     assert rows_of(found, "path", "license", "license_path", "file") == [
         (None, None, None, "theirs"),
         (None, "Apache-2.0", None, "theirs"),

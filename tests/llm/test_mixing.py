@@ -69,8 +69,9 @@ def test_the_order_depends_on_the_seed_and_not_on_partitions(spark):
 
 
 def test_sources_without_a_weight_are_listed_but_not_drawn(spark):
-    stream = mix(sized(spark, a=1, muted=1, new=1), schedules(spark, a=[1, 1], muted=[0, 0]), "size")
-    assert rows_of(stream, "source", "draws", "position")[3:] == [("muted", 0, None), ("new", 0, None)]
+    plans = schedules(spark, a=[1, 1], muted=[0, 0])
+    undrawn = mix(sized(spark, a=1, muted=1, new=1), plans, "size").where("source <> 'a'")
+    assert rows_of(undrawn, "source", "draws", "position") == [("muted", 0, None), ("new", 0, None)]
 
 
 @pytest.mark.parametrize("weights", [[1], [1, -1], [1, None], [1, math.nan], None])

@@ -23,7 +23,7 @@ def recall_of(found, vectors: np.ndarray, query_ids: range) -> float:
     """The share of the true five nearest that were found, after checking ranks and scores."""
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     rows, hits = rows_of(found), 0
-    assert [row[:2] for row in rows] == [(query, rank) for query in query_ids for rank in range(1, 6)]
+    assert [row[:2] for row in rows] == [(query, n) for query in query_ids for n in range(1, 6)]
     for query, _, neighbour, score in rows:
         cosines = units @ units[query]
         cosines[query] = -2

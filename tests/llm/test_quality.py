@@ -26,7 +26,8 @@ def labels(spark, rows):
 def test_statistics_are_as_counted_by_hand(spark):
     run = "a b c d e f g h"
     texts = [f"{run} x {run} i", "ha " * 9, "ha " * 8, "#é🧦\n \n#é🧦\n \n#é🧦\r\n<a|b>"]
-    assert rows_of(judge_quality(documents(spark, enumerate(texts)), DecisionList()), *BASE_COLUMNS) == [
+    judged = judge_quality(documents(spark, enumerate(texts)), DecisionList())
+    assert rows_of(judged, *BASE_COLUMNS) == [
         (0, 18, 18, 0, 0, 16, True),
         (1, 9, 18, 0, 0, 9, True),
         (2, 8, 16, 0, 0, 0, True),

@@ -38,12 +38,15 @@ def test_the_median_is_weighted_by_bytes(spark):
 
 def test_a_point_that_holds_half_of_all_rows_is_divided(shuffling_spark):
     chance = random.Random(0)
-    rows = [(chance.paretovariate(0.5), chance.random(), chance.randint(1, 99)) for _ in range(2000)]
+    rows = [
+        (chance.paretovariate(0.5), chance.random(), chance.randint(1, 99)) for _ in range(2000)
+    ]
     crowded = points(shuffling_spark, rows + [(1.5, 0.5, 50)] * 2000)
     sharded = with_slots(assign_shards(crowded, ["x", "y"], "size", shards=7, group="x")).toPandas()
     sizes = sharded.groupby("shard")["size"].sum()
     assert len(sizes) == 7 and (sizes / sizes.mean() - 1).abs().max() < 0.02
-    assert all(sorted(slots) == list(range(len(slots))) for _, slots in sharded.groupby("shard").slot)
+    for _, slots in sharded.groupby("shard").slot:
+        assert sorted(slots) == list(range(len(slots)))
 
 
 def test_dates_keep_their_order_and_unusable_numbers_come_lowest(spark):
