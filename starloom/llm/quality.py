@@ -27,6 +27,7 @@ FEATURES = {
     "words_per_line": ("n_words", "n_lines"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
+    "doubled_word_share": ("n_doubled_words", "n_words"),
 }
 
 
@@ -92,6 +93,9 @@ def _measured(rows: DataFrame) -> DataFrame:
     def matches(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))
 
+    def is_doubled(word: Column, place: Column) -> Column:
+        return word == F.get("words", place - 1)
+
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -99,6 +103,7 @@ def _measured(rows: DataFrame) -> DataFrame:
         "n_sentence_ends": matches("[.!?]"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_digits": matches("[0-9]"),
+        "n_doubled_words": F.size(F.filter("words", is_doubled)),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
     }

@@ -80,6 +80,14 @@ def test_conjunctions_are_recovered_from_noisy_labels(spark):
     assert len(learned.rules) <= 4 and any(" AND " in rule for rule in learned.rules)
 
 
+def test_stuttering_that_the_base_rules_miss_is_learned(spark):
+    # The junk is made up for the test.
+    junk = [" ".join(f"{word} " * 4 for word in prose(seed, 50).split()) for seed in range(20)]
+    docs = documents(spark, enumerate([*junk, *(prose(seed, 200) for seed in range(20))]))
+    rules = learn_quality_rules(docs, labels(spark, [(n, int(n >= 20)) for n in range(10, 30)]))
+    assert [row.kept for row in judge_quality(docs, rules).collect()] == [False] * 20 + [True] * 20
+
+
 def test_the_first_rule_that_holds_is_named(spark):
     # The junk is made up for the test.
     texts = [prose(0, 30), prose(1, 30).upper(), prose(2, 30).upper().replace(" ", "$ ")]
