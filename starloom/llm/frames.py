@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +25,6 @@ def unwrap(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*own, *results)
 
 
-def constant(value: Any, data_type: str) -> Column:
-    """A nested Python value as one literal, without a call to the JVM for each element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def once(value: Column) -> Column:
     """A column to select that is computed once per row, however often later steps use it.
 

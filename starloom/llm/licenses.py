@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import constant, let, unwrap, wrap
+from starloom.functions.columns import constant
+from starloom.llm.frames import let, unwrap, wrap
 from starloom.llm.license_templates import TEMPLATES
 from starloom.operators.joins import broadcast_if_tiny, lookup
 from starloom.scratch import materialize

@@ -14,8 +14,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import as_column
-from starloom.llm.frames import constant, once, unwrap, wrap
+from starloom.functions.columns import as_column, constant
+from starloom.llm.frames import once, unwrap, wrap
 from starloom.llm.offsets import in_hashed_lanes, in_ranged_lanes, lane_starts, with_offsets
 from starloom.operators.joins import broadcast_if_tiny
 from starloom.scratch import materialize

@@ -10,8 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import as_column
-from starloom.llm.frames import constant, quotient, unwrap, wrap
+from starloom.functions.columns import as_column, constant
+from starloom.llm.frames import quotient, unwrap, wrap
 from starloom.llm.offsets import in_ranged_lanes, with_offsets
 from starloom.scratch import materialize
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.columns import as_column
-from starloom.llm.frames import constant, once, quotient, unwrap, wrap
+from starloom.functions.columns import as_column, constant
+from starloom.llm.frames import once, quotient, unwrap, wrap
 from starloom.llm.offsets import in_hashed_lanes, with_offsets
 from starloom.scratch import materialize
 
