@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from starloom.llm import token_groups
-from starloom.llm.frames import unwrap, wrap
+from starloom.llm.frames import quotient, unwrap, wrap
+from starloom.llm.offsets import in_ranged_lanes, with_offsets
 from starloom.llm.shingles import Similarity, shingle_sets
 from starloom.llm.token_groups import GROUP_MEMBERS, Group, Links, Member
 from starloom.llm.workers import offsets_of, slices, supply_workers
@@ -38,6 +39,8 @@ from starloom.scratch import materialize
 
 # Step 1 counts the shingles in one range of hashes: the share that a link may lack, plus this.
 SCREEN_MARGIN = 0.1
+# Sets are sorted by so many of their smallest hashes.
+LANDMARKS = 8
 # A token's row of the matrix is joined in pieces of this many groups.
 ROW_PIECE = 256
 BROADCAST_KEY_BYTES = 16 * 1024**2
@@ -129,8 +132,9 @@ def _components(docs: DataFrame, similarity: Similarity, group_size: int) -> Dat
     columns = dict.fromkeys(("node", "root", "n_links"), "long")
     links = _links(groups, similarity, token_groups.summarise, columns)
 
+    components = connected_components(links.select("node", "root").toDF("a", "b"))
     connected = materialize(
-        classes.join(connected_components(links.select("node", "root").toDF("a", "b")), "node", "left")
+        classes.join(components, "node", "left")
         .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .select(
             "digest",
@@ -152,57 +156,81 @@ def _components(docs: DataFrame, similarity: Similarity, group_size: int) -> Dat
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set by its `digest`, its size, its `spare` shingles and those `screened`."""
+    """Each row's set by its `digest`, its size, its `spare` shingles, and its lowest hashes."""
     supply_workers(docs.sparkSession)
     screened_below = min(int((1 - similarity.threshold + SCREEN_MARGIN - 0.5) * 2**64), 2**63 - 1)
 
     def describe(sets: list[np.ndarray]) -> list:
         sizes = np.array([len(tokens) for tokens in sets], np.int64)
         screened = [tokens[: tokens.searchsorted(screened_below)] for tokens in sets]
-        return [list(map(xxh3_128_digest, sets)), sizes, similarity.spare(sizes), _lists(screened)]
+        smallest = [tokens[:LANDMARKS] for tokens in sets]
+        digests = list(map(xxh3_128_digest, sets))
+        return [digests, sizes, similarity.spare(sizes), _lists(screened), _lists(smallest)]
 
-    columns = "digest binary, n_shingles long, spare long, screened array<long>"
+    columns = (
+        "digest binary, n_shingles long, spare long, screened array<long>, smallest array<long>"
+    )
     described = _with_sets(docs.select(_key().alias("key"), "text"), similarity, describe, columns)
-    return materialize(described.withColumn("node", F.monotonically_increasing_id()), "profiles")
+    return materialize(described.withColumn("row", F.monotonically_increasing_id()), "profiles")
 
 
 def _open_classes(profiles: DataFrame) -> DataFrame:
-    """The distinct sets that may have a link, each with a `node`, its `copies` and first `key`."""
+    """The distinct sets that may have a link, each with its `copies` and its first `key`."""
     unshared = (
-        profiles.select("node", F.explode("screened").alias("token"))
+        profiles.select("row", F.explode("screened").alias("token"))
         .groupBy("token")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .agg(F.min("row").alias("row"), F.count("*").alias("holders"))
         .where(F.col("holders") == 1)
-        .groupBy("node")
+        .groupBy("row")
         .agg(F.count("*").alias("unshared"))
     )
     classes = (
         profiles.where(F.col("n_shingles") > 0)
-        .join(unshared, "node", "left")
+        .join(unshared, "row", "left")
         .where(F.coalesce("unshared", F.lit(0)) <= F.col("spare"))
+        .groupBy("digest", "smallest")
+        .agg(F.count("*").alias("copies"), F.min("key").alias("key"))
+    )
+    return _numbered_by_likeness(materialize(classes, "classes"))
+
+
+def _numbered_by_likeness(classes: DataFrame) -> DataFrame:
+    """Give each class an `anchor` and a `node` number, close to those of similar classes.
+
+    Two sets share their smallest hash with a chance equal to their Jaccard index. In a crowd of
+    near copies, though, each edit that hashes low would split off a group of its own. So hashes
+    much rarer than the set's other small ones are passed over.
+    """
+    hashes = classes.select("digest", F.explode("smallest").alias("token"))
+    counts = materialize(hashes.groupBy("token").count(), "landmarks")
+    counted = F.sort_array(F.collect_list(F.struct("token", "count")))
+    typical = F.filter("counted", lambda found: 2 * found["count"] >= F.col("median"))
+    marked = (
+        lookup(hashes, {"token": counts})
         .groupBy("digest")
-        .agg(F.min("node").alias("node"), F.count("*").alias("copies"), F.min("key").alias("key"))
+        .agg(counted.alias("counted"), F.median("count").alias("median"))
+        .select("digest", typical["token"].alias("landmarks"))
+        .join(classes.drop("smallest"), "digest")
     )
-    return materialize(classes, "classes")
+    order = ("landmarks", "digest")
+    numbered = with_offsets(in_ranged_lanes(marked, *order), F.lit(0), F.lit(1), *order)
+    placed = numbered.withColumns({"anchor": F.col("landmarks")[0], "node": F.col("offset")})
+    return materialize(placed.drop("landmarks", "offset"), "classes")
 
 
 def _groups(docs: DataFrame, classes: DataFrame, similarity: Similarity, size: int) -> DataFrame:
-    """The classes in groups. Ranges, unlike hashes, divide a crowd of near copies among tasks."""
+    """The classes in groups. Tasks get runs of `size` nodes, so they share any crowd."""
     wanted = broadcast_if_tiny(classes.drop("digest"), BROADCAST_KEY_BYTES)
     texts = docs.select(_key().alias("key"), "text").join(wanted, "key").drop("key")
     sets = _with_sets(texts, similarity, lambda sets: [_lists(sets)], "tokens array<long>")
-    sets = materialize(sets.withColumn("smallest", F.slice("tokens", 1, 8)), "sets")
 
     def form(rows: Iterator[Row]) -> Iterator[Row]:
         members = (Member(**row) for row in rows)
         return (group.to_row() for group in token_groups.form_groups(members, size))
 
-    ordered = (
-        sets.repartitionByRange(shuffle_partitions(sets), "smallest", "node")
-        .sortWithinPartitions("smallest", "node")
-        .drop("smallest")
-    )
-    return materialize(_map_rows(ordered, form, f"group long, {Group.SCHEMA}"), "groups")
+    runs = sets.repartition(shuffle_partitions(sets), quotient(F.col("node"), size))
+    groups = _map_rows(runs.sortWithinPartitions("node"), form, f"group long, {Group.SCHEMA}")
+    return materialize(groups, "groups")
 
 
 def _outward_parts(groups: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,7 +256,7 @@ def _outward_parts(groups: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _qualifying_pairs(parts: DataFrame) -> DataFrame:
-    """The pairs of groups, `query` and `target`, whose unions hold enough of each other's probes."""
+    """The pairs of a `query` and a `target` group that hold enough of each other's probes."""
     cells = parts.select(
         "group",
         "needed_hits",
@@ -238,9 +266,10 @@ def _qualifying_pairs(parts: DataFrame) -> DataFrame:
     matrix = cells.select(
         "token", F.pmod(F.xxhash64("group"), pieces).alias("piece"), F.col("group").alias("other")
     )
-    probes = cells.where("is_probe").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return (
-        probes.join(matrix, ["token", "piece"])
+        cells.where("is_probe")
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        .join(matrix, ["token", "piece"])
         .where(F.col("group") != F.col("other"))
         .groupBy("group", "other", "needed_hits")
         .count()

@@ -20,15 +20,16 @@ _TOKENS_AT_ONCE = 8192
 
 
 class Member(NamedTuple):
-    """A distinct set of `tokens`, which so many `copies` among the documents have."""
+    """A distinct set of `tokens` that so many `copies` have. Similar sets share their `anchor`."""
 
     node: int
     copies: int
+    anchor: int
     tokens: np.ndarray
 
 
 class Group(NamedTuple):
-    """Members by `nodes`, `copies` and `sizes`; their union, `tokens`; and bits for who holds each."""
+    """Members by `nodes`, `copies` and `sizes`, their union `tokens`, and its `holders` as bits."""
 
     nodes: np.ndarray
     copies: np.ndarray
@@ -43,7 +44,7 @@ class Group(NamedTuple):
 
     @classmethod
     def of(cls, members: list[Member]) -> Group:
-        nodes, copies, sets = zip(*members, strict=True)
+        nodes, copies, _, sets = zip(*members, strict=True)
         sizes = np.array([len(tokens) for tokens in sets])
         tokens, rows = np.unique(np.concatenate(sets), return_inverse=True)
         holders = np.zeros((len(tokens), (len(members) + 7) // 8), np.uint8)
@@ -82,17 +83,14 @@ class Links(NamedTuple):
 
 
 def form_groups(members: Iterable[Member], most_members: int = GROUP_MEMBERS) -> Iterator[Group]:
-    """Cut sets that come sorted by their smallest tokens into groups that share the smallest.
-
-    Two sets share it with a chance equal to their Jaccard index. A repeated member counts once.
-    """
+    """Cut sorted members into groups that share an anchor. A repeated member counts once."""
     waiting: list[Member] = []
     tokens = 0
     for member in members:
         if waiting and member.node == waiting[-1].node:
             continue
         is_full = len(waiting) >= most_members or tokens >= GROUP_TOKENS
-        if waiting and (is_full or member.tokens[0] != waiting[0].tokens[0]):
+        if waiting and (is_full or member.anchor != waiting[0].anchor):
             yield Group.of(waiting)
             waiting, tokens = [], 0
         waiting.append(member)

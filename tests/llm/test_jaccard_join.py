@@ -63,7 +63,8 @@ def test_no_link_is_lost_or_invented(shuffling_spark, words, threshold, group_si
         for a, b in combinations(first_ids, 2)
         if Fraction(len(a & b), len(a | b)) >= Fraction(threshold)
     ]
-    docs, similarity = documents(shuffling_spark, enumerate(texts)), Similarity(words, float(threshold))
+    docs = documents(shuffling_spark, enumerate(texts))
+    similarity = Similarity(words, float(threshold))
     assert expected and rows_of(jaccard_pairs(docs, similarity, group_size)) == sorted(expected)
 
 
@@ -82,7 +83,7 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 
 def test_a_group_whose_union_is_too_far_is_not_opened():
     def group(node: int, *sets: range) -> Group:
-        return Group.of([Member(node + n, 1, np.array(tokens)) for n, tokens in enumerate(sets)])
+        return Group.of([Member(node + n, 1, 0, np.array(held)) for n, held in enumerate(sets)])
 
     query, similarity = group(0, range(10)), Similarity(threshold=0.8)
     assert token_groups.links_between(query, group(1, range(7)), similarity) is None
@@ -113,8 +114,8 @@ def test_odd_rows_each_get_a_row(spark):
 def test_exactly_one_row_of_a_component_stays(spark):
     copies = [(None, prose(1, 60).upper()), (9, prose(5, 40_000) + " more")]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, [*ODD_ROWS, *copies])))
-    expected = with_clashing_columns(documents(spark, [ODD_ROWS[0], ODD_ROWS[2], *ODD_ROWS[4:]]))
-    assert rows_of(kept) == rows_of(expected)
+    expected = [ODD_ROWS[0], ODD_ROWS[2], *ODD_ROWS[4:11], copies[1], ODD_ROWS[12]]
+    assert rows_of(kept) == rows_of(with_clashing_columns(documents(spark, expected)))
 
 
 def test_no_documents_give_no_rows(spark):
