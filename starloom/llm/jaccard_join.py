@@ -10,7 +10,8 @@
    pass the bound on the whole union.
 
 No step loses a link, short of two shingles of one pair of documents sharing a 64-bit hash. Texts
-are read twice and not shuffled, unless the classes of step 2 are too many to broadcast.
+are read twice and not shuffled, unless the classes of step 2 are too many to broadcast. A crowd of
+n near copies costs about (n / 256)² / 2 small matrix products, and a row per document for each.
 """
 
 from __future__ import annotations
@@ -60,10 +61,10 @@ def jaccard_components(
     - `component_id`: the smallest `doc_id` that links reach from it, its own included;
     - `n_links`: the number of other rows that it links with directly.
 
-    A text with fewer words than a shingle is one shingle. A null text or one without words links
-    with nothing. Repeated rows link with each other. A null id names a class or component only if
-    it has no other. Further columns are ignored. No documents give no rows. `group_size` changes
-    only the cost.
+    Texts of any length are compared whole. One with fewer words than a shingle is one shingle. A
+    null text or one without words links with nothing. Repeated rows link with each other. A null id
+    names a class or component only if it has no other. Further columns are ignored. No documents
+    give no rows. `group_size` changes only the cost.
     """
     return _components(docs, similarity, group_size).select(
         "key.doc_id",

@@ -43,11 +43,11 @@ def scan_licenses(
 ) -> DataFrame:
     """The rows of `files` (path, text) without their texts, each with its licence.
 
-    A header may stand anywhere in a text. Compared are its lines and sentences with one of the
-    `CUES`, the stretch from the first such line to the last, and the whole of a licence file. Of
-    a file's matches from `min_cosine` up, that which covers most template text wins, and a bare
-    reservation of rights loses to any licence. A file without a match inherits from the nearest
-    directory with a licence file. An unrecognised licence file passes on `UNKNOWN`.
+    A header may stand anywhere in a text of any length. Compared are its lines and sentences with
+    one of the `CUES`, the stretch from the first such line to the last, and the whole of a licence
+    file. Of a file's matches from `min_cosine` up, that which covers most template text wins, and a
+    bare reservation of rights loses to any licence. A file without a match inherits from the
+    nearest directory with a licence file. An unrecognised licence file passes on `UNKNOWN`.
 
     Added, in place of columns with these names: `license`; `origin` ('header', 'license_file' or
     'inherited'); `license_path`, the file that states it; the `cosine` and the matching `notice`,

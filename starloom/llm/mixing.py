@@ -34,7 +34,8 @@ def mix(
 
     `schedules` holds a `source` and its `weights`, one for each of the rising `knots`. The budget
     is `share` times the sum of `size`. No source gives more than `max_epochs` times what it has;
-    the excess goes to the others by weight. Each source meets its target to half a document.
+    the excess goes to the others by weight. Documents are drawn whole, however long, so each source
+    meets its target to half a document.
 
     Added, in place of columns with these names: `size`, `source_size`, the source's `target`, the
     document's number of `draws`, and this draw's `epoch`, `moment` on the scale of the knots and

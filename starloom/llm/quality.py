@@ -75,8 +75,9 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     - `rule`: the first of `rules` that rejects a document that passed the base, else null;
     - `kept`: neither rejects it.
 
-    A null text is empty: its counts are 0 and it fails the base. Every row is judged on its own,
-    whatever its other columns hold. No documents give no rows.
+    A null text is empty: its counts are 0 and it fails the base. A very long one is measured whole,
+    in n log n time. Every row is judged on its own, repeated or not, whatever its other columns
+    hold. No documents give no rows.
     """
     judged = (
         _measured(wrap(docs, text="text"))

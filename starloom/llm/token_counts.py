@@ -33,8 +33,9 @@ def count_tokens(
     or padding. A special token's string inside a text is one token. The broadcast table holds up
     to `table_size` pre-tokens, in less than 70 bytes each.
 
-    A null or empty text has 0 tokens, and bytes that are not UTF-8 count as U+FFFD. Every row is
-    counted on its own, repeated or not. No documents give no rows.
+    A null or empty text has 0 tokens, and bytes that are not UTF-8 count as U+FFFD. A very long
+    text is counted whole, in about twenty times its size of memory. Every row is counted on its
+    own, repeated or not. No documents give no rows.
     """
     spark = docs.sparkSession
     supply_workers(spark)

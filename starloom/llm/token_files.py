@@ -67,9 +67,10 @@ def write_token_files(
     named in `metadata` are stored too; others are ignored, whatever their names. The manifest is
     written last, so a folder without it is unfinished.
 
-    A null or empty text gives only the end id. Null ids come first. Rows with equal ids are all
-    kept, ordered by a hash of their text. No documents give a folder that reads as empty. Raises
-    ValueError if a metadata column is named like one of the format's own.
+    A null or empty text gives only the end id, and a very long one a single long list. Null ids
+    come first. Rows with equal ids are all kept, ordered by a hash of their text. No documents give
+    a folder that reads as empty. Raises ValueError if a metadata column is named like one of the
+    format's own.
     """
     if clashing := _RESERVED.intersection(name.lower() for name in metadata):
         raise ValueError(f"Token files use these names themselves: {sorted(clashing)}.")
