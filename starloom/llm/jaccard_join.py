@@ -16,14 +16,12 @@ n near copies costs about (n / 256)² / 2 small matrix products, and a row per d
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
@@ -32,7 +30,7 @@ from starloom.llm.frames import quotient, unwrap, wrap
 from starloom.llm.offsets import in_ranged_lanes, with_offsets
 from starloom.llm.shingles import Similarity, shingle_sets
 from starloom.llm.token_groups import GROUP_MEMBERS, Group, Links, Member
-from starloom.llm.workers import offsets_of, slices, supply_workers
+from starloom.llm.workers import Row, list_array, map_rows, slices, supply_workers
 from starloom.operators.components import connected_components
 from starloom.operators.frames import shuffle_partitions, spread
 from starloom.operators.joins import broadcast_if_tiny, lookup
@@ -46,10 +44,6 @@ LANDMARKS = 8
 ROW_PIECE = 256
 BROADCAST_KEY_BYTES = 16 * 1024**2
 
-_BATCH_VALUES = 2**20
-
-Row = dict[str, Any]
-
 
 def jaccard_components(
     docs: DataFrame, similarity: Similarity = Similarity(), group_size: int = GROUP_MEMBERS
@@ -166,7 +160,7 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
         screened = [tokens[: tokens.searchsorted(screened_below)] for tokens in sets]
         smallest = [tokens[:LANDMARKS] for tokens in sets]
         digests = list(map(xxh3_128_digest, sets))
-        return [digests, sizes, similarity.spare(sizes), _lists(screened), _lists(smallest)]
+        return [digests, sizes, similarity.spare(sizes), list_array(screened), list_array(smallest)]
 
     columns = (
         "digest binary, n_shingles long, spare long, screened array<long>, smallest array<long>"
@@ -223,14 +217,14 @@ def _groups(docs: DataFrame, classes: DataFrame, similarity: Similarity, size: i
     """The classes in groups. Tasks get runs of `size` nodes, so they share any crowd."""
     wanted = broadcast_if_tiny(classes.drop("digest"), BROADCAST_KEY_BYTES)
     texts = docs.select(_key().alias("key"), "text").join(wanted, "key").drop("key")
-    sets = _with_sets(texts, similarity, lambda sets: [_lists(sets)], "tokens array<long>")
+    sets = _with_sets(texts, similarity, lambda sets: [list_array(sets)], "tokens array<long>")
 
     def form(rows: Iterator[Row]) -> Iterator[Row]:
         members = (Member(**row) for row in rows)
         return (group.to_row() for group in token_groups.form_groups(members, size))
 
     runs = sets.repartition(shuffle_partitions(sets), quotient(F.col("node"), size))
-    groups = _map_rows(runs.sortWithinPartitions("node"), form, f"group long, {Group.SCHEMA}")
+    groups = map_rows(runs.sortWithinPartitions("node"), form, f"group long, {Group.SCHEMA}")
     return materialize(groups, "groups")
 
 
@@ -252,7 +246,7 @@ def _outward_parts(groups: DataFrame, similarity: Similarity) -> DataFrame:
                 yield part
 
     probing = "spreads array<long>, probes array<boolean>, needed_hits long"
-    parts = _map_rows(groups.join(shared, "group"), cut, f"group long, {Group.SCHEMA}, {probing}")
+    parts = map_rows(groups.join(shared, "group"), cut, f"group long, {Group.SCHEMA}, {probing}")
     return materialize(parts, "outward")
 
 
@@ -308,8 +302,8 @@ def _links(
         pairs = spread(pairs, side).join(parts.select(F.col("group").alias(side), *named), side)
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
-    reports = _map_rows(groups.where(F.size("nodes") > 1), within, arrays).unionByName(
-        _map_rows(pairs, between, arrays)
+    reports = map_rows(groups.where(F.size("nodes") > 1), within, arrays).unionByName(
+        map_rows(pairs, between, arrays)
     )
     return materialize(reports.select(F.inline(F.arrays_zip(*columns))), "links")
 
@@ -326,33 +320,3 @@ def _with_sets(
             yield pa.record_batch([*rows.drop_columns("text").columns, *described], schema.names)
 
     return texts.mapInArrow(shingle, schema)
-
-
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    lengths = [len(values) for values in arrays]
-    return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(arrays))
-
-
-def _map_rows(
-    rows: DataFrame, function: Callable[[Iterator[Row]], Iterable[Row]], columns: str
-) -> DataFrame:
-    """Stream each partition through `function`, as dictionaries whose lists are numpy arrays."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
-
-    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-        for batch in batches:
-            values = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-            names = batch.schema.names
-            yield from (dict(zip(names, row, strict=True)) for row in zip(*values, strict=True))
-
-    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, values = [], 0
-        for row in function(unpacked(batches)):
-            waiting.append(row)
-            values += sum(np.size(value) + 16 for value in row.values())
-            if values >= _BATCH_VALUES:
-                yield pa.RecordBatch.from_pylist(waiting, schema)
-                waiting, values = [], 0
-        yield pa.RecordBatch.from_pylist(waiting, schema)
-
-    return rows.mapInArrow(mapped, columns)
