@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextvars import Context
@@ -47,7 +48,7 @@ def supply_workers(spark: SparkSession) -> None:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         # Executors may join at any time, so the archive must outlive any scratch scope.
-        path = f"{Context().run(scratch_folder, spark, 'code')}/starloom-workers.zip"
+        path = f"{Context().run(scratch_folder, spark, 'code')}/starloom-{uuid.uuid4().hex}.zip"
         FileSystem(spark, path).create(path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied.add(spark.sparkContext)
