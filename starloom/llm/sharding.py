@@ -27,6 +27,7 @@ HISTOGRAM_BINS = 1024
 # A median is close enough once it is known within this share of one shard's bytes.
 TOLERANCE = 0.01
 
+_TIE_BITS = GROUP_BITS + ID_BITS
 _TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -59,7 +60,7 @@ def assign_shards(
     Nodes are split until they hold about `target_bytes` of `size`, or into exactly `shards`
     leaves. A shard then differs from the mean by little more than the largest document. Numbers
     and times keep their order; other dimensions are ordered by a hash, which keeps equal values
-    together. Widths are measured against the whole table's.
+    together. Widths are measured against the whole table's, and of equal ones the first is split.
 
     Ties are ordered by `group` and then by `doc_id`, so a frequent value or a large group is
     divided where balance demands it, and only there. Rows that are equal in all of these stay
@@ -138,7 +139,7 @@ def _key(axis: int, low: float | None, high: float | None) -> Column:
     # Halving first keeps the difference of any two doubles finite.
     share = (F.coalesce(F.col("point")[axis], F.lit(low)) / 2 - low / 2) / (high / 2 - low / 2)
     step = (share * (2**COORDINATE_BITS - 1)).cast("long")
-    return F.shiftleft(step, GROUP_BITS + ID_BITS) + F.col("tie")
+    return F.shiftleft(step, _TIE_BITS) + F.col("tie")
 
 
 def _middle(node: Column) -> Column:
@@ -181,9 +182,9 @@ def _widest_axes(points: DataFrame, axes: int, shards: int) -> dict[int, _Search
     summary = points.groupBy("node").agg(F.sum("size"), _extents("keys", axes))
     searches = {}
     for node, total, extents in summary.collect():
-        axis, (low, high) = max(enumerate(extents), key=lambda found: found[1][1] - found[1][0])
-        own = _shards_of(node, shards)
-        searches[node] = _Search(axis, low, high, total * own.index(node) // len(own))
+        widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in extents]
+        axis, own = widths.index(max(widths)), _shards_of(node, shards)
+        searches[node] = _Search(axis, *extents[axis], total * own.index(node) // len(own))
     return searches
 
 
