@@ -81,8 +81,8 @@ def taste_segments(star: Star, n_segments: int = 6, seed: int = 0) -> DataFrame:
 
 def _distance(centres: list[list[float]]) -> Column:
     """From a profile to its centre: the centre's length, corrected where the profile is not 0."""
-    centre = constant(centres, "array<array<double>>")[F.col("segment")]
+    centre = F.get(constant(centres, "array<array<double>>"), "segment")
     squares = [sum(value * value for value in values) for values in centres]
     corrections = F.zip_with("ranges", "shares", lambda at, own: own * (own - 2 * centre[at]))
-    start = constant(squares, "array<double>")[F.col("segment")]
+    start = F.get(constant(squares, "array<double>"), "segment")
     return F.sqrt(F.greatest(F.aggregate(corrections, start, lambda a, b: a + b), F.lit(0.0)))
