@@ -12,7 +12,6 @@ from starloom.functions.text import main_tone
 from starloom.operators.joins import lookup
 from starloom.operators.series import with_year_to_date
 from starloom.operators.totals import sales_by
-from starloom.scratch import materialize
 from starloom.star import Star
 
 
@@ -32,9 +31,9 @@ def headline_kpis(star: Star) -> DataFrame:
 def revenue_by_tone(star: Star) -> DataFrame:
     """The treemap: revenue, sales and revenue share of each main colour tone."""
     coloured = star.articles.where(F.col("colour_group_name").isNotNull())
-    by_tone = sales_by(star.facts, {"article_sk": _tones(coloured)}, ["main_tone"])
-    tones = materialize(by_tone, "tones")
-    share = ratio("revenue", tones.select(F.sum("revenue")).scalar())
+    tones = sales_by(star.facts, {"article_sk": _tones(coloured)}, ["main_tone"])
+    # With both measures in the total, Spark reuses the tones' shuffle instead of scanning again.
+    share = ratio("revenue", tones.select(F.struct(*summed_measures())).scalar()["revenue"])
     return tones.select("main_tone", "revenue", "n_sales", share.alias("revenue_share"))
 
 

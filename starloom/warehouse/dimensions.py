@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,8 @@ from starloom.warehouse import masters
 
 FillAge = Callable[[DataFrame], float | None]
 
+_FEW_AGES = 1000
+
 
 class DimensionBatch(NamedTuple):
     """The rows to merge, and the ids of the export that were rejected, each with its problem."""
@@ -54,7 +58,16 @@ def build_channels(transactions: DataFrame) -> DataFrame:
 
 
 def median_age(customers: DataFrame) -> float | None:
-    return exact_median(customers, "age").first()["median"]
+    """The exact median. Ages repeat so much that one small histogram nearly always gives it."""
+    counts = customers.dropna(subset="age").groupBy("age").count()
+    histogram = sorted(counts.take(_FEW_AGES + 1))
+    if len(histogram) > _FEW_AGES:
+        return exact_median(counts, "age", weight=F.col("count")).first()["median"]
+    if not histogram:
+        return None
+    ends = list(accumulate(count for _, count in histogram))
+    middle = ((ends[-1] + 1) // 2, ends[-1] // 2 + 1)
+    return sum(histogram[bisect_left(ends, place)].age for place in middle) / 2
 
 
 def build_customers(

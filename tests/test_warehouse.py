@@ -33,6 +33,11 @@ class TestDimensions:
             ("c", 40, "Gen X"),
         ]
 
+    @pytest.mark.parametrize("distinct", [1, 2, 1000, 1001])
+    def test_the_median_is_exact_for_few_and_for_many_distinct_ages(self, spark, distinct):
+        ages = spark.range(3 * distinct).select((F.col("id") % distinct / 10).alias("age"))
+        assert dimensions.median_age(ages) == pytest.approx((distinct - 1) / 20)
+
     def test_without_any_known_age_everyone_is_a_boomer(self, spark):
         members = self.customers(spark, "a", [("a",)]).members
         assert rows_of(members, "age", "generation_cohort") == [(None, "Boomer")]
