@@ -39,7 +39,7 @@ class Hashing:
     first_radius: float = 0.25
     growth: float = 1.25
     shard_vectors: int = 16_384
-    block_queries: int = 512
+    block_queries: int = 16_384
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -76,11 +76,14 @@ def nearest_neighbours(
         _usable(queries).withColumn("number", F.monotonically_increasing_id()), "queries"
     )
     shards = max(math.ceil(vectors.count() / hashing.shard_vectors), 1)
-    blocks = max(math.ceil(asked.count() / hashing.block_queries), 1)
+    # Every block gets a copy of the vectors, so there are no more than memory and idle cores ask.
+    per_shard = vectors.sparkSession.sparkContext.defaultParallelism // shards
+    blocks = max(math.ceil(asked.count() / hashing.block_queries), per_shard, 1)
 
     def tiles(rows: DataFrame, shard: Column, block: Column):
         placed = rows.withColumn("shard", shard).withColumn("block", block)
-        return spread(placed, "shard", "block").groupBy("shard", "block", "dimensions")
+        tile = ("shard", "block", "dimensions")
+        return spread(placed, *tile).groupBy(*tile)
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search(shard, block, k, hashing)
@@ -138,7 +141,10 @@ class SortedProjections:
             needed = math.sqrt(max(2 - 2 * scores[-1], 0)) if len(ids) == k else self._widest
             if radius >= needed:
                 return ids, scores
-            radius = min(radius * self._hashing.growth, needed)
+            # Once vectors are about to pass, half steps keep the last windows from overshooting.
+            growth = self._hashing.growth
+            is_close = collisions.max(where=waiting, initial=0) * growth >= self._threshold
+            radius = min(radius * (math.sqrt(growth) if is_close else growth), needed)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
