@@ -49,8 +49,10 @@ def with_offsets(
     """
     starts = lane_starts(rows, group, weight) if starts is None else starts
     in_stretch = Window.partitionBy("stretch").orderBy(*order)
+    # Only with identical key types does the join's shuffle also serve the window.
+    stretch = _stretch(group).cast(starts.schema["stretch"].dataType)
     return (
-        rows.withColumn("stretch", _stretch(group))
+        rows.withColumn("stretch", stretch)
         .join(starts, "stretch")
         .withColumn("offset", F.col("start") + _sum_before(weight, in_stretch))
         .drop("stretch", "lane", "total", "start")

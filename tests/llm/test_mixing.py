@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from starloom.llm.text import word_count
 from starloom.operators.frames import literal_frame
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns, words_of
+from tests.test_plans import plan_of
 
 
 def sized(spark, **counts: int):
@@ -95,6 +97,12 @@ def test_odd_rows_are_all_accounted_for(spark):
     assert {(row.offset, row["odd.name"]) for row in stream} == {("theirs", "theirs")}
 
 
+def test_texts_are_shuffled_once_to_be_summed_and_once_to_be_sorted(shuffling_spark):
+    stream = mix(sized(shuffling_spark, a=2), schedules(shuffling_spark, a=[1, 1]), "size")
+    shuffles = re.findall(r"\) Exchange\nInput .*doc_id", plan_of(stream))
+    assert len(shuffles) == 2
+
+
 def test_no_documents_give_no_rows(spark):
     assert mix(sized(spark), schedules_in_turn(sized(spark), [[1, 1]]), "size").isEmpty()
 
