@@ -10,8 +10,9 @@
    pass the bound on the whole union.
 
 No step loses a link, short of two shingles of one pair of documents sharing a 64-bit hash. Texts
-are read twice and not shuffled, unless the classes of step 2 are too many to broadcast. A crowd of
-n near copies costs about (n / 256)² / 2 small matrix products, and a row per document for each.
+are read twice and not shuffled, unless the classes of step 2 are too many to broadcast. To connect
+a crowd of n near copies takes about n / 64 small matrix products. To count or list its links takes
+(n / 256)² / 2.
 """
 
 from __future__ import annotations
@@ -27,12 +28,13 @@ from xxhash import xxh3_128_digest
 
 from starloom.llm import token_groups
 from starloom.llm.frames import quotient, unwrap, wrap
+from starloom.llm.group_links import Comparison, all_links, spanning_links
 from starloom.llm.offsets import in_ranged_lanes, with_offsets
 from starloom.llm.shingles import Similarity, shingle_sets
 from starloom.llm.token_groups import GROUP_MEMBERS, Group, Links, Member
 from starloom.llm.workers import Row, list_array, map_rows, slices, supply_workers
 from starloom.operators.components import connected_components
-from starloom.operators.frames import shuffle_partitions, spread
+from starloom.operators.frames import shuffle_partitions
 from starloom.operators.joins import broadcast_if_tiny, lookup
 from starloom.scratch import materialize
 
@@ -40,32 +42,34 @@ from starloom.scratch import materialize
 SCREEN_MARGIN = 0.1
 # Sets are sorted by so many of their smallest hashes.
 LANDMARKS = 8
-# A token's row of the matrix is joined in pieces of this many groups.
-ROW_PIECE = 256
 BROADCAST_KEY_BYTES = 16 * 1024**2
 
 
 def jaccard_components(
-    docs: DataFrame, similarity: Similarity = Similarity(), group_size: int = GROUP_MEMBERS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    group_size: int = GROUP_MEMBERS,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row for each row of `docs` (doc_id, text), with what the join found out about it.
 
     - `n_shingles`: the size of its set;
     - `class_id`: the smallest `doc_id` with the same set;
     - `component_id`: the smallest `doc_id` that links reach from it, its own included;
-    - `n_links`: the number of other rows that it links with directly.
+    - `n_links`: the number of other rows that it links with directly. Without `count_links` this
+      column is left out, and a crowd of near copies need not be compared pair by pair.
 
     Texts of any length are compared whole. One with fewer words than a shingle is one shingle. A
     null text or one without words links with nothing. Repeated rows link with each other. A null id
     names a class or component only if it has no other. Further columns are ignored. No documents
     give no rows. `group_size` changes only the cost.
     """
-    return _components(docs, similarity, group_size).select(
+    return _components(docs, similarity, group_size, count_links).select(
         "key.doc_id",
         "n_shingles",
         F.col("class_key.doc_id").alias("class_id"),
         F.col("component_key.doc_id").alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -84,7 +88,8 @@ def jaccard_pairs(
         return {"a": a, "b": b, "jaccard": links.jaccard}
 
     groups = _groups(docs, classes, similarity, group_size)
-    found = _links(groups, similarity, pairs, {"a": "long", "b": "long", "jaccard": "double"})
+    arrays = "a array<long>, b array<long>, jaccard array<double>"
+    found = all_links(groups, Comparison(similarity, pairs, arrays))
     keys = {end: classes.select("node", "key").toDF(end, f"key_{end}") for end in "ab"}
     return lookup(found, keys).select(
         F.least("key_a", "key_b")["doc_id"].alias("class_id"),
@@ -100,8 +105,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     link with nothing, so they all stay.
     """
     contested = (
-        _components(docs, similarity, GROUP_MEMBERS)
-        .where(F.col("n_links") > 0)
+        _components(docs, similarity, GROUP_MEMBERS, count_links=False)
+        .where("is_linked")
         .groupBy("key", (F.col("key") == F.col("component_key")).alias("stays"))
         .count()
         .where(~F.col("stays") | (F.col("count") > 1))
@@ -120,34 +125,41 @@ def _key() -> Column:
     return F.struct(unnamed, "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def _components(docs: DataFrame, similarity: Similarity, group_size: int) -> DataFrame:
+def _components(
+    docs: DataFrame, similarity: Similarity, group_size: int, count_links: bool
+) -> DataFrame:
     profiles = _profiles(docs, similarity)
     classes = _open_classes(profiles)
     groups = _groups(docs, classes, similarity, group_size)
-    columns = dict.fromkeys(("node", "root", "n_links"), "long")
-    links = _links(groups, similarity, token_groups.summarise, columns)
+    nodes = classes.select("node", "digest", "copies", F.col("key").alias("class_key"))
+    if count_links:
+        links = all_links(groups, Comparison(similarity))
+        nodes = _with_link_counts(nodes, links)
+    else:
+        links = spanning_links(groups, similarity)
 
     components = connected_components(links.select("node", "root").toDF("a", "b"))
     connected = materialize(
-        classes.join(components, "node", "left")
-        .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .select(
-            "digest",
-            F.col("key").alias("class_key"),
-            F.coalesce("component", "node").alias("component"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-        .where(F.col("n_links") > 0),
+        nodes.join(components, "node", "left")
+        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+        .withColumn("component", F.coalesce("component", "node"))
+        .drop("node", "copies"),
         "connected",
     )
     firsts = connected.groupBy("component").agg(F.min("class_key").alias("component_key"))
     named = materialize(lookup(connected, {"component": firsts}), "components")
-    return lookup(profiles, {"digest": named}, "left").select(
-        "key",
-        "n_shingles",
-        *(F.coalesce(name, "key").alias(name) for name in ("class_key", "component_key")),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    found = lookup(profiles.select("key", "digest", "n_shingles"), {"digest": named}, "left")
+    if count_links:
+        found = found.fillna({"n_links": 0})
+    keys = {name: F.coalesce(name, "key") for name in ("class_key", "component_key")}
+    return found.withColumns({**keys, "is_linked": F.col("component").isNotNull()})
+
+
+def _with_link_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `n_links`. A row links with the rows of linked classes, and with its own copies."""
+    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    return nodes.join(counts, "node", "left").withColumn("n_links", n_links)
 
 
 def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -224,90 +236,10 @@ def _groups(docs: DataFrame, classes: DataFrame, similarity: Similarity, size: i
         return (group.to_row() for group in token_groups.form_groups(members, size))
 
     runs = sets.repartition(shuffle_partitions(sets), quotient(F.col("node"), size))
-    groups = map_rows(runs.sortWithinPartitions("node"), form, f"group long, {Group.SCHEMA}")
+    groups = map_rows(runs.sortWithinPartitions("node"), form, Group.SCHEMA)
     return materialize(groups, "groups")
 
 
-def _outward_parts(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `token_groups.outward_part` of each group that has one."""
-    matrix = groups.select("group", F.explode("tokens").alias("token"))
-    spreads = matrix.groupBy("token").agg(F.count("*").alias("spread")).where(F.col("spread") > 1)
-    shared = (
-        lookup(matrix, {"token": materialize(spreads, "spreads")}, row_id="group")
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("token", "spread"))).alias("shared"))
-        .select("group", "shared.token", "shared.spread")
-    )
-
-    def cut(rows: Iterator[Row]) -> Iterator[Row]:
-        for row in rows:
-            group = Group.from_row(row)
-            if part := token_groups.outward_part(group, row["token"], row["spread"], similarity):
-                yield part
-
-    probing = "spreads array<long>, probes array<boolean>, needed_hits long"
-    parts = map_rows(groups.join(shared, "group"), cut, f"group long, {Group.SCHEMA}, {probing}")
-    return materialize(parts, "outward")
-
-
-def _qualifying_pairs(parts: DataFrame) -> DataFrame:
-    """The pairs of a `query` and a `target` group that hold enough of each other's probes."""
-    cells = parts.select(
-        "group",
-        "needed_hits",
-        F.inline(F.arrays_zip("tokens", "spreads", "probes")).alias("token", "spread", "is_probe"),
-    )
-    pieces = F.ceil(F.col("spread") / ROW_PIECE)
-    matrix = cells.select(
-        "token", F.pmod(F.xxhash64("group"), pieces).alias("piece"), F.col("group").alias("other")
-    )
-    return (
-        cells.where("is_probe")
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .join(matrix, ["token", "piece"])
-        .where(F.col("group") != F.col("other"))
-        .groupBy("group", "other", "needed_hits")
-        .count()
-        .where(F.col("count") >= F.col("needed_hits"))
-        .groupBy(
-            F.least("group", "other").alias("query"), F.greatest("group", "other").alias("target")
-        )
-        .count()
-        .where(F.col("count") == 2)
-        .drop("count")
-    )
-
-
-def _links(
-    groups: DataFrame,
-    similarity: Similarity,
-    report: Callable[[Links], dict[str, np.ndarray]],
-    columns: dict[str, str],
-) -> DataFrame:
-    """The `columns` that `report` makes of the links in each group and each qualifying pair."""
-
-    def within(rows: Iterator[Row]) -> Iterator[Row]:
-        return (report(token_groups.links_within(Group.from_row(row), similarity)) for row in rows)
-
-    def between(rows: Iterator[Row]) -> Iterator[Row]:
-        for row in rows:
-            query, target = Group.from_row(row, "query_"), Group.from_row(row, "target_")
-            if links := token_groups.links_between(query, target, similarity):
-                yield report(links)
-
-    parts = _outward_parts(groups, similarity)
-    pairs = _qualifying_pairs(parts)
-    for side in ("query", "target"):
-        named = [F.col(name).alias(f"{side}_{name}") for name in Group._fields]
-        pairs = spread(pairs, side).join(parts.select(F.col("group").alias(side), *named), side)
-
-    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
-    reports = map_rows(groups.where(F.size("nodes") > 1), within, arrays).unionByName(
-        map_rows(pairs, between, arrays)
-    )
-    return materialize(reports.select(F.inline(F.arrays_zip(*columns))), "links")
-
-
 def _with_sets(
     texts: DataFrame, similarity: Similarity, describe: Callable[[list], list], columns: str
 ) -> DataFrame:

@@ -33,12 +33,10 @@ reached AS (
     UNION
     SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
 ),
-direct AS (
-    SELECT doc_id, min(other_id) FILTER (n_common = n_either) AS class_id, count(*) - 1 AS n_links
-    FROM links
-    GROUP BY doc_id
+classes AS (
+    SELECT doc_id, min(other_id) AS class_id FROM links WHERE n_common = n_either GROUP BY doc_id
 )
 SELECT doc_id, coalesce(n_shingles, 0) AS n_shingles, min(other_id) AS component_id,
-       coalesce(class_id, doc_id) AS class_id, coalesce(n_links, 0) AS n_links
-FROM reached LEFT JOIN sizes USING (doc_id) LEFT JOIN direct USING (doc_id)
+       coalesce(class_id, doc_id) AS class_id
+FROM reached LEFT JOIN sizes USING (doc_id) LEFT JOIN classes USING (doc_id)
 GROUP BY ALL

@@ -113,6 +113,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component among those that share 90% of their three-word shingles."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return jaccard_components(docs, Similarity(words=3, threshold=0.9)).select(
-        "doc_id", "n_shingles", "component_id", "class_id", "n_links"
-    )
+    found = jaccard_components(docs, Similarity(words=3, threshold=0.9), count_links=False)
+    return found.select("doc_id", "n_shingles", "component_id", "class_id")

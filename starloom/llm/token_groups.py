@@ -15,6 +15,8 @@ GROUP_TOKENS = 2**20
 # Probing a few more tokens than necessary lets the matrix demand several hits instead of one.
 EXTRA_PROBES = 7
 EXTRA_PROBE_SPREAD = 4
+# In place of a component, for members that are not known to share one.
+NO_CROWD = -1
 
 _TOKENS_AT_ONCE = 8192
 
@@ -38,8 +40,8 @@ class Group(NamedTuple):
     holders: np.ndarray
 
     SCHEMA = (
-        "nodes array<long>, copies array<long>, sizes array<long>, tokens array<long>, "
-        "holders binary"
+        "group long, nodes array<long>, copies array<long>, sizes array<long>, "
+        "tokens array<long>, holders binary"
     )
 
     @classmethod
@@ -60,6 +62,10 @@ class Group(NamedTuple):
     def to_row(self) -> dict[str, Any]:
         return {"group": self.nodes[0], **self._asdict(), "holders": self.holders.tobytes()}
 
+    def held_by(self, member: int) -> np.ndarray:
+        """For each of `tokens`, whether the member in this place holds it."""
+        return (self.holders[:, member // 8] & (0x80 >> member % 8)) > 0
+
     def held(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         """Who holds these rows of `tokens`, as token-by-member matrices of bounded height."""
         for start in range(0, len(rows), _TOKENS_AT_ONCE):
@@ -72,6 +78,67 @@ class Group(NamedTuple):
         return np.flatnonzero(similarity.reaches(overlaps, self.sizes))
 
 
+class Part(NamedTuple):
+    """A `group` cut down to tokens that other groups hold too, and in how many groups each is."""
+
+    group: Group
+    spreads: np.ndarray
+
+    SCHEMA = (
+        f"{Group.SCHEMA}, spreads array<long>, probes array<int>, needed_hits long, "
+        "widest_probe long, crowd long"
+    )
+
+    @classmethod
+    def from_row(cls, row: Mapping[str, Any]) -> Part:
+        return cls(Group.from_row(row), row["spreads"])
+
+    @classmethod
+    def pooled(cls, parts: list[Part]) -> Part:
+        groups = [part.group for part in parts]
+        members = [
+            Member(node, group.copies[place], 0, group.tokens[group.held_by(place)])
+            for group in groups
+            for place, node in enumerate(group.nodes)
+        ]
+        sizes = np.concatenate([group.sizes for group in groups])
+        _, firsts = np.unique(np.concatenate([group.tokens for group in groups]), return_index=True)
+        spreads = np.concatenate([part.spreads for part in parts])[firsts]
+        return cls(Group.of(members)._replace(sizes=sizes), spreads)
+
+    def only(self, members: np.ndarray) -> Part:
+        """Some members, with the tokens that they hold."""
+        *columns, tokens, _ = self.group
+        blocks = self.group.held(np.arange(len(tokens)))
+        holders = np.vstack([np.packbits(block[:, members], axis=1) for block in blocks])
+        used = holders.any(axis=1)
+        chosen = (column[members] for column in columns)
+        return Part(Group(*chosen, tokens[used], holders[used]), self.spreads[used])
+
+    def to_row(self, similarity: Similarity, crowd: int = NO_CROWD) -> dict[str, Any]:
+        """The part with its `probes`: for each token, how many members look it up in the matrix.
+
+        A member probes with its rarest tokens, more than a partner may lack. The union of any
+        group with a partner therefore holds at least `needed_hits` of the probed tokens.
+        """
+        rarest_first = np.argsort(self.spreads, kind="stable")
+        probes, needed_hits = np.zeros(len(self.spreads), np.int32), []
+        for member, size in enumerate(self.group.sizes.tolist()):
+            own = rarest_first[self.group.held_by(member)[rarest_first]]
+            may_lack = similarity.spare(size) - (size - len(own))
+            further = self.spreads[own[may_lack : may_lack + 1 + EXTRA_PROBES]]
+            needed_hits.append(np.count_nonzero(further <= EXTRA_PROBE_SPREAD * further[0]))
+            probes[own[: may_lack + needed_hits[-1]]] += 1
+        return {
+            **self.group.to_row(),
+            "spreads": self.spreads,
+            "probes": probes,
+            "needed_hits": min(needed_hits),
+            "widest_probe": self.spreads[probes > 0].max(),
+            "crowd": crowd,
+        }
+
+
 class Links(NamedTuple):
     """Linked pairs as places in the `query` and the `target` group, with their Jaccard index."""
 
@@ -100,32 +167,55 @@ def form_groups(members: Iterable[Member], most_members: int = GROUP_MEMBERS) ->
 
 
 def outward_part(
-    group: Group, shared: np.ndarray, spreads: np.ndarray, similarity: Similarity
-) -> dict[str, Any] | None:
-    """What other groups can see of one, given its `shared` tokens and in how many groups each is.
+    group: Group,
+    shared: np.ndarray,
+    spreads: np.ndarray,
+    least_sizes: np.ndarray,
+    similarity: Similarity,
+) -> Part | None:
+    """The members that may link outside their group, with the group's `shared` tokens.
 
-    That is the members with enough shared tokens to link outside, and those tokens. `probes` marks
-    each member's rarest ones, more than a partner may lack. The union of any group with a partner
-    holds at least `needed_hits` of the marked tokens.
+    No set that holds a token is smaller than the token's entry in `least_sizes`. A partner that
+    shares n of a member's tokens is thus at least as large as the nth smallest of their entries.
     """
     rows = np.searchsorted(group.tokens, shared)
-    members = group.could_link(rows, similarity)
-    if not len(members):
-        return None
-    holders = np.vstack([np.packbits(block[:, members], axis=1) for block in group.held(rows)])
-    used = holders.any(axis=1)
-    shared, spreads, holders = shared[used], spreads[used], holders[used]
-    part = Group(group.nodes[members], group.copies[members], group.sizes[members], shared, holders)
-
-    rarest_first = np.argsort(spreads, kind="stable")
-    probes, needed_hits = np.zeros(len(shared), bool), []
-    for member, size in enumerate(part.sizes.tolist()):
-        own = rarest_first[holders[rarest_first, member // 8] & 0x80 >> member % 8 > 0]
-        may_lack = similarity.spare(size) - (size - len(own))
-        further = spreads[own[may_lack : may_lack + 1 + EXTRA_PROBES]]
-        needed_hits.append(np.count_nonzero(further <= EXTRA_PROBE_SPREAD * further[0]))
-        probes[own[: may_lack + needed_hits[-1]]] = True
-    return {**part.to_row(), "spreads": spreads, "probes": probes, "needed_hits": min(needed_hits)}
+    visible = group._replace(tokens=shared, holders=group.holders[rows])
+
+    def has_fitting_size(member: int) -> bool:
+        partner_sizes = np.sort(least_sizes[visible.held_by(member)])
+        overlaps = np.arange(1, len(partner_sizes) + 1)
+        unions = group.sizes[member] + np.maximum(partner_sizes - overlaps, 0)
+        return similarity.reaches(overlaps, unions).any()
+
+    members = list(filter(has_fitting_size, group.could_link(rows, similarity).tolist()))
+    return Part(visible, spreads).only(np.array(members)) if members else None
+
+
+def separate_crowds(labelled: Iterable[tuple[Part, np.ndarray]]) -> Iterator[tuple[Part, int]]:
+    """Regroup parts, given each member's component, and name the crowd of each new part.
+
+    The majority of a part stays together, with its component as crowd. The strays that one crowd
+    leaves over are pooled, so that they fill few groups.
+    """
+    pool: list[Part] = []
+    pooled_from = NO_CROWD
+    for part, components in labelled:
+        names, counts = np.unique(components, return_counts=True)
+        crowd = names[counts.argmax()] if 2 * counts.max() >= len(components) else NO_CROWD
+        if crowd == NO_CROWD or len(names) == 1:
+            yield part, crowd
+            continue
+        yield part.only(components == crowd), crowd
+        strays = part.only(components != crowd)
+        sizes = np.concatenate([waiting.group.sizes for waiting in (*pool, strays)])
+        is_full = len(sizes) > GROUP_MEMBERS or sizes.sum() > GROUP_TOKENS
+        if pool and (is_full or crowd != pooled_from):
+            yield Part.pooled(pool), NO_CROWD
+            pool = []
+        pool.append(strays)
+        pooled_from = crowd
+    if pool:
+        yield Part.pooled(pool), NO_CROWD
 
 
 def links_within(group: Group, similarity: Similarity) -> Links:

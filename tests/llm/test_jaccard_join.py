@@ -10,13 +10,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starloom.llm import queries, token_groups
+from starloom.llm import group_links, queries, token_groups
 from starloom.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
 from starloom.llm.shingles import Similarity, shingle_sets
-from starloom.llm.token_groups import Group, Member
+from starloom.llm.token_groups import NO_CROWD, Group, Member, Part
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, stated_by, with_clashing_columns
 
+STATED = ("doc_id", "n_shingles", "component_id", "class_id")
+
 
 def shingles_of(text: str | None, width: int) -> frozenset:
     words = (text or "").encode().lower().split()
@@ -39,6 +41,33 @@ def mutated_texts(seed: int, count: int) -> list[str]:
     return [" ".join(words) for words in texts]
 
 
+def crowd_of(count: int, seed: int, most_edits: int) -> list[str]:
+    """Near copies of one text, each with up to so many words replaced, added or left out."""
+    chance, texts = random.Random(seed), []
+    for number in range(count):
+        words = prose(seed, 100).split()
+        for _ in range(chance.randint(1, most_edits)):
+            place, (old, new) = chance.randrange(90), chance.choice([(1, 1), (0, 1), (1, 0)])
+            words[place : place + old] = [f"edit{number}"] * new
+        texts.append(" ".join(words))
+    return texts
+
+
+def link_counts(docs) -> list[tuple[int, int]]:
+    """Each id with the number of other texts that share 90% of its three-word shingles."""
+    sets = {doc_id: shingles_of(text, 3) for doc_id, text in rows_of(docs, "doc_id", "text")}
+    counts = dict.fromkeys(sets, 0)
+    for a, b in combinations(sorted(sets, key=lambda doc_id: len(sets[doc_id])), 2):
+        if sets[a] and 10 * len(sets[a]) >= 9 * len(sets[b]):
+            is_link = 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b])
+            counts[a], counts[b] = counts[a] + is_link, counts[b] + is_link
+    return sorted(counts.items())
+
+
+def group(node: int, *sets: range) -> Group:
+    return Group.of([Member(node + n, 1, 0, np.array(held)) for n, held in enumerate(sets)])
+
+
 @pytest.mark.parametrize("width", [1, 3, 5])
 def test_hashed_sets_overlap_as_the_shingles_do(width):
     texts = [None, "", " ", "a", "A\vb", " a b ", "b a", "a b a b a b a", "É é", "é é", "a\xa0b"]
@@ -71,8 +100,37 @@ def test_no_link_is_lost_or_invented(shuffling_spark, words, threshold, group_si
 def test_components_and_link_counts_hold_across_many_small_groups(shuffling_spark):
     docs = documents(shuffling_spark, enumerate([None, "", *mutated_texts(7, 400)]))
     found = jaccard_components(docs, Similarity(3, 0.9), group_size=4)
-    columns = ("doc_id", "n_shingles", "component_id", "class_id", "n_links")
-    assert rows_of(found, *columns) == stated_by("near_duplicate_components.sql", docs)
+    assert rows_of(found, *STATED) == stated_by("near_duplicate_components.sql", docs)
+    assert rows_of(found, "doc_id", "n_links") == link_counts(docs)
+
+
+def test_crowds_with_strays_keep_their_exact_components(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(group_links, "CROWDED_SPREAD", 3)
+    texts = [*crowd_of(200, 1, 4), *crowd_of(100, 2, 2), *mutated_texts(7, 150)]
+    docs = documents(shuffling_spark, enumerate(texts))
+    found = jaccard_components(docs, Similarity(3, 0.9), group_size=6, count_links=False)
+    assert rows_of(found, *STATED) == stated_by("near_duplicate_components.sql", docs)
+
+
+def test_a_crowd_is_connected_without_opening_every_pair_of_its_groups(spark, monkeypatch):
+    opened, between = [], group_links.Comparison.between
+
+    def counting(comparison, pairs, groups):
+        opened.append(pairs.count() / groups.count())
+        return between(comparison, pairs, groups)
+
+    monkeypatch.setattr(group_links.Comparison, "between", counting)
+    docs = documents(spark, enumerate(crowd_of(3000, 1, 1)))
+    found = jaccard_components(docs, group_size=8, count_links=False)
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 3000)]
+    assert sum(opened) <= group_links.HUBS
+
+
+def test_link_counts_hold_on_the_sample(spark, sample_dir):
+    docs = queries.read_corpus_table(spark, sample_dir, "documents")
+    assert rows_of(jaccard_components(docs, Similarity(3, 0.9)), "doc_id", "n_links") == (
+        link_counts(docs)
+    )
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
@@ -82,9 +140,6 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 
 
 def test_a_group_whose_union_is_too_far_is_not_opened():
-    def group(node: int, *sets: range) -> Group:
-        return Group.of([Member(node + n, 1, 0, np.array(held)) for n, held in enumerate(sets)])
-
     query, similarity = group(0, range(10)), Similarity(threshold=0.8)
     assert token_groups.links_between(query, group(1, range(7)), similarity) is None
     opened = token_groups.links_between(query, group(1, range(4), range(4, 9)), similarity)
@@ -92,6 +147,26 @@ def test_a_group_whose_union_is_too_far_is_not_opened():
     assert list(token_groups.links_between(query, group(1, range(8)), similarity).jaccard) == [0.8]
 
 
+def test_a_member_stays_at_home_if_all_holders_of_its_tokens_are_too_large():
+    def outward(least_size: int) -> Part | None:
+        found = np.arange(9), np.full(9, 2), np.full(9, least_size)
+        return token_groups.outward_part(group(0, range(10)), *found, Similarity(threshold=0.8))
+
+    assert list(outward(10).group.nodes) == [0] and outward(11) is None
+
+
+def test_the_strays_of_one_crowd_are_pooled():
+    groups = [group(0, range(3), range(4), range(2, 6)), group(3, range(5, 8), range(2))]
+    parts = [Part(found._replace(sizes=found.sizes + 1), 10 + found.tokens) for found in groups]
+    labels = np.array([0, 0, NO_CROWD]), np.array([9, 0])
+    separated = list(token_groups.separate_crowds(zip(parts, labels, strict=True)))
+    members = [(list(part.group.nodes), crowd) for part, crowd in separated]
+    assert members == [([0, 1], 0), ([4], 0), ([2, 3], NO_CROWD)]
+    pool, spreads = separated[-1][0]
+    assert list(pool.sizes) == [5, 4] and list(pool.tokens[pool.held_by(1)]) == [5, 6, 7]
+    assert list(spreads) == list(10 + pool.tokens)
+
+
 def test_odd_rows_each_get_a_row(spark):
     found = jaccard_components(with_clashing_columns(documents(spark, ODD_ROWS)))
     assert rows_of(found, "doc_id", "n_shingles", "component_id", "n_links") == [
