@@ -12,11 +12,12 @@ from starloom.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` on an edge between two different nodes `a` and `b`: its `component`.
 
-    A component is named after one of its nodes. In each step, every node takes the name of the
-    neighbour, or itself, that comes first in some order, and edges between equal names vanish.
-    The first two steps use the nodes' own order, which ends at once the stars that callers form
-    around a least node. Later ones use a fresh hashed order, in which a constant share of the nodes
-    goes, so even a chain of n nodes needs about log n steps (Bögeholz, Brand and Todor, 2020).
+    A component is named after one of its nodes. In each step, every node points to the neighbour,
+    or itself, that comes first in some order, and takes the name of the node that this one points
+    to. Edges between equal names vanish. The first two steps use the nodes' own order, which ends
+    at once the stars that callers form around a least node. Later ones use a fresh hashed order, in
+    which a constant share of the nodes goes, so even a chain of n nodes needs about log n steps
+    (Bögeholz, Brand and Todor, 2020).
     Every step is written out, which keeps plans short and survives the loss of executors.
     """
     remaining = _simple_edges(edges)
@@ -48,4 +49,6 @@ def _renaming(edges: DataFrame, step: int) -> DataFrame:
         F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("name"),
         F.least(rank_a, rank_b).alias("rank"),
     )
-    return materialize(offers.groupBy("node").agg(F.min_by("name", "rank").alias("name")), "names")
+    pointers = materialize(offers.groupBy("node").agg(F.min_by("name", "rank").alias("to")), "hops")
+    names = lookup(pointers, {"to": pointers.toDF("to", "name")}, row_id="node")
+    return materialize(names.select("node", "name"), "names")
