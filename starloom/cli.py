@@ -77,7 +77,7 @@ def load_landing(spark: SparkSession, options: Namespace) -> None:
 
 
 def apply_deliveries(spark: SparkSession, options: Namespace) -> None:
-    """Load the deliveries below a folder one by one, each only once."""
+    """Load the deliveries below a folder in order, each only once."""
     outcomes = deliveries.apply_deliveries(Warehouse(spark, options.warehouse), options.input)
     for folder, status, n_loaded, _ in outcomes:
         print(json.dumps({"folder": folder, "status": status, "loaded_facts": n_loaded}))

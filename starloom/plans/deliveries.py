@@ -1,27 +1,27 @@
-"""Working through a queue of deliveries, each a folder of CSV files and a load of its own."""
+"""Working through a queue of deliveries, each a folder of CSV files."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from itertools import groupby
-from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import StarloomError
 from starloom.functions.money import or_zero, total
 from starloom.operators.frames import literal_frame
 from starloom.plans.load import UNREADABLE_LINES, audit_and_publish, stage_dimensions, stage_facts
+from starloom.schema import EXPORTS
 from starloom.scratch import scratch_scope
-from starloom.sources.discovery import MissingInputError
+from starloom.sources.discovery import CSV, MissingInputError, belonging
 from starloom.sources.extract import Extract
-from starloom.sources.files import FileSystem
-from starloom.sources.landing import MissingColumnError
+from starloom.sources.files import Entry, FileSystem
+from starloom.sources.landing import MissingColumnError, missing_columns
 from starloom.warehouse.census import Census
 from starloom.warehouse.storage import StarDraft, Warehouse
+from starloom.warehouse.succession import Succession
 
 log = logging.getLogger(__name__)
 
@@ -44,23 +44,29 @@ def apply_deliveries(warehouse: Warehouse, root: str) -> list[Outcome]:
     A delivery that lacks a needed file or column is refused as a whole and stops no other. One
     that loads is noted in the version that publishes it, and is never applied again. A refused one
     is tried again by the next call, and so follows those loaded in the meantime.
+
+    The waiting deliveries are staged together and published as one version, or not at all. The
+    work therefore follows their lines, and each dimension is rewritten once however many they are.
     """
     warehouse.create()
-    outcomes = []
-    listing = sorted(FileSystem(warehouse.spark, root).tree(root))
-    for folder, files in groupby(listing, attrgetter("folder")):
-        draft = warehouse.draft()
-        loaded = draft.tables.notes.setdefault("deliveries", {})
-        try:
-            if folder not in loaded:
-                with scratch_scope():
-                    extract = Extract.from_csv_files(warehouse.spark, [*files], folder, strict=True)
-                    _apply(draft, folder, extract)
-            outcomes.append(Outcome(folder, LOADED, loaded[folder]))
-        except tuple(_REFUSALS) as refusal:
-            log.error("Delivery %s was refused: %s", folder, refusal)
-            outcomes.append(Outcome(folder, _REFUSALS[type(refusal)], refusal=refusal))
-    return outcomes
+    spark, draft = warehouse.spark, warehouse.draft()
+    loaded = draft.tables.notes.setdefault("deliveries", {})
+    listing = sorted(FileSystem(spark, root).tree(root))
+    waiting = [file for file in listing if file.folder not in loaded]
+    with scratch_scope():
+        refusals = _refusals(spark, waiting)
+    for folder in sorted(refusals):
+        log.error("Delivery %s was refused: %s", folder, refusals[folder])
+    if accepted := [file for file in waiting if file.folder not in refusals]:
+        with scratch_scope():
+            extract = Extract.from_csv_files(spark, accepted, root, strict=True)
+            _apply(draft, _folders(accepted), extract)
+    return [
+        Outcome(folder, _REFUSALS[type(refusals[folder])], refusal=refusals[folder])
+        if folder in refusals
+        else Outcome(folder, LOADED, loaded[folder])
+        for folder in _folders(listing)
+    ]
 
 
 def delivery_report(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
@@ -83,15 +89,33 @@ def delivery_report(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFr
     )
 
 
-def _apply(draft: StarDraft, folder: str, extract: Extract) -> None:
+def _folders(files: Sequence[Entry]) -> list[str]:
+    return sorted({file.folder for file in files})
+
+
+def _refusals(spark: SparkSession, listing: Sequence[Entry]) -> dict[str, StarloomError]:
+    """The first thing that each incomplete delivery lacks: a keyword's file, or else columns."""
+    found = {export: belonging(spark, listing, [export.name], [CSV]) for export in EXPORTS}
+    refusals: dict[str, StarloomError] = {}
+    for export, files in found.items():
+        for folder in set(_folders(listing)).difference(_folders(files)):
+            refusals.setdefault(folder, MissingInputError(export.name, folder))
+    for export, files in found.items():
+        remaining = [file for file in files if file.folder not in refusals]
+        refusals |= missing_columns(spark, remaining, export)
+    return refusals
+
+
+def _apply(draft: StarDraft, folders: Sequence[str], extract: Extract) -> None:
     """A load that keeps the unreadable and dropped lines of all earlier deliveries."""
     census = Census.of(extract.transactions)
+    succession = Succession(extract.transactions.sparkSession)
     written = draft.tables.append(UNREADABLE_LINES, extract.unreadable)
     unreadable = draft.tables.read(UNREADABLE_LINES, written).count()
-    rejected = stage_dimensions(draft, extract, census)
-    dates, dropped = stage_facts(draft, extract, census, keep_dropped=True)
+    rejected = stage_dimensions(draft, extract, census, succession=succession)
+    dates, dropped = stage_facts(draft, extract, census, keep_dropped=True, succession=succession)
 
     notes = draft.tables.notes
-    notes["deliveries"][folder] = sum(dates.values())
-    notes.setdefault("delivered_by", {}).update({str(key): folder for key in dates})
+    notes["deliveries"].update({folder: succession.loaded.get(folder, 0) for folder in folders})
+    notes.setdefault("delivered_by", {}).update({str(key): succession.owners[key] for key in dates})
     audit_and_publish(draft, sum(dates.values()), dropped, unreadable, rejected)
